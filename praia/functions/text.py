@@ -13,6 +13,7 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Unicode-aware white space, as in Python's str.strip().
 _WS = r"(?U)\s"
@@ -76,7 +77,7 @@ def _nfc_key(s: str | None) -> str | None:
     return k or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _text_key_udf(s: pd.Series) -> pd.Series:
     return s.map(_nfc_key, na_action="ignore")
 
