@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from praia import tables
 from praia.operators.curate import SEA_VIEW_PHRASES
 from praia.functions.text import contains_any
+from praia.operators.joins import null_safe_join
 from praia.operators.units import on_latest_date, priced_units, units
 
 GROUP = ("extracted_date", "city_key", "neighborhood_key")
@@ -89,23 +90,13 @@ def similar_unit_stats(spark: SparkSession, root: str, band_m2: int = 25) -> Dat
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Join on ``keys`` treating null as a value (null groups are groups too)."""
-    r = right.select(*[F.col(k).alias(f"__{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(r[f"__{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond).drop(*[f"__{k}" for k in keys])
-
-
 def price_outliers(spark: SparkSession, root: str, min_units: int = 8, fence: float = 3.0) -> DataFrame:
     """Units whose price per m² lies beyond ``fence`` IQRs of their neighborhood's quartiles."""
     pu = priced_units(_flat(spark, root))
     quart = pu.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n"), F.percentile("ppsqm", [0.25, 0.75]).alias("q")
     ).where(F.col("n") >= min_units).select(*GROUP, F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
-    j = _null_safe_join(pu, quart, GROUP)
+    j = null_safe_join(pu, quart, GROUP)
     iqr = F.col("q3") - F.col("q1")
     direction = F.when(F.col("ppsqm") > F.col("q3") + fence * iqr, "high").when(
         F.col("ppsqm") < F.col("q1") - fence * iqr, "low"
