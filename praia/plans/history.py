@@ -21,7 +21,6 @@ from praia.operators.states import listing_states, same_value, snapshot_dates
 from praia.sources import raw_lines
 from praia.sources.raw_lines import first_offer_price
 
-D = F.col("doc")
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +28,7 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _priced_states(recs: DataFrame) -> DataFrame:
-    return listing_states(recs, price=first_offer_price(D))
+    return listing_states(recs, price=first_offer_price(F.col("doc")))
 
 
 def snapshot_changes(states: DataFrame, dates: DataFrame) -> DataFrame:
@@ -129,10 +128,10 @@ def current_state(states: DataFrame) -> DataFrame:
 def upsert_states(recs: DataFrame) -> DataFrame:
     return listing_states(
         recs,
-        price=first_offer_price(D),
-        city=jv.text(D, "$.listing.address.city"),
-        neighborhood=jv.text(D, "$.listing.address.neighborhood"),
-        href=jv.text(D, "$.link.href"),
+        price=first_offer_price(F.col("doc")),
+        city=jv.text(F.col("doc"), "$.listing.address.city"),
+        neighborhood=jv.text(F.col("doc"), "$.listing.address.neighborhood"),
+        href=jv.text(F.col("doc"), "$.link.href"),
     )
 
 
@@ -145,7 +144,7 @@ def market_supply_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per date and city key: active, newly listed and delisted listings."""
     recs = _records(spark, root)
     dates = snapshot_dates(recs)
-    st = listing_states(recs, city=jv.text(D, "$.listing.address.city")).join(dates, "extracted_date")
+    st = listing_states(recs, city=jv.text(F.col("doc"), "$.listing.address.city")).join(dates, "extracted_date")
     cur = st.select("listing_id", "idx", text_key(F.col("city")).alias("city_key"))
     prev = cur.select("listing_id", (F.col("idx") + 1).alias("idx"), F.col("city_key").alias("prev_key"),
                       F.lit(True).alias("was"))
@@ -165,14 +164,14 @@ def market_supply_monthly(spark: SparkSession, root: str) -> DataFrame:
 def rental_yield(spark: SparkSession, root: str) -> DataFrame:
     """Median gross rental yield per city key and date, from listings offered both ways."""
     recs = _records(spark, root)
-    offers = F.try_variant_get(D, "$.listing.pricingInfos", "array<variant>")
+    offers = F.try_variant_get(F.col("doc"), "$.listing.pricingInfos", "array<variant>")
 
     def first_price(kind: str):
         hit = F.filter(offers, lambda o: F.try_variant_get(o, "$.businessType", "string") == kind)
         return jv.number(F.try_variant_get(F.try_element_at(hit, F.lit(1)), "$.price", "variant"), "double")
 
     st = listing_states(
-        recs, sale=first_price("SALE"), rent=first_price("RENTAL"), city=jv.text(D, "$.listing.address.city")
+        recs, sale=first_price("SALE"), rent=first_price("RENTAL"), city=jv.text(F.col("doc"), "$.listing.address.city")
     )
     y = st.where((F.col("sale") > 0) & (F.col("rent") > 0)).select(
         "extracted_date", text_key(F.col("city")).alias("city_key"),
@@ -188,8 +187,8 @@ def listing_geocode_drift(spark: SparkSession, root: str, min_jump_m: float = 10
     recs = _records(spark, root)
     st = listing_states(
         recs,
-        lat=jv.json_number(jv.at(D, "$.listing.address.point.lat")),
-        lon=jv.json_number(jv.at(D, "$.listing.address.point.lon")),
+        lat=jv.json_number(jv.at(F.col("doc"), "$.listing.address.point.lat")),
+        lon=jv.json_number(jv.at(F.col("doc"), "$.listing.address.point.lon")),
     ).where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
     # Rows per listing are bounded by the number of snapshot dates.
     w = Window.partitionBy("listing_id").orderBy("extracted_date")
