@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +13,20 @@ def work_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep streaming progress or stage tables write
     under this folder.  It comes from ``spark.checkpoint.dir`` (or a
-    checkpoint folder set on the SparkContext); callers own it, so it must
-    be on storage every executor can reach.
+    checkpoint folder set on the SparkContext); callers own it, so on a
+    cluster it must be storage every executor can reach.  Only a local
+    session without one gets a fresh temporary folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an s3a:// or hdfs:// prefix) before running this job"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an s3a:// or hdfs:// prefix) before running this job"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="praia-work-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
