@@ -90,3 +90,13 @@ def text_key(c: Column) -> Column:
     are reduced (per unit or per distinct value) to keep Python work small.
     """
     return _text_key_udf(c)
+
+
+@F.pandas_udf(StringType())
+def _nfc_udf(s: pd.Series) -> pd.Series:
+    return s.map(lambda x: unicodedata.normalize("NFC", x), na_action="ignore")
+
+
+def nfc(c: Column) -> Column:
+    """Unicode NFC normalisation (composed characters)."""
+    return _nfc_udf(c)
