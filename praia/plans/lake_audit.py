@@ -74,9 +74,13 @@ def snapshot_readiness(spark: SparkSession, root: str) -> DataFrame:
     return readiness(_objects(spark, root))
 
 
-def pending_refresh(objects: DataFrame) -> DataFrame:
-    """Per lake: dates with raw JSON objects whose curated snapshot is not committed."""
-    s = staged_objects(objects)
+def pending_refresh(objects: DataFrame, lake_root: str | None = None) -> DataFrame:
+    """Per lake: dates with raw JSON objects whose curated snapshot is not committed.
+
+    ``lake_root`` treats every object as relative to one lake folder (a
+    listing of a single lake); without it lakes are buckets.
+    """
+    s = staged_objects(objects, lake_root)
     rest, stage = F.col("rest"), F.col("stage")
     per = s.groupBy("lake", "extracted_date").agg(
         F.count_if((stage == "raw") & ~rest.contains("/") & rest.endswith(".json")).alias("raw_files"),

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 STAGES = ("raw", "processed", "curated")
 
-_URI = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)/(raw|processed|curated)/extracted_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/(.+)$"
+_STAGED = r"/(raw|processed|curated)/extracted_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/(.+)$"
+_URI = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)" + _STAGED
 _LAKE = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)"
 
 
@@ -29,24 +30,36 @@ def lake_of(uri: Column) -> Column:
     return F.regexp_extract(uri, _LAKE, 1)
 
 
-def staged_objects(objects: DataFrame) -> DataFrame:
+def staged_objects(objects: DataFrame, lake_root: str | None = None) -> DataFrame:
     """Objects under ``<lake>/<stage>/extracted_date=<date>/``, with the parts split out.
 
     Adds ``lake, stage, extracted_date, rest`` and keeps the listing columns;
     objects elsewhere (keys missing the stage prefix, undated folders) are
-    dropped.
+    dropped.  Without ``lake_root`` the lake is the URI's scheme and bucket;
+    with it, every object is taken relative to that root folder.
     """
     u = F.col("object_uri")
+    if lake_root is None:
+        pattern, lake = _URI, F.regexp_extract(u, _URI, 1)
+    else:
+        root = lake_root.rstrip("/")
+        pattern = "^(" + _quote(root) + ")" + _STAGED
+        lake = F.lit(root)
     parsed = objects.select(
         "*",
-        F.regexp_extract(u, _URI, 1).alias("lake"),
-        F.regexp_extract(u, _URI, 2).alias("stage"),
-        F.try_to_date(F.regexp_extract(u, _URI, 3), "yyyy-MM-dd").alias("extracted_date"),
-        F.regexp_extract(u, _URI, 4).alias("rest"),
+        F.when(F.regexp_extract(u, pattern, 2) != "", lake).otherwise(F.lit("")).alias("lake"),
+        F.regexp_extract(u, pattern, 2).alias("stage"),
+        F.try_to_date(F.regexp_extract(u, pattern, 3), "yyyy-MM-dd").alias("extracted_date"),
+        F.regexp_extract(u, pattern, 4).alias("rest"),
     )
     return parsed.where((F.col("lake") != "") & F.col("extracted_date").isNotNull())
 
 
+def _quote(text: str) -> str:
+    """Java-regex literal quoting."""
+    return "\\Q" + text + "\\E"
+
+
 def has_segment(path: Column, name: str) -> Column:
     """True when ``name`` is one of the ``/``-separated segments of ``path``."""
     return F.array_contains(F.split(path, "/"), name)
