@@ -49,7 +49,7 @@ def is_json_object(text: Column) -> Column:
     """
     lenient = F.regexp_replace(text, "NaN|Infinity", "0")
     wrapped = F.concat(F.lit("["), lenient, F.lit("]"))
-    return F.startswith(text, F.lit("{")) & (F.json_array_length(wrapped) == 1)
+    return F.coalesce(F.startswith(text, F.lit("{")) & (F.json_array_length(wrapped) == 1), F.lit(False))
 
 
 def numeral_text(c: Column) -> Column:
