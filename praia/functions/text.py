@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Unicode-aware white space, as in Python's str.strip().
-_WS = r"(?U)\s"
 
 # A string that, trimmed, is a plain decimal numeral counts as a number.
 PLAIN_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+# Characters Python's str.strip() removes (str.isspace()).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def trim_ws(c: Column) -> Column:
-    """Strip Unicode white space from both ends."""
-    return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
+    """Strip Unicode white space from both ends (a character-set trim, no regex)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def clean_line(line: Column) -> Column:
@@ -34,8 +40,9 @@ def clean_line(line: Column) -> Column:
     trailing comma, the separator the legacy landing format wrote after
     every record.
     """
-    no_bom = F.regexp_replace(line, "^﻿", "")
-    return F.regexp_replace(trim_ws(no_bom), ",$", "")
+    no_bom = F.when(F.startswith(line, F.lit("\ufeff")), F.substring(line, F.lit(2), F.length(line))).otherwise(line)
+    t = trim_ws(no_bom)
+    return F.when(F.endswith(t, F.lit(",")), F.substring(t, F.lit(1), F.length(t) - 1)).otherwise(t)
 
 
 def is_json_object(text: Column) -> Column:

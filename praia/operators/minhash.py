@@ -11,8 +11,11 @@ found with probability ``1 - (1 - s**r)**b``.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 WORD = r"[\p{L}\p{N}]+"
 
@@ -20,23 +23,42 @@ WORD = r"[\p{L}\p{N}]+"
 def shingle_hashes(normalized: Column, n: int = 3) -> Column:
     """Distinct 64-bit hashes of the text's word ``n``-shingles.
 
-    ``normalized`` is the text already NFC-normalised (see :func:`nfc`);
-    words are its maximal runs of letters or digits, lower-cased.  Texts
-    with fewer than ``n`` words give an empty array.
+    ``normalized`` is the text already NFC-normalised (see
+    :func:`praia.functions.text.nfc`); words are its maximal runs of letters
+    or digits, lower-cased.  Shingles come from ``n`` shifted copies of the
+    word array zipped together, so the words are extracted once per text.
+    Texts with fewer than ``n`` words give an empty array.
     """
     words = F.regexp_extract_all(F.lower(normalized), F.lit(WORD), 0)
     k = F.size(words)
-    starts = F.sequence(F.lit(1), k - (n - 1))
-    shingles = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, n)))
-    hashed = F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
+    shifted = [words] + [F.slice(words, j + 1, F.greatest(k, F.lit(1))) for j in range(1, n)]
+    zipped = F.arrays_zip(*shifted)
+    full = F.filter(zipped, lambda x: x[str(n - 1)].isNotNull())
+    hashed = F.array_distinct(F.transform(full, lambda x: F.xxhash64(*[x[str(j)] for j in range(n)])))
     return F.when(k >= n, hashed).otherwise(F.array().cast("array<bigint>"))
 
 
-def _signature(sh: Column, rows: int) -> Column:
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(rows - 1)),
-        lambda i: F.array_min(F.transform(sh, lambda h: F.xxhash64(h, i))),
-    )
+def _signature_udf(rows: int, seed: int = 20240101):
+    """MinHash signature of an array of 64-bit hashes, ``rows`` values long.
+
+    Each row applies a multiply-shift hash ``(a * x + b) mod 2**64`` with
+    odd ``a``; numpy evaluates all rows over the whole set at once.
+    """
+    rng = np.random.default_rng(seed)
+    a = (rng.integers(0, 2**63, size=rows, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
+    b = rng.integers(0, 2**63, size=rows, dtype=np.uint64)
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def signature(sets: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for s in sets:
+                x = np.asarray(s, dtype=np.int64).view(np.uint64)
+                h = a[:, None] * x[None, :] + b[:, None]
+                out.append(h.min(axis=1).view(np.int64))
+        return pd.Series(out)
+
+    return signature
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -55,7 +77,7 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, set_col: str, min_jaccard
         F.sha2(F.concat_ws(",", F.array_sort(F.col(set_col)).cast("array<string>")), 256).alias("set_id"),
     )
     reps = keyed.groupBy("set_id").agg(F.first("s").alias("s"))
-    sig = reps.select("set_id", "s", _signature(F.col("s"), bands * rows_per_band).alias("sig"))
+    sig = reps.select("set_id", "s", _signature_udf(bands * rows_per_band)(F.col("s")).alias("sig"))
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda j: F.xxhash64(F.slice(F.col("sig"), j * rows_per_band + 1, rows_per_band)),
