@@ -30,6 +30,17 @@ def _cells(df: DataFrame, size: float) -> DataFrame:
     )
 
 
+def _first_cell(points: DataFrame, k: int) -> float:
+    """Cell side (degrees) giving about ``k`` points per cell over the points' extent."""
+    e = points.agg(
+        F.count(F.lit(1)).alias("n"), (F.max("lat") - F.min("lat")).alias("h"), (F.max("lon") - F.min("lon")).alias("w")
+    ).first()
+    if not e.n:
+        return 0.001
+    side = math.sqrt(max(e.h, 1e-6) * max(e.w, 1e-6) * k / e.n)
+    return min(max(side, 1e-4), 1.0)
+
+
 def _guaranteed_radius(lat: F.Column, size: float, radius_m: float) -> F.Column:
     """A distance no point outside the 3×3 block around ``lat`` can beat."""
     deg = math.radians(size)
@@ -43,7 +54,7 @@ def k_nearest(
     id_col: str,
     tie_cols: list[str],
     k: int = 5,
-    first_cell_deg: float = 0.001,
+    first_cell_deg: float | None = None,
     radius_m: float = EARTH_RADIUS_M,
 ) -> DataFrame:
     """For every point, its ``k`` nearest other points of the same group.
@@ -53,7 +64,9 @@ def k_nearest(
     distances, after the neighbour's id) and finite ``lat``/``lon``.  The
     point key is ``id_col`` plus ``tie_cols``.  Returns the point key,
     ``rank`` (1..k) and the neighbour's key prefixed ``comp_`` plus
-    ``distance_m``.
+    ``distance_m``.  Without ``first_cell_deg`` the first grid is sized
+    from the points' extent and count so that a cell holds about ``k``
+    points on average.
     """
     key = [id_col, *tie_cols]
     base = points.select(*group_cols, *key, "lat", "lon")
@@ -74,7 +87,7 @@ def k_nearest(
     pending = cut_lineage(pending)
 
     results = []
-    size = first_cell_deg
+    size = first_cell_deg or _first_cell(cands, k)
     while True:
         q = _cells(pending, size)
         offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
@@ -99,10 +112,11 @@ def k_nearest(
         done_keys = status.where(
             ((F.col("_n") == k) & (F.col("_kth") <= F.col("_r"))) | (F.col("_found") >= F.col("_others"))
         ).select(*key)
-        done_keys = cut_lineage(done_keys)
-        results.append(cut_lineage(ranked.join(done_keys, key, "left_semi").select(
+        # Small per-round key sets are cached; only the carried-over set is checkpointed.
+        done_keys = done_keys.cache()
+        results.append(ranked.join(done_keys, key, "left_semi").select(
             *key, F.col("rank").cast("int"), *[f"comp_{x}" for x in key], "distance_m"
-        )))
+        ).cache())
         # Points with no other member in their group never get neighbours.
         pending = pending.join(done_keys, key, "left_anti").where(F.col("_others") > 0)
         pending = cut_lineage(pending)
