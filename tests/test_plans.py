@@ -14,9 +14,20 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_flatten_has_no_shuffle(spark, tables_dir):
-    p = plan(flatten_records(raw_lines.records(tables.read(spark, tables_dir, "landed_lines"))))
-    assert "Exchange" not in p
+def test_flatten_has_no_shuffle(spark, tables_dir, tmp_path):
+    # An input already split over at least as many files as cores, as at scale.
+    cores = spark.sparkContext.defaultParallelism
+    split = str(tmp_path / "lines")
+    tables.read(spark, tables_dir, "landed_lines").repartition(cores * 2).write.parquet(split)
+    lines = spark.read.parquet(split)
+    assert lines.rdd.getNumPartitions() >= cores
+    assert "Exchange" not in plan(flatten_records(raw_lines.records(lines)))
+
+
+def test_small_input_is_spread_round_robin(spark, tables_dir):
+    lines = tables.read(spark, tables_dir, "landed_lines")
+    if lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        assert "RoundRobinPartitioning" in plan(raw_lines.records(lines))
 
 
 def test_curate_is_narrow_and_vectorised(spark, tables_dir):
