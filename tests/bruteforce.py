@@ -264,3 +264,111 @@ def median(xs):
 
 def to_date(s: str) -> dt.date:
     return dt.date.fromisoformat(s)
+
+
+def search_of(object_key: str) -> str:
+    m = re.match(r"^.*?feed_(.*)_[^_]*$", object_key.rsplit("/", 1)[-1])
+    return m.group(1) if m else ""
+
+
+def extract_reconciliation(pages, lines):
+    api = collections.defaultdict(lambda: [0, set()])
+    for (s, rd, _), (_, _, _, found) in accepted(pages).items():
+        x = api[(s, rd)]
+        for e in found:
+            x[0] += 1
+            i = text(get(e, "listing", "id"))
+            if i:
+                x[1].add(i)
+    raw = collections.defaultdict(lambda: [0, set()])
+    for ok, d, _, r in records(lines):
+        x = raw[(search_of(ok), d)]
+        x[0] += 1
+        if listing_id(r):
+            x[1].add(listing_id(r))
+    rows = []
+    for k in set(api) | set(raw):
+        a, b = api.get(k, [0, set()]), raw.get(k, [0, set()])
+        rows.append((*k, a[0], len(a[1]), b[0], len(b[1]), len(a[1] - b[1]), len(b[1] - a[1])))
+    return rows
+
+
+def _paths(obj, prefix, out):
+    for k, v in obj.items():
+        p = f"{prefix}.{k}" if prefix else k
+        out[p] = v is not None
+        if isinstance(v, dict):
+            _paths(v, p, out)
+
+
+def schema_drift_report(lines):
+    recs = records(lines)
+    per_date = collections.Counter(d for _, d, _, _ in recs)
+    c = collections.defaultdict(lambda: [0, 0])
+    for _, d, _, r in recs:
+        out = {}
+        _paths(r, "", out)
+        for p, nn in out.items():
+            c[(d, p)][0] += 1
+            c[(d, p)][1] += nn
+    return [(d, p, a, b, a / per_date[d]) for (d, p), (a, b) in c.items()]
+
+
+def field_mask(lines, top, listing, account):
+    rows = []
+    for ok, d, _, r in records(lines):
+        out = {k: v for k, v in r.items() if k in top}
+        for name, keep in (("listing", listing), ("account", account)):
+            if isinstance(out.get(name), dict):
+                out[name] = {k: v for k, v in out[name].items() if k in keep}
+        rows.append((d, ok, json.dumps(out, sort_keys=True)))
+    return rows
+
+
+def scope_filter(lines, city="Vila do Mar", state="Costa Sul"):
+    rows = []
+    for ok, d, _, r in records(lines):
+        L = r.get("listing") if isinstance(r.get("listing"), dict) else {}
+        offers = L.get("pricingInfos")
+        subs = L.get("unitSubTypes") if "unitSubTypes" in L else None
+
+        def has(arr, v):
+            return isinstance(arr, list) and all(isinstance(x, str) or x is None for x in arr) and v in arr
+
+        ok_subs = subs is None or (isinstance(subs, list) and (len(subs) == 0 or bool({"DUPLEX", "LOFT", "STUDIO", "TRIPLEX"} & set(x for x in subs if isinstance(x, str)))))
+        if (get(L, "address", "city") == city and get(L, "address", "state") == state
+                and isinstance(offers, list) and any(get(o, "businessType") == "SALE" for o in offers)
+                and has(L.get("unitTypes"), "APARTMENT") and has(L.get("usageTypes"), "RESIDENTIAL")
+                and L.get("listingType") == "USED" and ok_subs):
+            rows.append((d, ok, text(get(r, "listing", "id"))))
+    return rows
+
+
+def distinct_listings(lines):
+    c = collections.defaultdict(set)
+    for _, d, _, r in records(lines):
+        i = listing_id(r)
+        if i:
+            c[(d, key(text(get(r, "listing", "address", "city"))))].add(i)
+    return {k: len(v) for k, v in c.items()}
+
+
+def priced_units(flat):
+    groups = collections.defaultdict(list)
+    for r in flat:
+        if r["href"] is not None:
+            groups[(r["extracted_date"], r["href"], r["area"])].append(r)
+    out = []
+    for (d, h, a), rs in groups.items():
+        def mn(c):
+            vals = [x[c] for x in rs if x[c] is not None]
+            return min(vals) if vals else None
+        price, city = mn("price"), mn("city")
+        lats = [x["lat"] for x in rs if x["lat"] is not None]
+        lons = [x["lon"] for x in rs if x["lon"] is not None]
+        lat = (min(v for v in lats if v == v) if any(v == v for v in lats) else (float("nan") if lats else None))
+        lon = (min(v for v in lons if v == v) if any(v == v for v in lons) else (float("nan") if lons else None))
+        if price is not None and a is not None and price > 0 and a > 0:
+            out.append({"extracted_date": d, "href": h, "area": a, "price": price, "ppsqm": float(price) / a,
+                        "city_key": key(city), "lat": lat, "lon": lon})
+    return out

@@ -64,3 +64,87 @@ def test_extract_snapshot(spark, tables_dir, odd_dir, which):
         return r[:5] + (json.dumps(json.loads(r[5]), sort_keys=True),)
 
     same(feed_audit.extract_snapshot(spark, root), bf.extract_snapshot(bf.read(root, "feed_pages")), canonical)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf"])
+def test_extract_reconciliation(spark, tables_dir, odd_dir, which):
+    root = odd_dir if which == "odd" else tables_dir
+    exp = bf.extract_reconciliation(bf.read(root, "feed_pages"), bf.read(root, "landed_lines"))
+    same(feed_audit.extract_reconciliation(spark, root), exp)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf"])
+def test_schema_drift_report(spark, tables_dir, odd_dir, which):
+    root = odd_dir if which == "odd" else tables_dir
+    same(raw_audit.schema_drift_report(spark, root), bf.schema_drift_report(bf.read(root, "landed_lines")))
+
+
+@pytest.mark.parametrize("which", ["odd", "sf"])
+def test_field_mask(spark, tables_dir, odd_dir, which):
+    root = odd_dir if which == "odd" else tables_dir
+    exp = bf.field_mask(bf.read(root, "landed_lines"), raw_audit.MASK_TOP, raw_audit.MASK_LISTING, raw_audit.MASK_ACCOUNT)
+    same(raw_audit.field_mask(spark, root), exp, lambda r: r[:2] + (json.dumps(json.loads(r[2]), sort_keys=True),))
+
+
+@pytest.mark.parametrize("which", ["odd", "sf"])
+def test_scope_filter(spark, tables_dir, odd_dir, which):
+    root = odd_dir if which == "odd" else tables_dir
+    same(raw_audit.scope_filter(spark, root), bf.scope_filter(bf.read(root, "landed_lines")))
+
+
+@pytest.mark.parametrize("which", ["odd", "sf"])
+def test_distinct_listings_within_error(spark, tables_dir, odd_dir, which):
+    root = odd_dir if which == "odd" else tables_dir
+    exact = bf.distinct_listings(bf.read(root, "landed_lines"))
+    got = {(r.extracted_date, r.city_key): r.approx_listings for r in raw_audit.distinct_listings_approx(spark, root).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= (2 if n < 40 else 0.05 * n)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf"])
+def test_price_quantiles_within_rank_bounds(spark, tables_dir, odd_dir, which):
+    from praia.plans import market
+
+    root = odd_dir if which == "odd" else tables_dir
+    groups = collections.defaultdict(list)
+    for u in bf.priced_units(bf.read(root, "flat_listing_rows")):
+        groups[(u["extracted_date"], u["city_key"])].append(u["ppsqm"])
+    rows = market.price_quantiles_approx(spark, root).collect()
+    assert {(r.extracted_date, r.city_key) for r in rows} == set(groups)
+    for r in rows:
+        vals = sorted(groups[(r.extracted_date, r.city_key)])
+        n = len(vals)
+        assert r.units == n
+        for q, v in ((0.1, r.p10), (0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.9, r.p90)):
+            lo = min(max(math.ceil((q - 0.01) * n), 1), n)
+            hi = min(max(math.ceil((q + 0.01) * n), 1), n)
+            assert vals[lo - 1] - 1e-9 <= v <= vals[hi - 1] + 1e-9
+
+
+@pytest.mark.parametrize("which", ["odd", "sf"])
+def test_landmark_catchment_and_bands(spark, tables_dir, odd_dir, which):
+    from praia.plans import beach
+
+    root = odd_dir if which == "odd" else tables_dir
+    marks = sorted((r["landmark_id"], r["lat"], r["lon"]) for r in bf.read(root, "shoreline_points"))
+
+    def nearest(la, lo):
+        return min((bf.haversine(la, lo, a, b), i) for i, a, b in marks)
+
+    pts = {(r["lat"], r["lon"]) for r in bf.read(root, "flat_listing_rows")
+           if r["lat"] is not None and r["lon"] is not None and math.isfinite(r["lat"]) and math.isfinite(r["lon"])}
+    per = collections.defaultdict(list)
+    for la, lo in pts:
+        d, i = nearest(la, lo)
+        per[i].append(d)
+    exp = [(i, len(per[i]), max(per[i]) if per[i] else None) for i, _, _ in marks]
+    same(beach.landmark_catchment(spark, root), exp)
+    bands = collections.defaultdict(list)
+    for u in bf.priced_units(bf.read(root, "flat_listing_rows")):
+        if u["lat"] is None or u["lon"] is None or not (math.isfinite(u["lat"]) and math.isfinite(u["lon"])):
+            continue
+        d = nearest(u["lat"], u["lon"])[0]
+        band = "0-500" if d < 500 else "500-1000" if d < 1000 else "1000-2000" if d < 2000 else "2000-5000" if d < 5000 else "5000+"
+        bands[(u["extracted_date"], u["city_key"], band)].append(u["ppsqm"])
+    same(beach.distance_band_prices(spark, root), [(*k, len(v), bf.median(v)) for k, v in bands.items()])
