@@ -41,10 +41,11 @@ def stage_path(root: str, stage: str, date: dt.date | str) -> str:
 def read_raw_lines(spark: SparkSession, src: str, date: dt.date | str) -> DataFrame:
     """Raw text lines of one date folder as ``object_key, extracted_date, line``.
 
-    Read as plain text with no schema inference; the object key is the
-    file's URI.
+    Read as plain text with no schema inference, every file below the folder
+    (``feed_*.json`` objects and landed JSON Lines part files alike); the
+    object key is the file's URI.
     """
-    lines = spark.read.text(src.rstrip("/") + "/*.json")
+    lines = spark.read.option("recursiveFileLookup", "true").text(src.rstrip("/"))
     return lines.select(
         F.input_file_name().alias("object_key"),
         F.lit(str(date)).cast("date").alias("extracted_date"),

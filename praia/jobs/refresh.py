@@ -21,7 +21,7 @@ from praia.sources.lake import list_objects
 def pending_dates(spark: SparkSession, root: str) -> list[dt.date]:
     """Dates of the lake at ``root`` that still need flattening and curation."""
     objs = list_objects(spark, root)
-    rows = pending_refresh(objs, lake_root=root).select("extracted_date").orderBy("extracted_date").collect()
+    rows = pending_refresh(objs, lake_root=root, landed_parts=True).select("extracted_date").orderBy("extracted_date").collect()
     return [r.extracted_date for r in rows]
 
 
