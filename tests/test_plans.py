@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from praia import tables
 from praia.functions.geo import Shoreline
-from praia.jobs import layers as lj
 from praia.operators.curate import curate
 from praia.operators.flatten import flatten_records
 from praia.sources import raw_lines
