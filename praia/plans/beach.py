@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from praia import tables
 from praia.functions.geo import Shoreline, is_finite, legacy_first_point_distance, round_half_up
+from praia.operators.joins import null_safe_join
+from praia.operators.quantiles import group_medians
 from praia.operators.units import priced_units
 
 
@@ -80,9 +82,10 @@ def distance_band_prices(spark: SparkSession, root: str) -> DataFrame:
     units = priced_units(flat).where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
     near = units.withColumn("d", shore.nearest(F.col("lat"), F.col("lon")).getField("distance_m"))
     banded = near.withColumn("band", distance_band(F.col("d")))
-    return banded.groupBy("extracted_date", "city_key", "band").agg(
-        F.count(F.lit(1)).alias("units"), F.median("ppsqm").alias("median_ppsqm")
-    )
+    keys = ("extracted_date", "city_key", "band")
+    stats = banded.groupBy(*keys).agg(F.count(F.lit(1)).alias("units"))
+    meds = group_medians(banded, keys, {"median_ppsqm": F.col("ppsqm")})
+    return null_safe_join(stats, meds, keys, "left").select(*keys, "units", "median_ppsqm")
 
 
 def listing_density_grid(spark: SparkSession, root: str, cell_deg: float = 0.005) -> DataFrame:

@@ -17,6 +17,7 @@ from praia.functions import jsonvalue as jv
 from praia.functions.geo import haversine_m, is_finite
 from praia.functions.text import text_key
 from praia.operators.joins import null_safe_join
+from praia.operators.quantiles import group_medians
 from praia.operators.states import listing_states, same_value, snapshot_dates
 from praia.sources import raw_lines
 from praia.sources.raw_lines import first_offer_price
@@ -177,9 +178,10 @@ def rental_yield(spark: SparkSession, root: str) -> DataFrame:
         "extracted_date", text_key(F.col("city")).alias("city_key"),
         (F.lit(12.0) * F.col("rent") / F.col("sale")).alias("yield"),
     )
-    return y.groupBy("extracted_date", "city_key").agg(
-        F.count(F.lit(1)).alias("listings"), F.median("yield").alias("median_yield")
-    )
+    keys = ("extracted_date", "city_key")
+    stats = y.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"))
+    meds = group_medians(y, keys, {"median_yield": F.col("yield")})
+    return null_safe_join(stats, meds, keys, "left").select(*keys, "listings", "median_yield")
 
 
 def listing_geocode_drift(spark: SparkSession, root: str, min_jump_m: float = 100.0) -> DataFrame:

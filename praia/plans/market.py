@@ -2,11 +2,9 @@
 
 All queries start from :func:`praia.operators.units.priced_units`: one row
 per ``(extracted_date, href, area)`` with price and area above zero and
-``ppsqm`` (price per m²).  Medians are exact (middle value, or the mean of
-the two middle values), computed by Spark's ``median`` aggregate, which
-merges per-task partial buffers; groups are a city or neighborhood on one
-monthly snapshot, so a group's size is bounded by one month's market, not
-by the lake's history.
+``ppsqm`` (price per m²).  Medians and quartiles are exact (middle value, or the mean of the two
+middle values) and come from :mod:`praia.operators.quantiles`, which keeps
+memory per group bounded even when one neighborhood holds most rows.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from praia import tables
 from praia.operators.curate import SEA_VIEW_PHRASES
 from praia.functions.text import contains_any
 from praia.operators.joins import null_safe_join
+from praia.operators.quantiles import exact_quantiles, group_medians
 from praia.operators.units import on_latest_date, priced_units, units
 
 GROUP = ("extracted_date", "city_key", "neighborhood_key")
@@ -27,23 +26,31 @@ def _flat(spark: SparkSession, root: str) -> DataFrame:
     return tables.read(spark, root, "flat_listing_rows")
 
 
+def _with_medians(stats: DataFrame, rows: DataFrame, keys, metrics: dict) -> DataFrame:
+    """``stats`` with exact per-group medians of ``metrics`` over ``rows`` attached."""
+    return null_safe_join(stats, group_medians(rows, keys, metrics), tuple(keys), "left")
+
+
 def neighborhood_price_stats(spark: SparkSession, root: str) -> DataFrame:
     """Units, listings, median and mean price per m² and mean price per neighborhood and date."""
     pu = priced_units(_flat(spark, root))
-    return pu.groupBy(*GROUP).agg(
+    stats = pu.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("units"),
         F.countDistinct("href").alias("listings"),
-        F.median("ppsqm").alias("median_ppsqm"),
         F.avg("ppsqm").alias("mean_ppsqm"),
         F.avg(F.col("price").cast("double")).alias("mean_price"),
     )
+    return _with_medians(stats, pu, GROUP, {"median_ppsqm": F.col("ppsqm")}).select(
+        *GROUP, "units", "listings", "median_ppsqm", "mean_ppsqm", "mean_price"
+    )
 
 
 def price_per_sqm_index(spark: SparkSession, root: str) -> DataFrame:
     """Median price per m² per city and date, relative to the city's first date."""
     pu = priced_units(_flat(spark, root))
-    per_date = pu.groupBy("extracted_date", "city_key").agg(
-        F.count(F.lit(1)).alias("units"), F.median("ppsqm").alias("median_ppsqm")
+    keys = ("extracted_date", "city_key")
+    per_date = _with_medians(
+        pu.groupBy(*keys).agg(F.count(F.lit(1)).alias("units")), pu, keys, {"median_ppsqm": F.col("ppsqm")}
     )
     # One row per city and date: the window's partitions are small.
     first = Window.partitionBy("city_key").orderBy("extracted_date")
@@ -69,33 +76,32 @@ def holding_cost_stats(spark: SparkSession, root: str) -> DataFrame:
     """Condo fee per m² and yearly tax as a share of price, per neighborhood and date."""
     pu = priced_units(_flat(spark, root))
     fee, tax = F.col("monthlyCondoFee"), F.col("yearlyIptu")
-    return pu.groupBy(*GROUP).agg(
-        F.count_if(fee > 0).alias("fee_units"),
-        F.median(F.when(fee > 0, fee.cast("double") / F.col("area"))).alias("median_fee_sqm"),
-        F.count_if(tax > 0).alias("tax_units"),
-        F.median(F.when(tax > 0, tax.cast("double") / F.col("price").cast("double"))).alias("median_tax_rate"),
-    )
+    stats = pu.groupBy(*GROUP).agg(F.count_if(fee > 0).alias("fee_units"), F.count_if(tax > 0).alias("tax_units"))
+    return _with_medians(stats, pu, GROUP, {
+        "median_fee_sqm": F.when(fee > 0, fee.cast("double") / F.col("area")),
+        "median_tax_rate": F.when(tax > 0, tax.cast("double") / F.col("price").cast("double")),
+    }).select(*GROUP, "fee_units", "median_fee_sqm", "tax_units", "median_tax_rate")
 
 
 def similar_unit_stats(spark: SparkSession, root: str, band_m2: int = 25) -> DataFrame:
     """Price spread per neighborhood, bedroom count and size band on each date."""
     pu = priced_units(_flat(spark, root))
     banded = pu.withColumn("area_band", (F.floor(F.col("area") / band_m2) * band_m2).cast("int"))
-    return banded.groupBy(*GROUP, "bedrooms", "area_band").agg(
-        F.count(F.lit(1)).alias("units"),
-        F.min("price").alias("min_price"),
-        F.median(F.col("price").cast("double")).alias("median_price"),
-        F.max("price").alias("max_price"),
-        F.median("ppsqm").alias("median_ppsqm"),
+    keys = (*GROUP, "bedrooms", "area_band")
+    stats = banded.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("units"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
     )
+    return _with_medians(stats, banded, keys, {
+        "median_price": F.col("price").cast("double"), "median_ppsqm": F.col("ppsqm"),
+    }).select(*keys, "units", "min_price", "median_price", "max_price", "median_ppsqm")
 
 
 def price_outliers(spark: SparkSession, root: str, min_units: int = 8, fence: float = 3.0) -> DataFrame:
     """Units whose price per m² lies beyond ``fence`` IQRs of their neighborhood's quartiles."""
     pu = priced_units(_flat(spark, root))
-    quart = pu.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("ppsqm", [0.25, 0.75]).alias("q")
-    ).where(F.col("n") >= min_units).select(*GROUP, F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    quart = exact_quantiles(pu, GROUP, "ppsqm", [0.25, 0.75]).where(F.col("n") >= min_units).select(
+        *GROUP, F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")
+    )
     j = null_safe_join(pu, quart, GROUP)
     iqr = F.col("q3") - F.col("q1")
     direction = F.when(F.col("ppsqm") > F.col("q3") + fence * iqr, "high").when(
@@ -122,13 +128,12 @@ def ocean_view_premium(spark: SparkSession, root: str) -> DataFrame:
         "view", contains_any(F.col("description"), SEA_VIEW_PHRASES)
     )
     view, ppsqm = F.col("view"), F.col("ppsqm")
-    agg = pu.groupBy(*GROUP).agg(
-        F.count_if(view).alias("view_units"),
-        F.count_if(~view).alias("plain_units"),
-        F.median(F.when(view, ppsqm)).alias("view_median"),
-        F.median(F.when(~view, ppsqm)).alias("plain_median"),
+    stats = pu.groupBy(*GROUP).agg(F.count_if(view).alias("view_units"), F.count_if(~view).alias("plain_units"))
+    agg = _with_medians(stats, pu, GROUP, {"view_median": F.when(view, ppsqm), "plain_median": F.when(~view, ppsqm)})
+    return agg.select(
+        *GROUP, "view_units", "plain_units", "view_median", "plain_median",
+        (F.col("view_median") / F.col("plain_median") - 1).alias("premium"),
     )
-    return agg.withColumn("premium", F.col("view_median") / F.col("plain_median") - 1)
 
 
 def amenity_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -162,13 +167,13 @@ def amenity_price_effect(spark: SparkSession, root: str) -> DataFrame:
         "has", F.coalesce(F.array_contains("amenities", F.col("amenity")), F.lit(False))
     )
     has, ppsqm = F.col("has"), F.col("ppsqm")
-    agg = paired.groupBy("extracted_date", "city_key", "amenity").agg(
-        F.count_if(has).alias("with_units"),
-        F.count_if(~has).alias("without_units"),
-        F.median(F.when(has, ppsqm)).alias("with_median"),
-        F.median(F.when(~has, ppsqm)).alias("without_median"),
+    keys = ("extracted_date", "city_key", "amenity")
+    stats = paired.groupBy(*keys).agg(F.count_if(has).alias("with_units"), F.count_if(~has).alias("without_units"))
+    agg = _with_medians(stats, paired, keys, {"with_median": F.when(has, ppsqm), "without_median": F.when(~has, ppsqm)})
+    return agg.select(
+        *keys, "with_units", "without_units", "with_median", "without_median",
+        (F.col("with_median") / F.col("without_median")).alias("ratio"),
     )
-    return agg.withColumn("ratio", F.col("with_median") / F.col("without_median"))
 
 
 def curated_partition_profile(spark: SparkSession, root: str) -> DataFrame:
