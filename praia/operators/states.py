@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from praia.functions import jsonvalue as jv
+from praia.session import cut_lineage
 from praia.sources.raw_lines import listing_id
 
 
@@ -38,6 +39,27 @@ def listing_states(recs: DataFrame, **payload: Column) -> DataFrame:
     return best.select("listing_id", "extracted_date", *[F.col(f"p.{n}").alias(n) for n in payload])
 
 
+def states_and_dates(recs: DataFrame, **payload: Column) -> tuple[DataFrame, DataFrame]:
+    """Listing states and the ordered snapshot dates from a single pass over the records.
+
+    The per-key aggregate also keeps one row per date for records without a
+    listing id, so dates holding only such records still count.  It is
+    checkpointed, so the raw JSON is parsed once however many times the
+    history queries reuse the states.
+    """
+    d = F.col("doc")
+    keyed = recs.select(
+        listing_id(d).alias("listing_id"),
+        "extracted_date",
+        F.struct(jv.text(d, "$.listing.updatedAt").alias("u"), F.col("text").alias("t")).alias("order"),
+        F.struct(*[e.alias(n) for n, e in payload.items()]).alias("p") if payload else F.lit(None).alias("p"),
+    )
+    best = keyed.groupBy("listing_id", "extracted_date").agg(F.max_by("p", "order").alias("p"))
+    best = cut_lineage(best.select("listing_id", "extracted_date", *[F.col(f"p.{n}").alias(n) for n in payload]))
+    states = best.where(F.col("listing_id").isNotNull())
+    return states, snapshot_dates(best)
+
+
 def snapshot_dates(recs: DataFrame) -> DataFrame:
     """Ordered dates holding any record: ``extracted_date, idx`` (0-based).
 

@@ -18,7 +18,7 @@ from praia.functions.geo import haversine_m, is_finite
 from praia.functions.text import text_key
 from praia.operators.joins import null_safe_join
 from praia.operators.quantiles import group_medians
-from praia.operators.states import listing_states, same_value, snapshot_dates
+from praia.operators.states import listing_states, same_value, states_and_dates
 from praia.sources import raw_lines
 from praia.sources.raw_lines import first_offer_price
 
@@ -28,8 +28,8 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return raw_lines.records(tables.read(spark, root, "landed_lines"))
 
 
-def _priced_states(recs: DataFrame) -> DataFrame:
-    return listing_states(recs, price=first_offer_price(F.col("doc")))
+def _priced(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return states_and_dates(recs, price=first_offer_price(F.col("doc")))
 
 
 def snapshot_changes(states: DataFrame, dates: DataFrame) -> DataFrame:
@@ -60,15 +60,13 @@ def snapshot_changes(states: DataFrame, dates: DataFrame) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """What changed between consecutive snapshots: new, removed, repriced listings."""
-    recs = _records(spark, root)
-    return snapshot_changes(_priced_states(recs), snapshot_dates(recs))
+    return snapshot_changes(*_priced(_records(spark, root)))
 
 
 def time_on_market(spark: SparkSession, root: str) -> DataFrame:
     """Per listing: first and last appearance, dates seen, gaps, first and last price."""
-    recs = _records(spark, root)
-    dates = snapshot_dates(recs)
-    st = _priced_states(recs).join(dates, "extracted_date")
+    states, dates = _priced(_records(spark, root))
+    st = states.join(dates, "extracted_date")
     # Rows per listing are bounded by the number of snapshot dates.
     w = Window.partitionBy("listing_id").orderBy("idx")
     gapped = st.withColumn("gap", F.coalesce((F.col("idx") - F.lag("idx").over(w)) > 1, F.lit(False)))
@@ -112,8 +110,7 @@ def scd2_versions(states: DataFrame, dates: DataFrame) -> DataFrame:
 
 def listing_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Versioned price history per listing across snapshots."""
-    recs = _records(spark, root)
-    return scd2_versions(_priced_states(recs), snapshot_dates(recs))
+    return scd2_versions(*_priced(_records(spark, root)))
 
 
 def current_state(states: DataFrame) -> DataFrame:
@@ -143,9 +140,8 @@ def listing_current_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def market_supply_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per date and city key: active, newly listed and delisted listings."""
-    recs = _records(spark, root)
-    dates = snapshot_dates(recs)
-    st = listing_states(recs, city=jv.text(F.col("doc"), "$.listing.address.city")).join(dates, "extracted_date")
+    states, dates = states_and_dates(_records(spark, root), city=jv.text(F.col("doc"), "$.listing.address.city"))
+    st = states.join(dates, "extracted_date")
     cur = st.select("listing_id", "idx", text_key(F.col("city")).alias("city_key"))
     prev = cur.select("listing_id", (F.col("idx") + 1).alias("idx"), F.col("city_key").alias("prev_key"),
                       F.lit(True).alias("was"))
