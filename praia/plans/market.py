@@ -18,6 +18,7 @@ from praia.functions.text import contains_any
 from praia.operators.joins import null_safe_join
 from praia.operators.quantiles import exact_quantiles, group_medians
 from praia.operators.units import on_latest_date, priced_units, units
+from praia.session import cut_lineage
 
 GROUP = ("extracted_date", "city_key", "neighborhood_key")
 
@@ -26,6 +27,11 @@ def _flat(spark: SparkSession, root: str) -> DataFrame:
     return tables.read(spark, root, "flat_listing_rows")
 
 
+def _priced(spark: SparkSession, root: str) -> DataFrame:
+    """Priced units, checkpointed: the median steps read them several times."""
+    return cut_lineage(priced_units(_flat(spark, root)))
+
+
 def _with_medians(stats: DataFrame, rows: DataFrame, keys, metrics: dict) -> DataFrame:
     """``stats`` with exact per-group medians of ``metrics`` over ``rows`` attached."""
     return null_safe_join(stats, group_medians(rows, keys, metrics), tuple(keys), "left")
@@ -33,7 +39,7 @@ def _with_medians(stats: DataFrame, rows: DataFrame, keys, metrics: dict) -> Dat
 
 def neighborhood_price_stats(spark: SparkSession, root: str) -> DataFrame:
     """Units, listings, median and mean price per m² and mean price per neighborhood and date."""
-    pu = priced_units(_flat(spark, root))
+    pu = _priced(spark, root)
     stats = pu.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("units"),
         F.countDistinct("href").alias("listings"),
@@ -47,7 +53,7 @@ def neighborhood_price_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def price_per_sqm_index(spark: SparkSession, root: str) -> DataFrame:
     """Median price per m² per city and date, relative to the city's first date."""
-    pu = priced_units(_flat(spark, root))
+    pu = _priced(spark, root)
     keys = ("extracted_date", "city_key")
     per_date = _with_medians(
         pu.groupBy(*keys).agg(F.count(F.lit(1)).alias("units")), pu, keys, {"median_ppsqm": F.col("ppsqm")}
@@ -74,7 +80,7 @@ def price_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_00
 
 def holding_cost_stats(spark: SparkSession, root: str) -> DataFrame:
     """Condo fee per m² and yearly tax as a share of price, per neighborhood and date."""
-    pu = priced_units(_flat(spark, root))
+    pu = _priced(spark, root)
     fee, tax = F.col("monthlyCondoFee"), F.col("yearlyIptu")
     stats = pu.groupBy(*GROUP).agg(F.count_if(fee > 0).alias("fee_units"), F.count_if(tax > 0).alias("tax_units"))
     return _with_medians(stats, pu, GROUP, {
@@ -85,7 +91,7 @@ def holding_cost_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_unit_stats(spark: SparkSession, root: str, band_m2: int = 25) -> DataFrame:
     """Price spread per neighborhood, bedroom count and size band on each date."""
-    pu = priced_units(_flat(spark, root))
+    pu = _priced(spark, root)
     banded = pu.withColumn("area_band", (F.floor(F.col("area") / band_m2) * band_m2).cast("int"))
     keys = (*GROUP, "bedrooms", "area_band")
     stats = banded.groupBy(*keys).agg(
@@ -98,7 +104,7 @@ def similar_unit_stats(spark: SparkSession, root: str, band_m2: int = 25) -> Dat
 
 def price_outliers(spark: SparkSession, root: str, min_units: int = 8, fence: float = 3.0) -> DataFrame:
     """Units whose price per m² lies beyond ``fence`` IQRs of their neighborhood's quartiles."""
-    pu = priced_units(_flat(spark, root))
+    pu = _priced(spark, root)
     quart = exact_quantiles(pu, GROUP, "ppsqm", [0.25, 0.75]).where(F.col("n") >= min_units).select(
         *GROUP, F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")
     )
@@ -124,9 +130,7 @@ def bargain_listings(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def ocean_view_premium(spark: SparkSession, root: str) -> DataFrame:
     """Median price per m² of sea-view units against the rest, per neighborhood and date."""
-    pu = priced_units(_flat(spark, root)).withColumn(
-        "view", contains_any(F.col("description"), SEA_VIEW_PHRASES)
-    )
+    pu = _priced(spark, root).withColumn("view", contains_any(F.col("description"), SEA_VIEW_PHRASES))
     view, ppsqm = F.col("view"), F.col("ppsqm")
     stats = pu.groupBy(*GROUP).agg(F.count_if(view).alias("view_units"), F.count_if(~view).alias("plain_units"))
     agg = _with_medians(stats, pu, GROUP, {"view_median": F.when(view, ppsqm), "plain_median": F.when(~view, ppsqm)})
