@@ -163,7 +163,10 @@ def run_listing_changes(lines: DataFrame, states_dest: str, changes_dest: str, c
 
     Listing states per batch are stored under the batch id; the changes of
     every date the batch touches, and of the date after each, are then
-    recomputed from all stored states (late lines revise a date's changes).
+    recomputed from all stored states and stored under the batch id together
+    with the list of dates recomputed.  Readers take each date from the
+    latest batch that recomputed it, so late lines revise (or empty) a
+    date's changes and a replayed batch overwrites its own output.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -183,10 +186,13 @@ def run_listing_changes(lines: DataFrame, states_dest: str, changes_dest: str, c
         nxt = dates.select(F.col("extracted_date").alias("d"), (F.col("idx") - 1).alias("idx")).join(
             dates.where(F.col("extracted_date").isin(touched)).select("idx"), "idx"
         ).select(F.col("d").alias("extracted_date"))
-        affected = dates.where(F.col("extracted_date").isin(touched)).select("extracted_date").unionByName(nxt)
-        changes = snapshot_changes(best, dates).join(affected.distinct(), "extracted_date", "left_semi")
+        affected = dates.where(F.col("extracted_date").isin(touched)).select("extracted_date").unionByName(nxt).distinct()
+        affected = affected.withColumn("batch", F.lit(epoch))
+        changes = snapshot_changes(best, dates).join(affected, "extracted_date", "left_semi").withColumn("batch", F.lit(epoch))
         (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("extracted_date").parquet(changes_dest))
+            .partitionBy("batch").parquet(f"{changes_dest}/rows"))
+        (affected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch").parquet(f"{changes_dest}/dates"))
 
     w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -194,4 +200,13 @@ def run_listing_changes(lines: DataFrame, states_dest: str, changes_dest: str, c
 
 
 def read_changes(spark: SparkSession, changes_dest: str) -> DataFrame:
-    return spark.read.parquet(changes_dest).select("extracted_date", "listing_id", "change", "old_price", "new_price")
+    """Each date's changes from the latest batch that recomputed that date."""
+    latest = spark.read.schema("extracted_date date, batch bigint").parquet(f"{changes_dest}/dates").groupBy(
+        "extracted_date").agg(F.max("batch").alias("batch"))
+    rows = spark.read.schema(
+        "extracted_date date, listing_id string, change string, old_price decimal(14,2), "
+        "new_price decimal(14,2), batch bigint"
+    ).parquet(f"{changes_dest}/rows")
+    return rows.join(latest, ["extracted_date", "batch"], "left_semi").select(
+        "extracted_date", "listing_id", "change", "old_price", "new_price"
+    )
