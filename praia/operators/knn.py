@@ -10,7 +10,8 @@ small cells, so work stays near-linear, and every answer is exact.
 
 Before matching, points sharing one exact position keep only the entries
 that can appear in someone's top k (the first ``k + 1`` distinct ids, ``k``
-entries each), so a hot position cannot fan out quadratically.
+entries each), so a hot position cannot fan out quadratically.  Grid sizes
+are chosen per group from the group's own density.
 """
 
 from __future__ import annotations
@@ -24,28 +25,27 @@ from praia.functions.geo import EARTH_RADIUS_M, haversine_m
 from praia.session import cut_lineage
 
 
-def _cells(df: DataFrame, size: float) -> DataFrame:
+def _cells(df: DataFrame, size: F.Column) -> DataFrame:
     return df.withColumn("cx", F.floor(F.col("lat") / size).cast("long")).withColumn(
         "cy", F.floor(F.col("lon") / size).cast("long")
     )
 
 
-def _first_cell(points: DataFrame, k: int) -> float:
-    """Cell side (degrees) giving about ``k`` points per cell over the points' extent."""
-    e = points.agg(
-        F.count(F.lit(1)).alias("n"), (F.max("lat") - F.min("lat")).alias("h"), (F.max("lon") - F.min("lon")).alias("w")
-    ).first()
-    if not e.n:
-        return 0.001
-    side = math.sqrt(max(e.h, 1e-6) * max(e.w, 1e-6) * k / e.n)
-    return min(max(side, 1e-4), 1.0)
+def _first_cells(points: DataFrame, group_cols: list[str], k: int) -> DataFrame:
+    """Per group, a cell side (degrees) giving about ``k`` points per cell over the group's extent."""
+    e = points.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.greatest(F.max("lat") - F.min("lat"), F.lit(1e-6)).alias("h"),
+        F.greatest(F.max("lon") - F.min("lon"), F.lit(1e-6)).alias("w"),
+    )
+    side = F.sqrt(F.col("h") * F.col("w") * F.lit(float(k)) / F.col("n"))
+    return e.select(*group_cols, F.least(F.greatest(side, F.lit(1e-4)), F.lit(1.0)).alias("_size"))
 
 
-def _guaranteed_radius(lat: F.Column, size: float, radius_m: float) -> F.Column:
+def _guaranteed_radius(lat: F.Column, size: F.Column, radius_m: float) -> F.Column:
     """A distance no point outside the 3×3 block around ``lat`` can beat."""
-    deg = math.radians(size)
-    worst_lat = F.least(F.abs(lat) + F.lit(2 * size), F.lit(89.0))
-    return F.lit(0.99 * radius_m * deg) * F.cos(F.radians(worst_lat))
+    worst_lat = F.least(F.abs(lat) + 2 * size, F.lit(89.0))
+    return F.lit(0.99 * radius_m) * F.radians(size) * F.cos(F.radians(worst_lat))
 
 
 def k_nearest(
@@ -64,9 +64,9 @@ def k_nearest(
     distances, after the neighbour's id) and finite ``lat``/``lon``.  The
     point key is ``id_col`` plus ``tie_cols``.  Returns the point key,
     ``rank`` (1..k) and the neighbour's key prefixed ``comp_`` plus
-    ``distance_m``.  Without ``first_cell_deg`` the first grid is sized
-    from the points' extent and count so that a cell holds about ``k``
-    points on average.
+    ``distance_m``.  Without ``first_cell_deg`` each group's first grid is
+    sized from that group's extent and count so that a cell holds about
+    ``k`` of its points on average; dense groups get fine cells.
     """
     key = [id_col, *tie_cols]
     base = points.select(*group_cols, *key, "lat", "lon")
@@ -84,11 +84,17 @@ def k_nearest(
     pending = base.join(group_size, group_cols).join(own, [*group_cols, id_col], "left").withColumn(
         "_others", F.col("_gn") - F.coalesce(F.col("_own"), F.lit(0))
     ).drop("_gn", "_own")
-    pending = cut_lineage(pending)
+    if first_cell_deg is None:
+        sizes = _first_cells(cands, group_cols, k)
+    else:
+        sizes = group_size.select(*group_cols, F.lit(float(first_cell_deg)).alias("_size"))
+    pending = cut_lineage(pending.join(sizes, group_cols))
+    cands = cands.join(sizes, group_cols)
 
     results = []
-    size = first_cell_deg or _first_cell(cands, k)
+    level = 0
     while True:
+        size = F.col("_size") * F.lit(2.0 ** level)
         q = _cells(pending, size)
         offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
         q = q.withColumn("_o", F.explode(offsets)).withColumn("cx", F.col("cx") + F.col("_o.dx")).withColumn(
@@ -120,9 +126,10 @@ def k_nearest(
         # Points with no other member in their group never get neighbours.
         pending = pending.join(done_keys, key, "left_anti").where(F.col("_others") > 0)
         pending = cut_lineage(pending)
-        if size >= 360.0 or pending.isEmpty():
+        # A block of cells 360 degrees wide covers every point, so all resolve by then.
+        if pending.isEmpty() or level > 40:
             break
-        size *= 2.0
+        level += 1
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
