@@ -372,3 +372,126 @@ def priced_units(flat):
             out.append({"extracted_date": d, "href": h, "area": a, "price": price, "ppsqm": float(price) / a,
                         "city_key": key(city), "lat": lat, "lon": lon})
     return out
+
+
+def _whole(v):
+    if not is_numeric(v) or (isinstance(v, float) and not math.isfinite(v)):
+        return None
+    d = Decimal(repr(v) if isinstance(v, float) else str(v).strip())
+    return int(d) if d == d.to_integral_value() else None
+
+
+def _json_number(v):
+    return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+
+def flatten(lines):
+    rows = []
+    for _, d, _, r in records(lines):
+        areas = get(r, "listing", "usableAreas")
+        if not isinstance(areas, list):
+            continue
+        listing = r.get("listing") if isinstance(r.get("listing"), dict) else {}
+        a = get(r, "listing", "address") if isinstance(get(r, "listing", "address"), dict) else {}
+        zc = a.get("zipCode") if a.get("zipCode") is not None else a.get("zipcode")
+        am = get(r, "listing", "amenities")
+        base = (
+            text(get(r, "link", "href")), text(listing.get("title")), text(listing.get("description")),
+            text(a.get("street")), text(a.get("streetNumber")), text(a.get("neighborhood")), text(a.get("city")),
+            text(a.get("state")), text(zc), _json_number(get(a, "point", "lat")), _json_number(get(a, "point", "lon")),
+            money(get(r, "listing", "pricingInfos", 0, "price")), money(get(r, "listing", "pricingInfos", 0, "monthlyCondoFee")),
+            money(get(r, "listing", "pricingInfos", 0, "yearlyIptu")),
+        )
+        rest = (
+            _whole(get(listing, "bedrooms", 0)), _whole(get(listing, "bathrooms", 0)), _whole(get(listing, "suites", 0)),
+            _whole(get(listing, "parkingSpaces", 0)), tuple(am) if isinstance(am, list) else None, d,
+        )
+        for area in areas:
+            n = float(area) if is_numeric(area) else None
+            rows.append(base + (n,) + rest)
+    return rows
+
+
+SEA_VIEW = ("frente para o mar", "frente pro mar", "vista para o mar", "vista pro mar", "vista ao mar", " mar ")
+
+
+def curate(flat, marks):
+    marks = sorted(marks)
+    out = []
+    for r in flat:
+        la, lo = r["lat"], r["lon"]
+        if la is None or lo is None or la != la or lo != lo:
+            dist = 0.0
+        else:
+            dist = min(haversine(la, lo, a, b) for _, a, b in marks)
+            dist = float(Decimal(repr(dist)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        am = r["amenities"]
+        desc = r["description"]
+        out.append((r["href"], r["area"], r["extracted_date"],
+                    1 if am is not None and "ELEVATOR" in am else 0,
+                    1 if desc is not None and any(p in desc for p in SEA_VIEW) else 0, dist))
+    return out
+
+
+def offer_audit(lines):
+    c = collections.defaultdict(lambda: [0] * 5)
+    for _, d, _, r in records(lines):
+        o = get(r, "listing", "pricingInfos")
+        x = c[d]
+        x[0] += 1
+        if not isinstance(o, list) or not o:
+            x[1] += 1
+            continue
+        if get(o[0], "businessType") != "SALE":
+            x[2] += 1
+            x[3] += any(get(e, "businessType") == "SALE" for e in o[1:])
+
+        def fee(e):
+            return isinstance(e, dict) and e.get("monthlyCondoFee") is not None
+
+        x[4] += (not fee(o[0])) and any(fee(e) for e in o[1:])
+    return [(d, *v) for d, v in c.items()]
+
+
+def raw_duplicate_audit(lines):
+    c = collections.defaultdict(lambda: {"o": set(), "l": 0, "dl": set(), "r": 0, "ids": set(), "s": collections.defaultdict(set)})
+    for row in lines:
+        x = c[row["extracted_date"]]
+        x["o"].add(row["object_key"])
+        x["s"][search_of(row["object_key"])].add(row["object_key"])
+        t = clean(row["line"])
+        if not t:
+            continue
+        x["l"] += 1
+        x["dl"].add((row["object_key"], row["line"]))
+        r = record(t)
+        if r is not None:
+            x["r"] += 1
+            if listing_id(r):
+                x["ids"].add(listing_id(r))
+    return [(d, len(x["o"]), x["l"], len(x["dl"]), x["r"], len(x["ids"]), x["r"] - len(x["ids"]),
+             sum(1 for s in x["s"].values() if len(s) > 1)) for d, x in c.items()]
+
+
+def neighborhood_variants(lines):
+    c = collections.defaultdict(lambda: [0, set()])
+    for _, d, _, r in records(lines):
+        v = get(r, "listing", "address", "neighborhood")
+        if isinstance(v, str):
+            c[v][0] += 1
+            c[v][1].add(d)
+    return [(v, key(v), n, len(ds)) for v, (n, ds) in c.items()]
+
+
+def envelope_unnest(pages):
+    rows = []
+    for p in pages:
+        if p["status_code"] != 200 or p["body"] is None:
+            continue
+        d = record(p["body"])
+        found = get(d, "search", "result", "listings")
+        if not isinstance(found, list):
+            continue
+        for i, e in enumerate(found):
+            rows.append((p["page_id"], i, text(get(e, "listing", "id")), text(get(e, "account", "id"))))
+    return rows

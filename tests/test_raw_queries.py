@@ -148,3 +148,36 @@ def test_landmark_catchment_and_bands(spark, tables_dir, odd_dir, which):
         band = "0-500" if d < 500 else "500-1000" if d < 1000 else "1000-2000" if d < 2000 else "2000-5000" if d < 5000 else "5000+"
         bands[(u["extracted_date"], u["city_key"], band)].append(u["ppsqm"])
     same(beach.distance_band_prices(spark, root), [(*k, len(v), bf.median(v)) for k, v in bands.items()])
+
+
+MORE_LINE_QUERIES = [
+    (layers.flatten_snapshot, bf.flatten),
+    (raw_audit.offer_audit, bf.offer_audit),
+    (raw_audit.raw_duplicate_audit, bf.raw_duplicate_audit),
+    (raw_audit.neighborhood_variants, bf.neighborhood_variants),
+]
+
+
+@pytest.mark.parametrize("query, rule", MORE_LINE_QUERIES, ids=[q.__name__ for q, _ in MORE_LINE_QUERIES])
+@pytest.mark.parametrize("which", ["odd", "sf"])
+def test_more_line_queries(spark, tables_dir, odd_dir, query, rule, which):
+    root = odd_dir if which == "odd" else tables_dir
+
+    def tuples(r):
+        return tuple(tuple(x) if isinstance(x, list) else x for x in r)
+
+    same(query(spark, root), rule(bf.read(root, "landed_lines")), tuples)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf"])
+def test_envelope_unnest(spark, tables_dir, odd_dir, which):
+    root = odd_dir if which == "odd" else tables_dir
+    same(feed_audit.envelope_unnest(spark, root), bf.envelope_unnest(bf.read(root, "feed_pages")))
+
+
+@pytest.mark.parametrize("which", ["odd", "sf"])
+def test_curate_snapshot(spark, tables_dir, odd_dir, which):
+    root = odd_dir if which == "odd" else tables_dir
+    marks = [(r["landmark_id"], r["lat"], r["lon"]) for r in bf.read(root, "shoreline_points")]
+    got = layers.curate_snapshot(spark, root).select("href", "area", "extracted_date", "elevator", "oceanView", "dist_from_beach")
+    same(got, bf.curate(bf.read(root, "flat_listing_rows"), marks))
