@@ -200,3 +200,23 @@ def listing_geocode_drift(spark: SparkSession, root: str, min_jump_m: float = 10
     return paired.withColumn("distance_m", dist).where(F.col("distance_m") > min_jump_m).select(
         "listing_id", "extracted_date", "prev_date", "distance_m", "lat", "lon", "prev_lat", "prev_lon"
     )
+
+
+def listing_price_cuts(spark: SparkSession, root: str, min_cut: float = 0.0) -> DataFrame:
+    """Asking-price cuts between a listing's consecutive appearances.
+
+    One row per listing and date whose numeric price is below the price at
+    the listing's previous appearance (gaps allowed), with the cut as a share
+    of the old price; ``min_cut`` keeps only larger cuts.
+    """
+    states, dates = _priced(_records(spark, root))
+    # Rows per listing are bounded by the number of snapshot dates.
+    w = Window.partitionBy("listing_id").orderBy("extracted_date")
+    paired = states.select(
+        "listing_id", "extracted_date", F.col("price").alias("new_price"),
+        F.lag("extracted_date").over(w).alias("prev_date"), F.lag("price").over(w).alias("old_price"),
+    )
+    cut = (F.col("old_price") - F.col("new_price")).cast("double") / F.col("old_price").cast("double")
+    return paired.where(
+        (F.col("old_price") > 0) & (F.col("new_price") < F.col("old_price")) & (cut > min_cut)
+    ).select("listing_id", "extracted_date", "prev_date", "old_price", "new_price", cut.alias("cut_share"))

@@ -495,3 +495,14 @@ def envelope_unnest(pages):
         for i, e in enumerate(found):
             rows.append((p["page_id"], i, text(get(e, "listing", "id")), text(get(e, "account", "id"))))
     return rows
+
+
+def listing_price_cuts(lines):
+    rows = []
+    for i, h in states(records(lines), first_price).items():
+        seen = sorted(h)
+        for a, b in zip(seen, seen[1:]):
+            old, new = h[a], h[b]
+            if old is not None and new is not None and old > 0 and new < old:
+                rows.append((i, b, a, old, new, float(old - new) / float(old)))
+    return rows

@@ -181,3 +181,9 @@ def test_curate_snapshot(spark, tables_dir, odd_dir, which):
     marks = [(r["landmark_id"], r["lat"], r["lon"]) for r in bf.read(root, "shoreline_points")]
     got = layers.curate_snapshot(spark, root).select("href", "area", "extracted_date", "elevator", "oceanView", "dist_from_beach")
     same(got, bf.curate(bf.read(root, "flat_listing_rows"), marks))
+
+
+@pytest.mark.parametrize("which", ["odd", "sf"])
+def test_listing_price_cuts(spark, tables_dir, odd_dir, which):
+    root = odd_dir if which == "odd" else tables_dir
+    same(history.listing_price_cuts(spark, root), bf.listing_price_cuts(bf.read(root, "landed_lines")))
