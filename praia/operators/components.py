@@ -1,11 +1,12 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Label propagation with pointer jumping: every node starts labelled by
-itself and repeatedly takes the smallest label among its neighbours and its
-label's label, so the number of rounds grows with the logarithm of the
-component diameter rather than the diameter itself.  Each round is a pair
-of joins and a grouped ``min``; the state is checkpointed every round so
-lineage stays short and a lost executor only repeats one round.
+Alternating large-star and small-star steps: each step links every node to
+the smallest node of its neighbourhood, so long chains halve again and again
+and the number of rounds grows with the logarithm of the node count.  A step
+is one grouped ``min`` (with map-side partial aggregation) and one join back
+to the edges; a hub's edges stay separate rows, so adaptive execution can
+split them.  The edges are checkpointed every round: lineage stays short and
+a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -16,32 +17,42 @@ from pyspark.sql import functions as F
 from praia.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _smallest(pairs: DataFrame) -> DataFrame:
+    """``u, m``: the smallest of each node and its neighbours ``v``."""
+    return pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.join(_smallest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    low = _smallest(down)
+    rest = down.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return rest.unionByName(low.select("u", F.col("m").alias("v"))).where("u <> v").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (columns ``src``, ``dst``).
 
-    Node values must be orderable; the component is its smallest node.
+    Node values must be orderable; the component is its smallest node.  Edges
+    with a null end are ignored; a node that only has an edge to itself is its
+    own component.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = cut_lineage(nodes.withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        # Smallest label among a node's neighbours.
-        via_edges = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("nl").alias("nl"))
-        step = labels.join(via_edges, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of one's label.
-        jump = step.join(
-            step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jump = cut_lineage(jump)
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jump
-        if changed.isEmpty():
+    pairs = cut_lineage(edges.where("src is not null and dst is not null")
+                        .select(F.col("src").alias("u"), F.col("dst").alias("v")).distinct())
+    alone = pairs.where("u = v").select("u", "v")
+    stars, before = pairs.where("u <> v"), None
+    while True:
+        stars = cut_lineage(_small_star(_large_star(stars)))
+        # An order-free digest of the edge set tells whether a round changed anything.
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        before = now
+    roots = stars.select(F.col("v").alias("u"), "v").unionByName(alone)
+    return stars.unionByName(roots).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
