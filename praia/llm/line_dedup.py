@@ -24,7 +24,7 @@ from praia.llm.common import arrow_map, sized_partitions, stored, table, utf8
 MIN_CHARS = 20
 MIN_DOCS = 3
 SHARD_KEYS = 1 << 16  # keys that documents ask one shard for
-BLOCK_BYTES = 16 << 20  # text of the documents that are rewritten together
+BLOCK_BYTES = 4 << 20  # text of the documents that are rewritten together
 BITS_A_KEY = 2
 
 _SPACE = b" \t\n\x0b\x0c\r"
