@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,13 +28,13 @@ CELLS = 12  # of the fingerprint that is stored
 PIECE_WORDS = 5
 BLOCK_BYTES = 8 << 20  # text of neighbouring documents that are handled together
 
-_PIECE = re.compile(rb"(?:[^\s.!?]+[ \t]*){1,%d}[.!?]*" % PIECE_WORDS)
+_PIECE = re.compile(rb"[^\s.!?]+(?:[ \t]+[^\s.!?]+){0,%d}[.!?]*" % (PIECE_WORDS - 1))
 
 
 def digests(text: str) -> np.ndarray:
     """A distinct 64-bit digest for every piece; the second of two equal pieces gets another than the first."""
     digest = xxhash.xxh3_64_intdigest
-    found = np.sort(np.array([digest(p.rstrip()) for p in _PIECE.findall(text.encode("utf-8", "replace"))], np.uint64))
+    found = np.sort(np.array([digest(p) for p in _PIECE.findall(text.encode("utf-8", "replace"))], np.uint64))
     if len(found) > 1 and (again := found[1:] == found[:-1]).any():
         places = np.arange(len(found))
         start = np.maximum.accumulate(np.where(np.concatenate([[True], ~again]), places, 0))
@@ -46,66 +47,96 @@ def _mix(x: np.ndarray, factor: int) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _cells_of(keys: np.ndarray, cells: int) -> np.ndarray:
-    """Each digest's three cells, one in each third of the table."""
-    third, x = np.uint64(cells // 3), _mix(keys, 0xBF58476D1CE4E5B9)
-    return np.stack([x % third, (x >> np.uint64(21)) % third + third,
-                     (x >> np.uint64(42)) % third + third * np.uint64(2)]).astype(np.int64)
-
-
-def sketch(keys: np.ndarray, cells: int) -> np.ndarray:
-    """Rows of the table: count, xor of digests, xor of their check sums."""
-    out = np.zeros((3, cells), np.uint64)
-    if len(keys):
-        at = _cells_of(keys, cells).ravel()
-        order = np.argsort(at, kind="stable")
-        at, each = at[order], np.tile(keys, 3)[order]
-        first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        out[0, at[first]] = np.diff(np.append(first, len(at))).astype(np.uint64)
-        out[1, at[first]] = np.bitwise_xor.reduceat(each, first)
-        out[2, at[first]] = np.bitwise_xor.reduceat(_mix(each, 0x94D049BB133111EB), first)
+class Sketches:
+    """Lookup tables of many texts, side by side: a count and xor sums of digests and check sums per cell."""
+
+    def __init__(self, thirds: np.ndarray) -> None:
+        """``thirds[i]`` is a third of the cells of text ``i``."""
+        self.thirds = np.asarray(thirds, np.int64)
+        self.starts = np.cumsum(3 * self.thirds) - 3 * self.thirds
+        size = int(3 * self.thirds.sum())
+        self.count, self.ids, self.checks = np.zeros(size, np.int64), np.zeros(size, np.uint64), np.zeros(size, np.uint64)
+
+    def cells(self, keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Each digest's three cells, one in each third of its text's table."""
+        third, x = self.thirds[owner], _mix(keys, 0xBF58476D1CE4E5B9)
+        local = [((x >> np.uint64(21 * i)) & np.uint64(0x1FFFFF)).astype(np.int64) % third + i * third for i in range(3)]
+        return np.stack(local) + self.starts[owner]
+
+    def add(self, keys: np.ndarray, owner: np.ndarray, sign: np.ndarray | int) -> np.ndarray:
+        """Add digests (sign 1) or subtract them (-1); returns the cells that changed."""
+        at, checks = self.cells(keys, owner), _mix(keys, 0x94D049BB133111EB)
+        for cells in at:
+            np.add.at(self.count, cells, sign)
+            np.bitwise_xor.at(self.ids, cells, keys)
+            np.bitwise_xor.at(self.checks, cells, checks)
+        return at
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Recovered digests with owner and sign, and the texts whose tables were too small."""
+        owners = np.repeat(np.arange(len(self.thirds)), 3 * self.thirds)
+        found, open_ = [], np.arange(len(owners))
+        while True:
+            alone = (np.abs(self.count[open_]) == 1) & (_mix(self.ids[open_], 0x94D049BB133111EB) == self.checks[open_])
+            at = open_[alone]
+            if not len(at):
+                break
+            single = np.zeros(len(owners), bool)
+            single[at] = True
+            first, second, _ = self.cells(self.ids[at], owners[at])
+            # A digest may stand alone in several of its cells: take it from the first of these.
+            at = at[(at == first) | ~single[first] & ((at == second) | ~single[second])]
+            found.append((self.ids[at], owners[at], self.count[at]))
+            touched = np.zeros(len(owners), bool)
+            touched[self.add(*found[-1][:2], -found[-1][2])] = True
+            open_ = np.flatnonzero(touched)
+        keys, owner, sign = (np.concatenate(x) for x in zip(*found)) if found else (self.ids[:0], owners[:0], self.count[:0])
+        return keys, owner, sign, np.unique(owners[(self.count != 0) | (self.ids != 0)])
+
+
+def _recovered(before: list[np.ndarray], after: list[np.ndarray], thirds: np.ndarray | None = None) -> Iterator[tuple]:
+    """Digests in which pairs of versions differ, with pair and sign (1: only in the first), in arrays.
+
+    Tables of both versions are subtracted and peeled; pairs whose table was
+    too small are sketched again with twice the cells.
+    """
+    thirds = 4 + np.array([len(a) + len(b) for a, b in zip(before, after)], np.int64) // 2 if thirds is None else thirds
+    left = np.arange(len(before))
+    while len(left):
+        tables = Sketches(thirds[left])
+        for versions, sign in ((before, 1), (after, -1)):
+            own = [versions[i] for i in left]
+            tables.add(np.concatenate(own), np.repeat(np.arange(len(left)), [len(x) for x in own]), sign)
+        keys, owner, sign, failed = tables.peel()
+        good = ~np.isin(owner, failed)
+        yield keys[good], left[owner[good]], sign[good]
+        left = left[failed]
+        thirds = 2 * thirds
+
+
+def differences(before: list[np.ndarray], after: list[np.ndarray], thirds: np.ndarray | None = None) -> list[tuple[set, set]]:
+    """For every pair of versions, the digests only in the first and only in the second."""
+    out: list[tuple[set, set]] = [(set(), set()) for _ in before]
+    for found in _recovered(before, after, thirds):
+        for key, pair, sign in zip(*(x.tolist() for x in found)):
+            out[pair][sign < 0].add(key)
     return out
 
 
-def subtract(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.stack([a[0] - b[0], a[1] ^ b[1], a[2] ^ b[2]])
-
-
-def peel(rest: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
-    """Digests only in the first and only in the second version; None if the table is too small for them."""
-    more, less, one, minus = [rest[1][:0]], [rest[1][:0]], np.uint64(1), np.uint64(2**64 - 1)
-    while rest.any():
-        alone = ((rest[0] == one) | (rest[0] == minus)) & (_mix(rest[1], 0x94D049BB133111EB) == rest[2])
-        keys, at = np.unique(rest[1][alone], return_index=True)
-        if not len(keys) or sum(map(len, more)) + sum(map(len, less)) > rest.shape[1]:
-            return None
-        plus = rest[0][alone][at] == one
-        more.append(keys[plus])
-        less.append(keys[~plus])
-        rest = subtract(subtract(rest, sketch(keys[plus], rest.shape[1])),
-                        subtract(np.zeros_like(rest), sketch(keys[~plus], rest.shape[1])))
-    return np.concatenate(more), np.concatenate(less)
-
+def likeness(before: list[np.ndarray], after: list[np.ndarray]) -> list[float]:
+    """Shared pieces over all pieces, for every pair of versions; two texts without any are alike."""
+    both = np.array([len(a) + len(b) for a, b in zip(before, after)], np.int64)
+    apart = sum((np.bincount(pair, minlength=len(both)) for _, pair, _ in _recovered(before, after)), 0 * both)
+    return np.where(both > 0, (both - apart) / np.maximum(both + apart, 1), 1.0).tolist()
 
-def difference(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The digests in which two versions differ, with more cells after every peel that fails."""
-    cells = 3 * (4 + (len(a) + len(b)) // 2)
-    while (found := peel(subtract(sketch(a, cells), sketch(b, cells)))) is None:
-        cells *= 2
-    return found
-
-
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared pieces over all pieces of two versions; two texts without any are alike."""
-    both = len(a) + len(b)
-    apart = sum(map(len, difference(a, b)))
-    return (both - apart) / (both + apart) if both else 1.0
 
-
-def packed(keys: np.ndarray, cells: int = CELLS) -> str:
-    """The fingerprint as text: counts (modulo 256), digests and check sums of its cells."""
-    counts, ids, checks = sketch(keys, cells)
-    return base64.b64encode(counts.astype(np.uint8).tobytes() + ids.tobytes() + checks.astype(np.uint16).tobytes()).decode()
+def packed(texts: list[np.ndarray], cells: int = CELLS) -> list[str]:
+    """Each text's fingerprint: counts (modulo 256), digests and check sums of its cells, as text."""
+    tables = Sketches(np.full(len(texts), cells // 3))
+    tables.add(np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts]), 1)
+    rows = zip(tables.count.astype(np.uint8).reshape(-1, cells), tables.ids.reshape(-1, cells),
+               tables.checks.astype(np.uint16).reshape(-1, cells))
+    return [base64.b64encode(b"".join(x.tobytes() for x in row)).decode() for row in rows]
 
 
 def with_next(documents: DataFrame, block_bytes: int) -> DataFrame:
@@ -153,19 +184,18 @@ def compare_neighbours(documents: DataFrame, block_bytes: int = BLOCK_BYTES) ->
               "near_edited double, near_next double")
 
     def compare(rows: pa.Table) -> pa.Table:
-        own = sorted(zip(rows.column("guest").to_pylist(), rows.column("doc_id").to_pylist(),
-                         rows.column("text").to_pylist()))
-        out, keys = [], digests(own[0][2])
-        for (guest, doc_id, text), (_, _, after) in zip(own, own[1:]):
-            if guest:
-                break
-            changed, next_keys = edited(text, after), digests(after)
-            changed_keys = digests(changed)
-            out.append({"doc_id": None if doc_id == -(2**63) else doc_id, "n_chars": len(text), "edited": changed,
-                        "fingerprint": packed(keys), "edited_fingerprint": packed(changed_keys),
-                        "near_edited": likeness(keys, changed_keys), "near_next": likeness(keys, next_keys)})
-            keys = next_keys
-        return pa.Table.from_pylist(out, arrow)
+        order = sorted(zip(rows.column("guest").to_pylist(), rows.column("doc_id").to_pylist(),
+                           rows.column("text").to_pylist()))
+        own = [(i, t) for guest, i, t in order if not guest]
+        following = [t for _, _, t in order[1: len(own) + 1]]
+        keys = [digests(t) for _, t in own]
+        after = keys[1:] + [digests(following[-1])]
+        changed = [edited(t, n) for (_, t), n in zip(own, following)]
+        changed_keys = [digests(t) for t in changed]
+        return pa.Table.from_pydict({
+            "doc_id": [None if i == -(2**63) else i for i, _ in own], "n_chars": [len(t) for _, t in own],
+            "edited": changed, "fingerprint": packed(keys), "edited_fingerprint": packed(changed_keys),
+            "near_edited": likeness(keys, changed_keys), "near_next": likeness(keys, after)}, arrow)
 
     arrow = to_arrow_schema(documents.sparkSession.createDataFrame([], schema).schema)
     return with_next(documents, block_bytes).groupBy("block").applyInArrow(compare, schema)

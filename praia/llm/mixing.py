@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from praia.llm.common import arrow_map, stored, table
 
-SAMPLE_ROWS = 10_000  # labelled documents that the classifier is trained on, at most
-FEATURES = 1 << 12
-STEPS = 200
+SAMPLE_ROWS = 5_000  # labelled documents that the classifier is trained on, at most
+FEATURES = 1 << 10
+STEPS = 30
 TOLERANCE = 1e-4  # of the total, for every domain
 QUALITY_TARGETS = {"high": 0.9, "low": 0.1}
 
@@ -81,12 +81,12 @@ def train_domains(labelled: DataFrame, domains: tuple[str, ...], rows: int = SAM
         for row, (at, values) in enumerate(zip(got["at"], got["x"])):
             x[row, at] = values
         y = np.eye(len(domains), dtype=np.float32)[[domains.index(d) for d in got["domain"]]]
-        speed = np.zeros_like(weights)
+        weights, speed = np.zeros(weights.shape, np.float32), np.zeros(weights.shape, np.float32)
         for _ in range(300):
             z = x @ weights
             p = np.exp(z - z.max(1, keepdims=True))
             p /= p.sum(1, keepdims=True)
-            speed = 0.9 * speed + x.T @ (y - p) / len(x) - 1e-5 * weights
+            speed = 0.9 * speed + (x.T @ (y - p)) / np.float32(len(x)) - np.float32(1e-5) * weights
             weights = weights + speed
     return DomainModel(domains, weights)
 
@@ -103,34 +103,33 @@ def fit_rates(rows: DataFrame, targets: np.ndarray, low: float, high: float, ste
     """Gradient steps whose projected sum gives ``rows`` (``tokens, member``) rates that meet ``targets``.
 
     The misfit is the squared distance between the domains' shares of expected
-    tokens and their targets, at the rates' own total.
+    tokens and their targets.  Its gradient is scaled by the curvature over the
+    rates that are free to move, so a few steps are enough.
     """
-    pulls = np.empty((0, len(targets)))
-    size = 1.0
-    last = np.inf
-    while len(pulls) < steps:
+    n, pulls, best, least = len(targets), np.empty((0, len(targets))), None, np.inf
+    while len(pulls) <= steps:
         def totals(batch: pa.RecordBatch, pulls: np.ndarray = pulls) -> dict:
             tokens = batch.column("tokens").to_numpy().astype(float)
             member = np.stack(batch.column("member").to_numpy(zero_copy_only=False))
-            sums = (_rates(tokens, member, pulls, low, high) * tokens) @ member
-            return {"domain": np.arange(len(sums)), "tokens": sums}
-
-        sums = arrow_map(rows, totals, "domain int, tokens double", slice_rows=1 << 16).groupBy("domain").agg(
-            F.sum("tokens")).collect()
-        held = np.zeros(len(targets))
-        for domain, tokens in sums:
-            held[domain] = tokens
+            rates = _rates(tokens, member, pulls, low, high)
+            free = tokens * ((rates > low) & (rates < high) | (len(pulls) == 0))
+            sums = np.concatenate([(rates * tokens) @ member, (member.T @ (member * free[:, None])).ravel()])
+            return {"place": np.arange(len(sums)), "sum": sums}
+
+        sums = dict(arrow_map(rows, totals, "place int, sum double", slice_rows=1 << 16).groupBy("place").agg(
+            F.sum("sum")).collect())
+        held = np.array([sums.get(i, 0.0) for i in range(n)])
         if not held.sum():
             return pulls
         apart = held / held.sum() - targets
         miss = float(np.abs(apart).max())
+        if miss < least:
+            best, least = pulls, miss
         if miss <= TOLERANCE:
             break
-        if miss > last * 1.001 and len(pulls):  # stepped too far: halve the step
-            size /= 2
-        last = miss
-        pulls = np.vstack([pulls, size * apart / np.maximum(targets, 0.05)])
-    return pulls
+        curve = np.array([sums.get(n + i, 0.0) for i in range(n * n)]).reshape(n, n) / held.sum()
+        pulls = np.vstack([pulls, np.linalg.solve(curve + 1e-3 * np.eye(n), apart)])
+    return best
 
 
 def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], low: float = 0.0, high: float = 4.0) -> DataFrame:

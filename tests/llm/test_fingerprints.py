@@ -7,21 +7,23 @@ import numpy as np
 from praia.llm import fingerprints as fp
 
 
-def test_difference_is_exact_and_retries_with_more_cells():
+def test_differences_are_exact_and_retry_with_more_cells():
     rng = np.random.default_rng(1)
+    before, after, want = [], [], []
     for shared, a, b in [(0, 0, 0), (50, 0, 1), (400, 3, 7), (10, 300, 5), (0, 500, 500)]:
         keys = rng.integers(0, 2**63, shared + a + b).astype(np.uint64)
-        one, two = keys[: shared + a], np.concatenate([keys[:shared], keys[shared + a:]])
-        more, less = fp.difference(one, two)
-        assert set(more) == set(keys[shared: shared + a]) and set(less) == set(keys[shared + a:])
-    keys = rng.integers(0, 2**63, 200).astype(np.uint64)
-    assert fp.peel(fp.sketch(keys, 30)) is None  # far too small a table says so
+        before.append(keys[: shared + a])
+        after.append(np.concatenate([keys[:shared], keys[shared + a:]]))
+        want.append((set(keys[shared: shared + a].tolist()), set(keys[shared + a:].tolist())))
+    assert fp.differences(before, after) == want
+    assert fp.differences(before, after, np.full(5, 4)) == want  # far too small tables at first
 
 
 def test_repeated_pieces_count_each():
     assert len(np.unique(fp.digests("one line here.\n" * 5))) == 5
-    assert fp.likeness(fp.digests(""), fp.digests("")) == 1.0
-    assert fp.packed(fp.digests("a b. c d.")) == fp.packed(fp.digests("a b. c d."))
+    assert fp.likeness([fp.digests("")], [fp.digests("")]) == [1.0]
+    one, two, other = fp.packed([fp.digests(t) for t in ("a b. c d.", "a b. c d.", "a b. c e.")])
+    assert one == two != other
 
 
 def test_neighbours_match_plain_python(spark):
