@@ -37,9 +37,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document stays at least once; rates above one repeat it."""
-    labelled = mixing.quality_labels(docs, common.table(spark, tables_dir, "labels"))
-    mixed = mixing.mix(docs, labelled, mixing.QUALITY_TARGETS, low=1.0)
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    labels = mixing.quality_domains(common.table(spark, tables_dir, "labels"))
+    copies = mixing.mix(docs, labels, mixing.QUALITY_TARGETS, low=1.0).groupBy("key").agg(F.max("copies").alias("_copies"))
+    mixed = docs.withColumn("_key", mixing.row_key()).join(copies.withColumnRenamed("key", "_key"), "_key")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,13 +10,14 @@ from these numbers alone and are recomputed in the tasks, never gathered.
 
 from __future__ import annotations
 
+import string
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from praia.llm.common import arrow_map, stored, table
@@ -29,18 +30,16 @@ QUALITY_TARGETS = {"high": 0.9, "low": 0.1}
 
 
 def _features(text: str | None) -> np.ndarray:
-    """Hashed shares of words and character shapes of the first to the last word, scaled to length one."""
+    """Hashed shares of words, and measures of the whole text's form."""
     out = np.zeros(FEATURES)
-    words = (text or "").lower().split()
+    raw = (text or "").lower().encode("utf-8", "replace")
+    words = raw.split()
     if words:
-        at = [xxhash.xxh3_64_intdigest(w) % (FEATURES - 16) for w in words]
-        out += np.bincount(at, minlength=FEATURES)
+        out += np.bincount([zlib.crc32(w) % (FEATURES - 8) for w in words], minlength=FEATURES)
         out /= np.linalg.norm(out)
-        letters = sum(map(str.isalpha, text)) / len(text)
-        distinct = len(set(words)) / len(words)
-        out[-8:] = (letters, distinct, np.log1p(len(words)) / 10, np.mean([len(w) for w in words]) / 20,
-                    sum(not w[-1].isalnum() for w in words) / len(words), text.count("\n") / len(words),
-                    len(set(at)) / len(at), 1.0)
+        marks = len(raw) - len(raw.translate(None, string.punctuation.encode()))
+        out[-8:] = (marks / len(words), len(set(words)) / len(words), np.log1p(len(words)) / 10, len(raw) / len(words) / 20,
+                    raw.count(b"\n") / len(words), 0, 0, 1)
     return out
 
 
@@ -57,17 +56,14 @@ class DomainModel:
         return z / z.sum(1, keepdims=True)
 
 
-def train_domains(labelled: DataFrame, domains: tuple[str, ...], rows: int = SAMPLE_ROWS) -> DomainModel:
-    """Softmax regression on ``text, domain`` of at most ``rows`` rows, picked by a hash of the text.
+def train_domains(documents: DataFrame, labels: DataFrame, domains: tuple[str, ...], rows: int = SAMPLE_ROWS) -> DomainModel:
+    """Softmax regression on at most ``rows`` of the documents that ``labels`` (``doc_id, domain``) name.
 
-    Without labelled rows every domain is equally likely.
+    They are picked by a hash of the id.  Without labels every domain is equally likely.
     """
-    known = labelled.where(F.col("domain").isin(*domains) & F.col("text").isNotNull()).select("text", "domain")
-    sample = known.withColumn("pick", F.xxhash64("text")).orderBy("pick", "domain").select(
-        F.xxhash64("text").alias("pick"), "domain").limit(rows)
-    # The picked hashes are few by the bound above; texts are turned into features in the tasks.
-    kept = known.join(F.broadcast(sample.distinct()), (F.xxhash64("text") == F.col("pick")) & known["domain"].eqNullSafe(
-        sample["domain"]), "left_semi").dropDuplicates(["text", "domain"])
+    picked = labels.where(F.col("domain").isin(*domains) & F.col("doc_id").isNotNull()).select("doc_id", "domain")
+    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(rows)
+    kept = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
     def sparse(batch: pa.RecordBatch) -> dict:
         found = [_features(t) for t in batch.column("text").to_pylist()]
@@ -132,28 +128,34 @@ def fit_rates(rows: DataFrame, targets: np.ndarray, low: float, high: float, ste
     return best
 
 
-def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], low: float = 0.0, high: float = 4.0) -> DataFrame:
-    """``documents`` with ``rate``, ``copies``, ``tokens`` and ``member`` (the probability of each domain).
+def row_key() -> Column:
+    """Names a row by its id and text; equal rows share it."""
+    return F.xxhash64("doc_id", "text")
 
-    ``labelled`` (``text, domain``) teaches the domains named in ``targets``,
-    whose weights are scaled to sum to one.  ``rate`` lies between ``low`` and
+
+def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float], low: float = 0.0, high: float = 4.0) -> DataFrame:
+    """``doc_id, key, tokens, member, rate, copies`` for every row of ``documents`` (``doc_id, text``).
+
+    ``labels`` (``doc_id, domain``) teach the domains named in ``targets``,
+    whose weights are scaled to sum to one; ``member`` holds each domain's
+    probability, in alphabetical order.  ``rate`` lies between ``low`` and
     ``high``; ``copies`` is its whole part, plus one with the chance of its
     fraction, drawn by a hash of the row.  Tokens are words between white
-    space; a missing or empty text has none and keeps its rate.  Targets out of
-    reach within the bounds are met as nearly as the steps allow.
+    space; a missing or empty text has none.  Targets out of reach within the
+    bounds are met as nearly as the steps allow.  ``key`` is ``row_key()``.
     """
     names = tuple(sorted(targets))
     goal = np.array([targets[n] for n in names], float)
     goal /= goal.sum()
-    model = train_domains(labelled, names)
-    docs = documents.drop("rate", "copies", "tokens", "member")
+    model = train_domains(documents, labels, names)
 
     @F.pandas_udf("struct<tokens:long,member:array<double>>")
     def measured(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"tokens": [len((t or "").split()) for t in texts],
                              "member": list(model.memberships(texts.tolist()))})
 
-    known = stored(docs.withColumn("_m", measured("text")).select("*", "_m.*").drop("_m"), "mixing")
+    known = stored(documents.select("doc_id", row_key().alias("key"), measured("text").alias("m")).select(
+        "doc_id", "key", "m.*"), "mixing")
     pulls = fit_rates(known.select("tokens", "member"), goal, low, high)
 
     @F.pandas_udf("double")
@@ -161,19 +163,18 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], lo
         return pd.Series(_rates(tokens.to_numpy(), np.stack(member.to_numpy()), pulls, low, high)
                          if len(tokens) else np.empty(0))
 
-    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
+    chance = F.pmod("key", F.lit(1 << 30)) / float(1 << 30)
     return known.withColumn("rate", rate("tokens", "member")).withColumn(
         "copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
 
 
-def quality_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, domain`` of the labelled documents: ``high`` or ``low`` quality."""
-    named = labels.where("quality in (0, 1)").select("doc_id", F.when(F.col("quality") == 1, "high").otherwise("low").alias("domain"))
-    return documents.select("doc_id", "text").join(named, "doc_id").select("text", "domain")
+def quality_domains(labels: DataFrame) -> DataFrame:
+    """``doc_id, domain``: ``high`` or ``low`` quality."""
+    return labels.where("quality in (0, 1)").select(
+        "doc_id", F.when(F.col("quality") == 1, "high").otherwise("low").alias("domain"))
 
 
 def quality_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's rate in a mix whose tokens are nine tenths high and one tenth low quality."""
-    documents = table(spark, tables_dir, "documents")
-    mixed = mix(documents, quality_labels(documents, table(spark, tables_dir, "labels")), QUALITY_TARGETS)
+    mixed = mix(table(spark, tables_dir, "documents"), quality_domains(table(spark, tables_dir, "labels")), QUALITY_TARGETS)
     return mixed.select("doc_id", "tokens", "rate", "copies", F.col("member")[0].alias("high_quality"))

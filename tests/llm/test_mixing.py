@@ -18,8 +18,8 @@ def tables(spark):
         rows.append((i, " ".join(rng.choices(pools[domain] + ["the", "and"], k=rng.randrange(1, 60))), domain))
     docs = spark.createDataFrame([(i, t, 0.5) for i, t, _ in rows] + [(None, None, 1.0), (901, "", 1.0)],
                                  "doc_id long, text string, rate double")
-    labelled = spark.createDataFrame([(t, d) for i, t, d in rows if i < 300] + [(None, "sea"), ("x", None), ("x", "other")],
-                                     "text string, domain string")
+    labelled = spark.createDataFrame([(i, d) for i, _, d in rows if i < 300] + [(None, "sea"), (5, None), (6, "other")],
+                                     "doc_id long, domain string")
     return docs, labelled, {i: d for i, _, d in rows}
 
 
