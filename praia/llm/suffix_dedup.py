@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -211,9 +210,8 @@ def _copies_and_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield out(held, np.ones(1, bool), np.zeros(1, bool))
 
 
-def _later_strings(rows: pd.DataFrame) -> pd.DataFrame:
-    """``doc_id, place`` of strings in windows (``doc_id, place, window``) that another window holds earlier."""
-    texts = rows["window"].tolist()
+def _later_strings(doc_ids: np.ndarray, place: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Id and place of the strings in windows that another window, or the same, holds earlier."""
     lengths = np.array([len(t) + 1 for t in texts])
     text = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)  # 0xFF never stands in UTF-8
     owner = np.repeat(np.arange(len(texts)), lengths)
@@ -223,58 +221,58 @@ def _later_strings(rows: pd.DataFrame) -> pd.DataFrame:
     group = np.cumsum(np.concatenate([[True], ~same]))
     whole = inside[order] + LENGTH < lengths[owner[order]]
     order, group = order[whole], group[whole]
-    place = rows["place"].to_numpy()
     start = _start_and_count(place)[0][owner] + inside
-    doc_id = rows["doc_id"].to_numpy()[owner]
+    doc_id = doc_ids[owner]
     rank = np.lexsort((start[order], doc_id[order], group))
     order, group = order[rank], group[rank]
     later = np.sort(order[np.concatenate([[False], group[1:] == group[:-1]])]) if len(order) else order
     runs = np.flatnonzero(np.concatenate([[True], np.diff(later) != 1])) if len(later) else later
     first = later[runs]
     tag = (place[owner[first]] >> 10) & 0xFFFFF
-    return pd.DataFrame({"doc_id": doc_id[first], "place": _pack(start[first], tag, np.diff(np.append(runs, len(later))))})
+    return doc_id[first], _pack(start[first], tag, np.diff(np.append(runs, len(later))))
+
+
+def _strings(doc_ids: np.ndarray, place: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Every single string of the windows, with a digest."""
+    start, count = _start_and_count(place)
+    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    tag = np.repeat((place >> 10) & 0xFFFFF, count)
+    digests = [xxhash.xxh3_128_digest(t[i: i + LENGTH]) for t, n in zip(texts, count.tolist()) for i in range(n)]
+    return np.repeat(doc_ids, count), _pack(np.repeat(start, count) + step, tag, np.ones(len(step), np.int64)), digests
 
 
 def _sorted_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Run suffix arrays over windows sorted by name, whole names at a time.
 
-    Names with too much text come back string by string, with a digest.
+    A name with too much text comes back string by string, with a digest.
     """
-    held: list[pd.DataFrame] = []
-    size, crowded = 0, None
-
-    def result(found: pd.DataFrame) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": pa.array(found["doc_id"], pa.int64()), "place": pa.array(found["place"], pa.int64()),
-                                "digest": pa.array([None] * len(found), pa.binary())})
-
-    def strings(rows: pd.DataFrame) -> Iterator[pa.RecordBatch]:
-        for doc_id, place, window in zip(rows["doc_id"], rows["place"], rows["window"]):
-            start, count = (int(v) for v in _start_and_count(np.int64(place)))
-            tag = np.full(count, (place >> 10) & 0xFFFFF)
-            yield pa.record_batch({
-                "doc_id": pa.array(np.full(count, doc_id)), "place": pa.array(_pack(start + np.arange(count), tag, np.ones(count, np.int64))),
-                "digest": pa.array([xxhash.xxh3_128_digest(window[i: i + LENGTH]) for i in range(count)], pa.binary())})
-
-    for batch in batches:
-        for _, rows in batch.to_pandas().groupby("name", sort=False):
-            name = rows["name"].iloc[0]
-            if held and held[-1]["name"].iloc[0] != name and size >= TEXT_BYTES // 2:
-                yield result(_later_strings(pd.concat(held)))
-                held, size = [], 0
-            if name == crowded:
-                yield from strings(rows)
+    names, doc_ids, place, texts, crowded = (np.empty(0, np.int64),) * 3 + ([], None)
+
+    def result(doc_id: np.ndarray, place: np.ndarray, digests: list | None = None) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": pa.array(doc_id, pa.int64()), "place": pa.array(place, pa.int64()),
+                                "digest": pa.array(digests or [None] * len(doc_id), pa.binary())})
+
+    for whole in batches:
+        for at in range(0, whole.num_rows, 2048):
+            batch = whole.slice(at, 2048)
+            names, doc_ids, place = (np.concatenate([old, batch.column(c).to_numpy()]) for old, c in
+                                     ((names, "name"), (doc_ids, "doc_id"), (place, "place")))
+            texts += batch.column("window").to_pylist()
+            if sum(map(len, texts)) < TEXT_BYTES:
                 continue
-            held.append(rows)
-            size += int(rows["window"].str.len().sum())
-            own = [h for h in held if h["name"].iloc[0] == name]
-            if sum(int(h["window"].str.len().sum()) for h in own) > TEXT_BYTES:
-                crowded = name
-                held = held[: len(held) - len(own)]
-                size = sum(int(h["window"].str.len().sum()) for h in held)
-                for h in own:
-                    yield from strings(h)
-    if held:
-        yield result(_later_strings(pd.concat(held)))
+            if names[0] == crowded or names[0] == names[-1]:  # one name fills all, or went on from there
+                crowded = names[0]
+                cut = int(np.searchsorted(names, crowded, "right"))
+                yield result(*_strings(doc_ids[:cut], place[:cut], texts[:cut]))
+            else:  # the last name may go on
+                cut = int(np.searchsorted(names, names[-1], "left"))
+                yield result(*_later_strings(doc_ids[:cut], place[:cut], texts[:cut]))
+            names, doc_ids, place, texts = names[cut:], doc_ids[cut:], place[cut:], texts[cut:]
+    cut = int(np.searchsorted(names, crowded, "right")) if crowded is not None else 0
+    if cut:
+        yield result(*_strings(doc_ids[:cut], place[:cut], texts[:cut]))
+    if cut < len(names):
+        yield result(*_later_strings(doc_ids[cut:], place[cut:], texts[cut:]))
 
 
 def _without(text: bytes, places: list[int] | None) -> tuple[int, int, bytes]:

@@ -35,6 +35,7 @@ def plain(rows):
 def test_matches_brute_force(spark, monkeypatch, text_bytes):
     monkeypatch.setattr(sd, "TEXT_BYTES", text_bytes)
     monkeypatch.setattr(sd, "ROWS_EACH", 200)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000 if text_bytes > 3000 else 15)
     rng = random.Random(9)
 
     def prose(n):
@@ -46,6 +47,7 @@ def test_matches_brute_force(spark, monkeypatch, text_bytes):
     rows = list(zip(rng.sample(range(-50, 900), len(texts)), texts))
     got = sd.drop_repeated_strings(spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, tag int"))
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got.collect()} == plain(rows)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_odd_tables(spark):
