@@ -21,6 +21,9 @@ from pyspark.sql.types import StringType
 PLAIN_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+# A double-quoted JSON string.
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
 # Characters Python's str.strip() removes (str.isspace()).
 WHITESPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
@@ -48,15 +51,29 @@ def clean_line(line: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object and nothing else.
 
-    ``json_array_length`` over the text wrapped in brackets is strict: cut
-    records, trailing fragments, two objects on one line and bare values all
-    fail or give another length.  The bare ``NaN`` / ``Infinity`` number
-    tokens the feed emits are accepted by substituting a plain number for
-    the check only (inside strings the substitution cannot change validity).
+    The text must be the first of two elements of an array whose second is
+    appended here: cut records, several values on one line and any trailing
+    text (a closing bracket too) fail or give another length.  Quotes must be
+    double.  The bare ``NaN`` / ``Infinity`` number tokens the feed emits are
+    accepted by substituting a plain number for the check only (inside strings
+    the substitution cannot change validity).
     """
     lenient = F.regexp_replace(text, "NaN|Infinity", "0")
-    wrapped = F.concat(F.lit("["), lenient, F.lit("]"))
-    return F.coalesce(F.startswith(text, F.lit("{")) & (F.json_array_length(wrapped) == 1), F.lit(False))
+    wrapped = F.concat(F.lit("["), lenient, F.lit(",0]"))
+    single_quotes = F.regexp_replace(text, JSON_STRING, "").contains("'")
+    return F.coalesce(F.startswith(text, F.lit("{")) & (F.json_array_length(wrapped) == 2) & ~single_quotes, F.lit(False))
+
+
+def mark_number_tokens(text: Column) -> Column:
+    """Turn bare ``NaN`` and ``Infinity`` of JSON text into marked strings, which survive parsing and writing."""
+    # Strings are matched first, so that their content is never touched.
+    found = F.regexp_replace(text, "(" + JSON_STRING + r")|(-?(?:NaN|Infinity))", "$1\u0001$2\u0001")
+    return F.regexp_replace(F.replace(found, F.lit("\u0001\u0001"), F.lit("")), "\u0001([^\u0001]+)\u0001", r'"\\u0001$1"')
+
+
+def restore_number_tokens(text: Column) -> Column:
+    """Undo :func:`mark_number_tokens` on written JSON."""
+    return F.regexp_replace(text, r'"\\u0001(-?(?:NaN|Infinity))"', "$1")
 
 
 def numeral_text(c: Column) -> Column:

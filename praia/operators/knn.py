@@ -126,8 +126,8 @@ def k_nearest(
         # Points with no other member in their group never get neighbours.
         pending = pending.join(done_keys, key, "left_anti").where(F.col("_others") > 0)
         pending = cut_lineage(pending)
-        # A block of cells 360 degrees wide covers every point, so all resolve by then.
-        if pending.isEmpty() or level > 40:
+        # Cells double until a block of them covers every point, so all resolve in the end.
+        if pending.isEmpty():
             break
         level += 1
     out = results[0]

@@ -27,9 +27,14 @@ def _flat(spark: SparkSession, root: str) -> DataFrame:
     return tables.read(spark, root, "flat_listing_rows")
 
 
+# Columns that no median step reads; long texts would fill the checkpoint.
+_UNREAD = ("title", "description", "street", "streetNumber", "city", "neighborhood", "state", "zipcode", "lat", "lon", "amenities")
+
+
 def _priced(spark: SparkSession, root: str) -> DataFrame:
-    """Priced units, checkpointed: the median steps read them several times."""
-    return cut_lineage(priced_units(_flat(spark, root)))
+    """Priced units with the sea-view flag ``view``, checkpointed: the median steps read them several times."""
+    pu = priced_units(_flat(spark, root)).withColumn("view", contains_any(F.col("description"), SEA_VIEW_PHRASES))
+    return cut_lineage(pu.drop(*_UNREAD))
 
 
 def _with_medians(stats: DataFrame, rows: DataFrame, keys, metrics: dict) -> DataFrame:
@@ -121,7 +126,7 @@ def price_outliers(spark: SparkSession, root: str, min_units: int = 8, fence: fl
 def bargain_listings(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` cheapest units per m² in each neighborhood on the latest date."""
     flat = _flat(spark, root)
-    latest = on_latest_date(priced_units(flat), flat)
+    latest = priced_units(on_latest_date(flat, flat))
     w = Window.partitionBy("city_key", "neighborhood_key").orderBy("ppsqm", "href", "area")
     # rank-filter pattern: Spark applies the limit per group before the shuffle.
     ranked = latest.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -130,7 +135,7 @@ def bargain_listings(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def ocean_view_premium(spark: SparkSession, root: str) -> DataFrame:
     """Median price per m² of sea-view units against the rest, per neighborhood and date."""
-    pu = _priced(spark, root).withColumn("view", contains_any(F.col("description"), SEA_VIEW_PHRASES))
+    pu = _priced(spark, root)
     view, ppsqm = F.col("view"), F.col("ppsqm")
     stats = pu.groupBy(*GROUP).agg(F.count_if(view).alias("view_units"), F.count_if(~view).alias("plain_units"))
     agg = _with_medians(stats, pu, GROUP, {"view_median": F.when(view, ppsqm), "plain_median": F.when(~view, ppsqm)})

@@ -13,7 +13,7 @@ from praia.operators.units import on_latest_date, priced_units
 
 def comparable_candidates(flat: DataFrame) -> DataFrame:
     """Latest-date priced units with a city key, a bedroom count and finite coordinates."""
-    latest = on_latest_date(priced_units(flat), flat)
+    latest = priced_units(on_latest_date(flat, flat))
     return latest.where(
         F.col("city_key").isNotNull() & F.col("bedrooms").isNotNull() & is_finite(F.col("lat")) & is_finite(F.col("lon"))
     )

@@ -68,6 +68,8 @@ class PagedReader(DataSourceReader):
         self.offset_cap = int(cap) if cap not in (None, "") else None
         self.max_tries = int(options.get("max_tries", 4))
         self.backoff_s = float(options.get("backoff_seconds", 1.0))
+        self.pause_s = float(options.get("pause_seconds", 0.0))
+        self.keep_going = options.get("on_failure", "raise") == "record"
 
     def partitions(self):
         parts = []
@@ -87,27 +89,33 @@ class PagedReader(DataSourceReader):
         run_date = dt.date.fromisoformat(partition.run_date)
         offset = partition.start
         seq = 0
+        is_last = partition.start == (self.ranges - 1) * self.range_size
         while partition.end is None or offset < partition.end:
+            # A page never reaches into the next range, whatever came before it.
+            size = self.page_size if is_last else min(self.page_size, partition.start + self.range_size - offset)
             for attempt in range(1, self.max_tries + 1):
                 try:
-                    status, body = self.fetch(partition.search_id, run_date, offset, self.page_size)
+                    status, body = self.fetch(partition.search_id, run_date, offset, size)
                 except OSError:
                     status, body = 599, None
                 seq += 1
                 page_id = (partition.idx << 32) | seq
                 yield (page_id, partition.search_id, run_date, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                       offset, self.page_size, attempt, status, body)
+                       offset, size, attempt, status, body)
                 n = listings_in(body) if status == 200 else None
                 if n is not None:
                     break
                 if status != 200 and not transient(status):
                     raise RuntimeError(f"{partition.search_id} offset {offset}: HTTP {status}")
+                if attempt == self.max_tries and self.keep_going:
+                    return  # its failed tries are in the log; other ranges and runs go on
                 if attempt == self.max_tries:
                     raise RuntimeError(f"{partition.search_id} offset {offset}: failed {self.max_tries} tries")
                 time.sleep(self.backoff_s * 2 ** (attempt - 1))
             if n == 0:
                 return
             offset += n
+            time.sleep(self.pause_s)
 
 
 class PagedListingSource(DataSource):
@@ -116,7 +124,9 @@ class PagedListingSource(DataSource):
     Options: ``runs`` (JSON list of ``[search_id, run_date]``), ``page_size``
     (20), ``range_size`` (offsets per partition, 200), ``ranges`` (ranges per
     run; the last one is open-ended), ``offset_cap`` (none), ``max_tries``
-    (4) and ``backoff_seconds`` (1.0, doubled on every retry).
+    (4), ``backoff_seconds`` (1.0, doubled on every retry), ``pause_seconds``
+    between pages (0) and ``on_failure``: ``raise`` fails the job when an
+    offset fails all its tries, ``record`` ends that range and keeps its log.
     """
 
     fetch: Fetch | None = None

@@ -18,26 +18,12 @@ from praia.functions.text import clean_line, is_json_object
 LINE_COLUMNS = ("object_key", "extracted_date", "line")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing JSON lines is CPU-heavy.  A small input stored as one Parquet
-    row group is read by a single task; a round-robin repartition lets every
-    core parse.  Large inputs already split into many partitions are left
-    as they are, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``text`` (the cleaned line) and ``is_record`` to raw lines.
 
     Blank lines (empty after cleaning) are dropped here.
     """
-    cleaned = spread(lines).select(*LINE_COLUMNS, clean_line(F.col("line")).alias("text"))
+    cleaned = lines.select(*LINE_COLUMNS, clean_line(F.col("line")).alias("text"))
     return cleaned.where(F.col("text") != "").withColumn("is_record", is_json_object(F.col("text")))
 
 
@@ -49,7 +35,7 @@ def records(lines: DataFrame) -> DataFrame:
     inside a generator (zero or one row out), so the optimizer cannot copy
     the text work into a pushed-down filter.
     """
-    cleaned = spread(lines).select("object_key", "extracted_date", clean_line(F.col("line")).alias("text"))
+    cleaned = lines.select("object_key", "extracted_date", clean_line(F.col("line")).alias("text"))
     t = F.col("text")
     one = F.array(F.struct(t.alias("text"), jv.parse_json(t).alias("doc")))
     none = F.array().cast("array<struct<text:string,doc:variant>>")
@@ -58,7 +44,7 @@ def records(lines: DataFrame) -> DataFrame:
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not exactly one JSON object, unchanged."""
-    cleaned = spread(lines).select(*LINE_COLUMNS, clean_line(F.col("line")).alias("text"))
+    cleaned = lines.select(*LINE_COLUMNS, clean_line(F.col("line")).alias("text"))
     t = F.col("text")
     bad = (t != "") & ~is_json_object(t)
     kept = F.when(bad, F.array(F.col("line"))).otherwise(F.array().cast("array<string>"))

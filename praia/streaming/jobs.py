@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from praia.functions.text import is_json_object
 from praia.functions.geo import Shoreline
 from praia.jobs.layers import NEIGHBORHOOD_TEXT, read_curated
 from praia.operators.curate import curate
@@ -92,9 +93,7 @@ def read_stream_curated(spark: SparkSession, path: str) -> DataFrame:
 
 def fetch_health(pages: DataFrame) -> DataFrame:
     """Per search and hour of fetch time: requests, failures, parseable 200s, max attempt."""
-    ok_body = (F.col("status_code") == 200) & F.col("body").isNotNull() & (
-        F.json_array_length(F.concat(F.lit("["), F.regexp_replace("body", "NaN|Infinity", "0"), F.lit("]"))) == 1
-    )
+    ok_body = (F.col("status_code") == 200) & F.col("body").isNotNull() & is_json_object(F.col("body"))
     agg = pages.groupBy("search_id", F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status_code") != 200).alias("failures"),

@@ -56,6 +56,16 @@ def test_components_match_union_find(spark):
     assert got == exp
 
 
+def test_long_descending_path_needs_few_rounds(spark, monkeypatch):
+    from praia.operators import components
+
+    rounds, keep = [], components.cut_lineage
+    monkeypatch.setattr(components, "cut_lineage", lambda df: rounds.append(1) or keep(df))
+    path = spark.range(1, 1000).selectExpr("1000 - id as src", "1001 - id as dst")
+    assert {r.component for r in connected_components(path).collect()} == {1}
+    assert len(rounds) <= 16
+
+
 def test_near_duplicates(spark):
     # Made-up descriptions: copies, near copies and unrelated text.
     base = " ".join(f"palavra{i}" for i in range(60))

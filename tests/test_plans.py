@@ -23,12 +23,6 @@ def test_flatten_has_no_shuffle(spark, tables_dir, tmp_path):
     assert "Exchange" not in plan(flatten_records(raw_lines.records(lines)))
 
 
-def test_small_input_is_spread_round_robin(spark, tables_dir):
-    lines = tables.read(spark, tables_dir, "landed_lines")
-    if lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        assert "RoundRobinPartitioning" in plan(raw_lines.records(lines))
-
-
 def test_curate_is_narrow_and_vectorised(spark, tables_dir):
     shore = Shoreline(tables.read(spark, tables_dir, "shoreline_points"))
     p = plan(curate(tables.read(spark, tables_dir, "flat_listing_rows"), shore))
