@@ -5,29 +5,49 @@
 * :func:`rewrite_jsonl` rewrites legacy raw objects (lines ending in commas)
   as JSON Lines, one output folder per source object.
 
-Both overwrite only the dates they write (dynamic partition overwrite, set
-per write), so reruns replace instead of appending.
+Both replace only the dates they write, so reruns replace instead of appending.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from praia.plans.feed_audit import landed_records
+from praia.session import scratch_path
 from praia.sources import raw_lines
+from praia.sources.feed import accepted_replies
 
 
 def land_replies(pages: DataFrame, dest_root: str, offset_cap: int | None = None) -> None:
-    """Write every accepted reply's listings under ``<dest>/extracted_date=<run>/search=<id>/``."""
-    recs = landed_records(pages, offset_cap)
-    out = recs.select(
-        F.col("run_date").alias("extracted_date"), F.col("search_id").alias("search"),
-        "request_offset", "position", F.col("record").alias("value"),
-    ).repartition("extracted_date", "search").sortWithinPartitions("request_offset", "position")
-    (out.drop("request_offset", "position").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("extracted_date", "search").text(dest_root))
+    """Write every accepted reply's listings under ``<dest>/extracted_date=<run>/search=<id>/``.
+
+    Each run date with an accepted reply is replaced whole: a search that no
+    longer has records leaves no folder behind.  Dates whose requests all
+    failed keep what was landed before.
+    """
+    runs = accepted_replies(pages, offset_cap).where("run_date is not null").select("run_date").distinct()
+    replace_dates(landed_records(pages, offset_cap), sorted(r.run_date for r in runs.collect()), dest_root)
+
+
+def replace_dates(records: DataFrame, dates: list[dt.date], dest_root: str) -> None:
+    """Replace the raw folders of ``dates`` with their landed ``records``, in page order.
+
+    The records are computed once and staged by date.  Ranges of search and
+    offset are dealt to tasks, so one large search is written by several.
+    """
+    spark, stage = records.sparkSession, scratch_path(records.sparkSession, "landing")
+    order = ("search", "request_offset", "position")
+    rows = records.select("run_date", F.col("search_id").alias("search"), "request_offset", "position",
+                          F.col("record").alias("value"))
+    rows.write.partitionBy("run_date").parquet(stage)
+    staged = spark.read.schema(rows.schema).parquet(stage)
+    for date in dates:
+        day = staged.where(F.col("run_date") == F.lit(date)).repartitionByRange(*order).sortWithinPartitions(*order)
+        (day.select("search", "value").write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy("search").text(f"{dest_root.rstrip('/')}/extracted_date={date}"))
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:

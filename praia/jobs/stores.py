@@ -13,6 +13,8 @@ Tables are versioned folders ``<store>/v=<n>``; a merge writes version
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,13 +78,19 @@ def merge_current(spark: SparkSession, store: str, date_states: DataFrame) -> in
     return version
 
 
-def merge_history_date(states_store: str, date_states: DataFrame) -> None:
-    """Store one date's ``listing_id, extracted_date, price`` states, replacing a rerun's."""
-    (date_states.select("listing_id", "price", "extracted_date").write.mode("overwrite")
+def merge_history_date(states_store: str, date_states: DataFrame, date: dt.date) -> None:
+    """Store one date's ``listing_id, extracted_date, price`` states, replacing a rerun's.
+
+    A row without listing id marks the date, so a snapshot whose records all
+    lack an id still counts as one in which no listing was seen.
+    """
+    mark = date_states.sparkSession.createDataFrame([(date,)], "extracted_date date")
+    rows = date_states.select("listing_id", "price", "extracted_date").unionByName(mark, allowMissingColumns=True)
+    (rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("extracted_date").parquet(states_store))
 
 
 def read_history(spark: SparkSession, states_store: str) -> DataFrame:
     """Price versions derived from every stored date."""
     st = spark.read.parquet(states_store)
-    return scd2_versions(st, snapshot_dates(st))
+    return scd2_versions(st.where("listing_id is not null"), snapshot_dates(st))

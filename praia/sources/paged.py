@@ -13,8 +13,8 @@ Every request is returned as a row, failed tries included, with the same
 columns as the stored page log, so accepted replies are chosen by
 :func:`praia.sources.feed.accepted_replies` exactly as for stored pages.
 
-The caller supplies the HTTP call as a picklable ``fetch(search_id,
-run_date, offset, size) -> (status_code, body)`` function.
+The HTTP call is a picklable ``fetch(search_id, run_date, offset, size) ->
+(status_code, body)``; :class:`HttpFetch` is one for plain GET requests.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ import datetime as dt
 import json
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import urlencode
+from urllib.request import Request, urlopen
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -34,11 +39,32 @@ PAGE_LOG_SCHEMA = (
 Fetch = Callable[[str, dt.date, int, int], tuple[int, "str | None"]]
 
 
+@dataclass(frozen=True)
+class HttpFetch:
+    """GET requests to ``url``; ``searches`` gives each search's parameters, such as its scope and field mask."""
+
+    url: str
+    searches: dict[str, dict[str, str]]
+    headers: dict[str, str] = field(default_factory=dict)
+    timeout_s: float = 30.0
+
+    def __call__(self, search_id: str, run_date: dt.date, offset: int, size: int) -> tuple[int, str | None]:
+        query = urlencode({**self.searches[search_id], "from": offset, "size": size}, doseq=True)
+        try:
+            with urlopen(Request(f"{self.url}?{query}", headers=self.headers), timeout=self.timeout_s) as reply:
+                return reply.status, reply.read().decode("utf-8")
+        except HTTPError as e:
+            return e.code, None
+        except (HTTPException, UnicodeDecodeError):  # a reply cut short: worth another try
+            return 599, None
+
+
 class OffsetRange(InputPartition):
-    def __init__(self, index: int, search_id: str, run_date: str, start: int, end: int | None):
+    def __init__(self, index: int, search_id: str, run_date: str, start: int, end: int | None,
+                 last: bool):
         super().__init__(index)
         self.idx = index
-        self.search_id, self.run_date, self.start, self.end = search_id, run_date, start, end
+        self.search_id, self.run_date, self.start, self.end, self.last = search_id, run_date, start, end, last
 
 
 def listings_in(body: str | None) -> int | None:
@@ -73,26 +99,25 @@ class PagedReader(DataSourceReader):
 
     def partitions(self):
         parts = []
-        for search_id, run_date in self.runs:
+        for search_id, run_date, *first in self.runs:
             for k in range(self.ranges):
-                start = k * self.range_size
+                start = sum(first) + k * self.range_size
                 last = k == self.ranges - 1
                 end = None if last else start + self.range_size
                 if self.offset_cap is not None:
                     if start > self.offset_cap:
                         break
                     end = self.offset_cap + 1 if end is None else min(end, self.offset_cap + 1)
-                parts.append(OffsetRange(len(parts), search_id, run_date, start, end))
+                parts.append(OffsetRange(len(parts), search_id, run_date, start, end, last))
         return parts
 
     def read(self, partition: OffsetRange) -> Iterator[tuple]:
         run_date = dt.date.fromisoformat(partition.run_date)
         offset = partition.start
         seq = 0
-        is_last = partition.start == (self.ranges - 1) * self.range_size
         while partition.end is None or offset < partition.end:
             # A page never reaches into the next range, whatever came before it.
-            size = self.page_size if is_last else min(self.page_size, partition.start + self.range_size - offset)
+            size = self.page_size if partition.last else min(self.page_size, partition.start + self.range_size - offset)
             for attempt in range(1, self.max_tries + 1):
                 try:
                     status, body = self.fetch(partition.search_id, run_date, offset, size)
@@ -105,10 +130,11 @@ class PagedReader(DataSourceReader):
                 n = listings_in(body) if status == 200 else None
                 if n is not None:
                     break
-                if status != 200 and not transient(status):
-                    raise RuntimeError(f"{partition.search_id} offset {offset}: HTTP {status}")
-                if attempt == self.max_tries and self.keep_going:
+                refused = status != 200 and not transient(status)
+                if self.keep_going and (refused or attempt == self.max_tries):
                     return  # its failed tries are in the log; other ranges and runs go on
+                if refused:
+                    raise RuntimeError(f"{partition.search_id} offset {offset}: HTTP {status}")
                 if attempt == self.max_tries:
                     raise RuntimeError(f"{partition.search_id} offset {offset}: failed {self.max_tries} tries")
                 time.sleep(self.backoff_s * 2 ** (attempt - 1))
@@ -121,7 +147,8 @@ class PagedReader(DataSourceReader):
 class PagedListingSource(DataSource):
     """``spark.read.format("paged_listings")`` once registered with a fetch function.
 
-    Options: ``runs`` (JSON list of ``[search_id, run_date]``), ``page_size``
+    Options: ``runs`` (JSON list of ``[search_id, run_date]``,
+    with a first offset as third entry to resume at), ``page_size``
     (20), ``range_size`` (offsets per partition, 200), ``ranges`` (ranges per
     run; the last one is open-ended), ``offset_cap`` (none), ``max_tries``
     (4), ``backoff_seconds`` (1.0, doubled on every retry), ``pause_seconds``

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from praia.functions.text import is_json_object
 from praia.functions.geo import Shoreline
 from praia.jobs.layers import NEIGHBORHOOD_TEXT, read_curated
+from praia.jobs.raw import replace_dates
 from praia.operators.curate import curate
 from praia.operators.flatten import PROCESSED_COLUMNS, flatten_records
 from praia.operators.states import listing_states, snapshot_dates
@@ -139,12 +140,7 @@ def run_page_ingest(pages: DataFrame, log_dest: str, raw_dest: str, checkpoint:
         if not dates:
             return
         stored = spark.read.parquet(log_dest).where(F.col("run_date").isin(dates))
-        recs = landed_records(stored).select(
-            F.col("run_date").alias("extracted_date"), F.col("search_id").alias("search"),
-            "request_offset", "position", F.col("record").alias("value"),
-        ).repartition("extracted_date", "search").sortWithinPartitions("request_offset", "position")
-        (recs.drop("request_offset", "position").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("extracted_date", "search").text(raw_dest))
+        replace_dates(landed_records(stored), dates, raw_dest)
 
     w = pages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -160,10 +156,11 @@ def run_listing_changes(lines: DataFrame, states_dest: str, changes_dest: str, c
                         available_now: bool = True) -> StreamingQuery:
     """Emit new, removed and repriced listings as snapshot dates fill in.
 
-    Listing states per batch are stored under the batch id; the changes of
-    every date the batch touches, and of the date after each, are then
-    recomputed from all stored states and stored under the batch id together
-    with the list of dates recomputed.  Readers take each date from the
+    Listing states per batch are stored under the batch id, with the dates
+    that hold any record; the changes of every date the batch touches, and of
+    the date after each, are then recomputed from the stored states of these
+    dates and the ones before, and stored under the batch id together with
+    the list of dates recomputed.  Readers take each date from the
     latest batch that recomputed it, so late lines revise (or empty) a
     date's changes and a replayed batch overwrites its own output.
     """
@@ -176,18 +173,23 @@ def run_listing_changes(lines: DataFrame, states_dest: str, changes_dest: str, c
         )).withColumn("batch", F.lit(epoch))
         (st.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("extracted_date", "batch").parquet(states_dest))
-        touched = [r.extracted_date for r in st.select("extracted_date").distinct().collect()]
+        (recs.select("extracted_date").where("extracted_date is not null").distinct().withColumn("batch", F.lit(epoch))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch").parquet(f"{changes_dest}/seen"))
+        seen = spark.read.schema("extracted_date date, batch bigint").parquet(f"{changes_dest}/seen")
+        touched = {r.extracted_date for r in seen.where(F.col("batch") == epoch).collect()}
         if not touched:
             return
-        stored = spark.read.parquet(states_dest)
+        # One entry per snapshot date: a calendar-sized list.
+        days = [r.extracted_date for r in seen.select("extracted_date").distinct().orderBy("extracted_date").collect()]
+        before = dict(zip(days[1:], days))
+        revised = [d for d in days if d in touched or before.get(d) in touched]
+        needed = {*revised, *(before[d] for d in revised if d in before)}
+        stored = spark.read.schema(st.schema).parquet(states_dest).where(F.col("extracted_date").isin(needed))
         best = stored.groupBy("listing_id", "extracted_date").agg(F.max_by("price", "u").alias("price"))
-        dates = snapshot_dates(best)
-        nxt = dates.select(F.col("extracted_date").alias("d"), (F.col("idx") - 1).alias("idx")).join(
-            dates.where(F.col("extracted_date").isin(touched)).select("idx"), "idx"
-        ).select(F.col("d").alias("extracted_date"))
-        affected = dates.where(F.col("extracted_date").isin(touched)).select("extracted_date").unionByName(nxt).distinct()
-        affected = affected.withColumn("batch", F.lit(epoch))
-        changes = snapshot_changes(best, dates).join(affected, "extracted_date", "left_semi").withColumn("batch", F.lit(epoch))
+        affected = spark.createDataFrame([(d, epoch) for d in revised], "extracted_date date, batch bigint")
+        changes = snapshot_changes(best, snapshot_dates(seen)).join(
+            affected, "extracted_date", "left_semi").withColumn("batch", F.lit(epoch))
         (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch").parquet(f"{changes_dest}/rows"))
         (affected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import json
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,12 +137,38 @@ def test_history_store_matches_query(spark, tables_dir, tmp_path):
     dates = sorted(r.extracted_date for r in st.select("extracted_date").distinct().collect())
     store = str(tmp_path / "h")
     for d in dates + [dates[0]]:
-        stores.merge_history_date(store, st.where(F.col("extracted_date") == d))
+        stores.merge_history_date(store, st.where(F.col("extracted_date") == d), d)
     got = collections.Counter(map(tuple, stores.read_history(spark, store).collect()))
     exp = collections.Counter(map(tuple, history.listing_history_scd2(spark, tables_dir).collect()))
     assert got == exp
 
 
+def test_history_counts_dates_without_listing_ids(spark, tmp_path):
+    store, days = str(tmp_path / "h"), [dt.date(2026, m, 1) for m in (1, 2, 3)]
+    states = spark.createDataFrame([("a", days[0], Decimal(5)), ("a", days[2], Decimal(5))], "listing_id string, extracted_date date, price decimal(14,2)")
+    for d in days:
+        stores.merge_history_date(store, states.where(F.col("extracted_date") == d), d)
+    assert stores.read_history(spark, store).count() == 2  # gone in February, back in March
+
+
+def test_rerun_leaves_no_folder_of_a_search_without_records(spark, tmp_path):
+    # Made-up API replies for the test.
+    def replies(*found):
+        rows = [(n, search, dt.date(2026, 7, day), dt.datetime(2026, 7, day), 0, 20, 1, status, json.dumps(
+            {"search": {"result": {"listings": [{"listing": {"id": i}} for i in ids]}, "totalCount": 9}}))
+            for n, (search, day, status, ids) in enumerate(found)]
+        return spark.createDataFrame(rows, "page_id bigint, search_id string, run_date date, fetched_at timestamp_ntz, "
+                                           "request_offset bigint, page_size int, attempt int, status_code int, body string")
+
+    dest = str(tmp_path / "raw")
+    landed = lambda: sorted((r.extracted_date.day, r.search, json.loads(r.record)["listing"]["id"])
+                            for r in rj.read_landed(spark, dest).collect())
+    rj.land_replies(replies(("s", 1, 200, ["a", "b"]), ("t", 1, 200, ["c"]), ("t", 2, 200, ["d"])), dest)
+    assert landed() == [(1, "s", "a"), (1, "s", "b"), (1, "t", "c"), (2, "t", "d")]
+    rj.land_replies(replies(("s", 1, 200, ["a"]), ("t", 1, 200, []), ("t", 2, 503, ["x"])), dest)
+    assert landed() == [(1, "s", "a"), (2, "t", "d")]
+
+
 def test_scope_filter_defaults(spark, odd_dir):
     rows = raw_audit.scope_filter(spark, odd_dir).collect()
     assert all(r.object_key for r in rows)

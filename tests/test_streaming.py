@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from praia import tables
 from praia.operators.flatten import flatten_records
+from praia.plans import history
 from praia.sources import raw_lines
 from praia.streaming import jobs as sj
 
@@ -73,3 +74,24 @@ def test_page_ingest_late_earlier_reply_displaces(spark, tmp_path):
     assert [r.listing_id for r in sj.read_ingested(spark, log).collect()] == ["a"]
     landed = spark.read.text(raw).select(F.get_json_object("value", "$.listing.id").alias("i")).collect()
     assert [r.i for r in landed] == ["a"]
+
+
+def test_listing_changes_count_dates_without_listing_ids(spark, tmp_path):
+    # Made-up raw lines for the test.
+    def line(month, listing, price=5):
+        record = {"listing": {"id": listing, "pricingInfos": [{"price": price}]}}
+        return {"object_key": "feed_s_0.json", "extracted_date": dt.date(2026, month, 1), "line": json.dumps(record)}
+
+    src, root = tmp_path / "lines", tmp_path / "tables"
+    src.mkdir(), root.mkdir()
+    batches = [[line(1, "a"), line(3, "a"), line(4, "a", 6)], [line(2, None)], [line(1, "b"), line(4, "b")]]
+    schema = pa.schema([("object_key", pa.string()), ("extracted_date", pa.date32()), ("line", pa.string())])
+    out, ck, seen = str(tmp_path / "out"), str(tmp_path / "ck"), []
+    for n, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), src / f"{n}.parquet")
+        lines = spark.readStream.schema("object_key string, extracted_date date, line string").parquet(str(src))
+        sj.drain(sj.run_listing_changes(lines, f"{out}/states", f"{out}/changes", ck))
+        seen += rows
+        pq.write_table(pa.Table.from_pylist(seen, schema=schema), root / "landed_lines.parquet")
+        got = collections.Counter(map(repr, sj.read_changes(spark, f"{out}/changes").collect()))
+        assert got and got == collections.Counter(map(repr, history.snapshot_diff(spark, str(root)).collect()))
