@@ -24,6 +24,10 @@ PLAIN_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # A double-quoted JSON string.
 JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
+# The bare tokens the feed writes where JSON has no number, alone and together with JSON's own numbers.
+MISSING_NUMBER = r"-?(?:NaN|Infinity)"
+NUMBER = r"-?(?:NaN|Infinity|[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+
 # Characters Python's str.strip() removes (str.isspace()).
 WHITESPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
@@ -64,16 +68,19 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.startswith(text, F.lit("{")) & (F.json_array_length(wrapped) == 2) & ~single_quotes, F.lit(False))
 
 
-def mark_number_tokens(text: Column) -> Column:
-    """Turn bare ``NaN`` and ``Infinity`` of JSON text into marked strings, which survive parsing and writing."""
+def mark_number_tokens(text: Column, tokens: str = MISSING_NUMBER) -> Column:
+    """Turn bare ``NaN`` and ``Infinity`` of JSON text into marked strings, which survive parsing and writing.
+
+    With ``NUMBER`` as ``tokens`` every number is marked, so that all keep their spelling.
+    """
     # Strings are matched first, so that their content is never touched.
-    found = F.regexp_replace(text, "(" + JSON_STRING + r")|(-?(?:NaN|Infinity))", "$1\u0001$2\u0001")
+    found = F.regexp_replace(text, f"({JSON_STRING})|({tokens})", "$1\u0001$2\u0001")
     return F.regexp_replace(F.replace(found, F.lit("\u0001\u0001"), F.lit("")), "\u0001([^\u0001]+)\u0001", r'"\\u0001$1"')
 
 
-def restore_number_tokens(text: Column) -> Column:
+def restore_number_tokens(text: Column, tokens: str = MISSING_NUMBER) -> Column:
     """Undo :func:`mark_number_tokens` on written JSON."""
-    return F.regexp_replace(text, r'"\\u0001(-?(?:NaN|Infinity))"', "$1")
+    return F.regexp_replace(text, r'"\\u0001(' + tokens + ')"', "$1")
 
 
 def numeral_text(c: Column) -> Column:

@@ -8,15 +8,16 @@ unless a query says otherwise.
 from __future__ import annotations
 
 import json
+from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from praia import tables
 from praia.functions import jsonvalue as jv
-from praia.functions.text import text_key
+from praia.functions.text import NUMBER, mark_number_tokens, restore_number_tokens, text_key
 from praia.sources import raw_lines
 from praia.sources.raw_lines import account_id, listing_id, search_of_object
 
@@ -254,36 +255,31 @@ def raw_jsonl_rewrite(spark: SparkSession, root: str) -> DataFrame:
     return _records(spark, root).select("object_key", "extracted_date", F.col("text").alias("record"))
 
 
-def _walk_paths(obj, prefix, out):
-    for k, v in obj.items():
-        path = f"{prefix}.{k}" if prefix else k
-        out[path] = v is not None
-        if isinstance(v, dict):
-            _walk_paths(v, path, out)
+def _count_paths(obj: dict, date, prefix: str, present: Counter, non_null: Counter) -> None:
+    for name, value in obj.items():
+        path = f"{prefix}{name}"
+        present[date, path] += 1
+        non_null[date, path] += value is not None
+        if isinstance(value, dict):
+            _count_paths(value, date, f"{path}.", present, non_null)
 
 
-def _record_paths(text: str):
-    out: dict[str, bool] = {}
-    _walk_paths(json.loads(text), "", out)
-    return [{"path": p, "non_null": nn} for p, nn in out.items()]
-
-
-_PATHS_TYPE = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("non_null", T.BooleanType())]))
-
-
-@F.pandas_udf(_PATHS_TYPE)
-def _paths_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(_record_paths)
+def _path_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per batch of records, how many hold each path: a few hundred rows leave the task, not one per record and path."""
+    for batch in batches:
+        present, non_null = Counter(), Counter()
+        for date, text in zip(batch["extracted_date"], batch["text"]):
+            _count_paths(json.loads(text), date, "", present, non_null)
+        yield pd.DataFrame([(*key, n, non_null[key]) for key, n in present.items()],
+                           columns=["extracted_date", "path", "present", "non_null"])
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Per date and field path: records holding it, with a non-null value, and share."""
-    recs = _records(spark, root)
+    recs = _records(spark, root).select("extracted_date", "text")
     per_date = recs.groupBy("extracted_date").agg(F.count(F.lit(1)).alias("n"))
-    paths = recs.select("extracted_date", F.explode(_paths_udf(F.col("text"))).alias("p"))
-    agg = paths.groupBy("extracted_date", F.col("p.path").alias("path")).agg(
-        F.count(F.lit(1)).alias("present"), F.count_if("p.non_null").alias("non_null")
-    )
+    counts = recs.mapInPandas(_path_counts, "extracted_date date, path string, present bigint, non_null bigint")
+    agg = counts.groupBy("extracted_date", "path").agg(F.sum("present").alias("present"), F.sum("non_null").alias("non_null"))
     return agg.join(per_date, "extracted_date").select(
         "extracted_date", "path", "present", "non_null", (F.col("present") / F.col("n")).alias("share")
     )
@@ -302,24 +298,21 @@ MASK_LISTING = (
 MASK_ACCOUNT = ("id", "name", "logoUrl", "licenseNumber", "showAddress", "phones")
 
 
-def mask_record(text: str, top=MASK_TOP, listing=MASK_LISTING, account=MASK_ACCOUNT) -> str:
-    rec = json.loads(text)
-    out = {k: v for k, v in rec.items() if k in top}
-    for name, keep in (("listing", listing), ("account", account)):
-        if isinstance(out.get(name), dict):
-            out[name] = {k: v for k, v in out[name].items() if k in keep}
-    return json.dumps(out, ensure_ascii=False)
-
-
 def field_mask_column(text: Column, top=MASK_TOP, listing=MASK_LISTING, account=MASK_ACCOUNT) -> Column:
-    """Each record pruned to the requested nested fields, as JSON text."""
-    top, listing, account = frozenset(top), frozenset(listing), frozenset(account)
+    """Each record pruned to the requested nested fields, as JSON text.
+
+    Absent fields stay absent and nulls stay null; a ``listing`` or
+    ``account`` that is not an object is kept whole.
+    """
+    fields = lambda v: F.try_variant_get(v, "$", "map<string,variant>")
+    keep = lambda m, names: F.map_filter(m, lambda name, _: name.isin(*names))
 
-    @F.pandas_udf(T.StringType())
-    def _mask(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: mask_record(t, top, listing, account))
+    def nested(name: Column, value: Column) -> Column:
+        pruned = lambda names: F.coalesce(jv.parse_json(F.to_json(keep(fields(value), names))), value)
+        return F.when(name == "listing", pruned(listing)).when(name == "account", pruned(account)).otherwise(value)
 
-    return _mask(text)
+    record = fields(jv.parse_json(mark_number_tokens(text, NUMBER)))
+    return restore_number_tokens(F.to_json(F.transform_values(keep(record, top), nested)), NUMBER)
 
 
 def field_mask(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ import math
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as bf
 from praia.plans import feed_audit, history, layers, raw_audit
@@ -187,3 +188,16 @@ def test_curate_snapshot(spark, tables_dir, odd_dir, which):
 def test_listing_price_cuts(spark, tables_dir, odd_dir, which):
     root = odd_dir if which == "odd" else tables_dir
     same(history.listing_price_cuts(spark, root), bf.listing_price_cuts(bf.read(root, "landed_lines")))
+
+
+def test_field_mask_keeps_odd_values_whole(spark):
+    records = {  # made up for the test
+        '{"listing": null, "account": [1, {"x": 2}], "other": 1}': '{"listing": null, "account": [1, {"x": 2}]}',
+        '{"listing": {"x": 1}, "link": {"listing": {"x": null}}}': '{"listing": {}, "link": {"listing": {"x": null}}}',
+        '{"listing": {"id": NaN, "title": "NaN \\"é\\"", "suites": null}}': '{"listing": {"id": NaN, "title": "NaN \\"é\\"", "suites": null}}',
+        '{"account": "text"}': '{"account": "text"}',
+        '{}': '{}',
+    }
+    df = spark.createDataFrame([(t,) for t in records], "text string")
+    for r in df.select("text", raw_audit.field_mask_column(F.col("text")).alias("masked")).collect():
+        assert json.dumps(json.loads(r.masked), sort_keys=True) == json.dumps(json.loads(records[r.text]), sort_keys=True)
