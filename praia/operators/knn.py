@@ -10,14 +10,12 @@ small cells, so work stays near-linear, and every answer is exact.
 
 Before matching, points sharing one exact position keep only the entries
 that can appear in someone's top k (the first ``k + 1`` distinct ids, ``k``
-entries each), so a hot position cannot fan out quadratically.  Grid sizes
-are chosen per group from the group's own density.
+entries each), so a hot position cannot fan out quadratically.  Each point
+starts on the finest grid that has enough neighbours in its own cell.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,21 +23,30 @@ from praia.functions.geo import EARTH_RADIUS_M, haversine_m
 from praia.session import cut_lineage
 
 
-def _cells(df: DataFrame, size: F.Column) -> DataFrame:
-    return df.withColumn("cx", F.floor(F.col("lat") / size).cast("long")).withColumn(
-        "cy", F.floor(F.col("lon") / size).cast("long")
-    )
+# Cell sides are 2**level degrees: from about 2 m up to cells whose 3×3 block covers the globe.
+FINEST, COARSEST = -16, 9
+
+
+def _cell(c: str, level: F.Column) -> F.Column:
+    return F.floor(F.col(c) / F.pow(F.lit(2.0), level)).cast("long")
 
 
-def _first_cells(points: DataFrame, group_cols: list[str], k: int) -> DataFrame:
-    """Per group, a cell side (degrees) giving about ``k`` points per cell over the group's extent."""
-    e = points.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.greatest(F.max("lat") - F.min("lat"), F.lit(1e-6)).alias("h"),
-        F.greatest(F.max("lon") - F.min("lon"), F.lit(1e-6)).alias("w"),
-    )
-    side = F.sqrt(F.col("h") * F.col("w") * F.lit(float(k)) / F.col("n"))
-    return e.select(*group_cols, F.least(F.greatest(side, F.lit(1e-4)), F.lit(1.0)).alias("_size"))
+def start_levels(points: DataFrame, group_cols: list[str], k: int) -> DataFrame:
+    """Per finest cell ``(fx, fy)`` of a group, the finest ``level`` at which the cell around it holds over ``k`` points.
+
+    Cells follow the density around each place, whatever the group's extent:
+    a few stray positions do not coarsen the cells of a city.
+    """
+    fine = points.groupBy(*group_cols, _cell("lat", F.lit(FINEST)).alias("fx"), _cell("lon", F.lit(FINEST)).alias("fy")).agg(
+        F.count(F.lit(1)).alias("n"))
+    up = lambda c: F.call_function("shiftright", F.col(c), F.col("level") - F.lit(FINEST))  # a coarser cell is a prefix of the finer one
+    levels = fine.withColumn("level", F.explode(F.sequence(F.lit(FINEST), F.lit(COARSEST)))).withColumns(
+        {"cx": up("fx"), "cy": up("fy")})
+    crowded = levels.groupBy(*group_cols, "level", "cx", "cy").agg(F.sum("n").alias("n")).where(F.col("n") > k).drop("n")
+    found = levels.drop("n").join(crowded, [*group_cols, "level", "cx", "cy"]).groupBy(*group_cols, "fx", "fy").agg(
+        F.min("level").alias("level"))
+    return fine.drop("n").join(found, [*group_cols, "fx", "fy"], "left").withColumn(
+        "level", F.coalesce("level", F.lit(COARSEST)))
 
 
 def _guaranteed_radius(lat: F.Column, size: F.Column, radius_m: float) -> F.Column:
@@ -54,7 +61,6 @@ def k_nearest(
     id_col: str,
     tie_cols: list[str],
     k: int = 5,
-    first_cell_deg: float | None = None,
     radius_m: float = EARTH_RADIUS_M,
 ) -> DataFrame:
     """For every point, its ``k`` nearest other points of the same group.
@@ -64,9 +70,7 @@ def k_nearest(
     distances, after the neighbour's id) and finite ``lat``/``lon``.  The
     point key is ``id_col`` plus ``tie_cols``.  Returns the point key,
     ``rank`` (1..k) and the neighbour's key prefixed ``comp_`` plus
-    ``distance_m``.  Without ``first_cell_deg`` each group's first grid is
-    sized from that group's extent and count so that a cell holds about
-    ``k`` of its points on average; dense groups get fine cells.
+    ``distance_m``.
     """
     key = [id_col, *tie_cols]
     base = points.select(*group_cols, *key, "lat", "lon")
@@ -84,33 +88,28 @@ def k_nearest(
     pending = base.join(group_size, group_cols).join(own, [*group_cols, id_col], "left").withColumn(
         "_others", F.col("_gn") - F.coalesce(F.col("_own"), F.lit(0))
     ).drop("_gn", "_own")
-    if first_cell_deg is None:
-        sizes = _first_cells(cands, group_cols, k)
-    else:
-        sizes = group_size.select(*group_cols, F.lit(float(first_cell_deg)).alias("_size"))
-    pending = cut_lineage(pending.join(sizes, group_cols))
-    cands = cands.join(sizes, group_cols)
+    fine = {"fx": _cell("lat", F.lit(FINEST)), "fy": _cell("lon", F.lit(FINEST))}
+    levels = start_levels(cands, group_cols, k)
+    pending = cut_lineage(pending.withColumns(fine).join(levels, [*group_cols, "fx", "fy"]).drop("fx", "fy"))
 
     results = []
-    level = 0
+    side = F.pow(F.lit(2.0), F.col("level"))
+    near = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
     while True:
-        size = F.col("_size") * F.lit(2.0 ** level)
-        q = _cells(pending, size)
-        offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-        q = q.withColumn("_o", F.explode(offsets)).withColumn("cx", F.col("cx") + F.col("_o.dx")).withColumn(
-            "cy", F.col("cy") + F.col("_o.dy")
-        ).drop("_o")
-        c = _cells(cands, size).select(
-            *group_cols, "cx", "cy", *[F.col(x).alias(f"comp_{x}") for x in key],
-            F.col("lat").alias("_clat"), F.col("lon").alias("_clon"),
+        used = [r.level for r in pending.select("level").distinct().collect()] or [COARSEST]  # one row per level
+        q = pending.withColumn("_o", F.explode(near)).withColumns({
+            "cx": _cell("lat", F.col("level")) + F.col("_o.dx"), "cy": _cell("lon", F.col("level")) + F.col("_o.dy")}).drop("_o")
+        c = cands.withColumn("level", F.explode(F.array(*[F.lit(x) for x in used]))).select(
+            *group_cols, "level", _cell("lat", F.col("level")).alias("cx"), _cell("lon", F.col("level")).alias("cy"),
+            *[F.col(x).alias(f"comp_{x}") for x in key], F.col("lat").alias("_clat"), F.col("lon").alias("_clon"),
         )
-        pairs = q.join(c, [*group_cols, "cx", "cy"]).where(F.col(f"comp_{id_col}") != F.col(id_col))
+        pairs = q.join(c, [*group_cols, "level", "cx", "cy"]).where(F.col(f"comp_{id_col}") != F.col(id_col))
         pairs = pairs.withColumn("distance_m", haversine_m(F.col("lat"), F.col("lon"), F.col("_clat"), F.col("_clon"), radius_m))
         w = Window.partitionBy(*key).orderBy("distance_m", *[f"comp_{x}" for x in key])
         ranked = pairs.withColumn("rank", F.row_number().over(w)).withColumn(
             "_found", F.count(F.lit(1)).over(Window.partitionBy(*key))
         ).where(F.col("rank") <= k)
-        ranked = ranked.withColumn("_r", _guaranteed_radius(F.col("lat"), size, radius_m))
+        ranked = ranked.withColumn("_r", _guaranteed_radius(F.col("lat"), side, radius_m))
         status = ranked.groupBy(*key).agg(
             F.max("rank").alias("_n"), F.max("distance_m").alias("_kth"), F.first("_found").alias("_found"),
             F.first("_others").alias("_others"), F.first("_r").alias("_r"),
@@ -125,11 +124,10 @@ def k_nearest(
         ).cache())
         # Points with no other member in their group never get neighbours.
         pending = pending.join(done_keys, key, "left_anti").where(F.col("_others") > 0)
-        pending = cut_lineage(pending)
+        pending = cut_lineage(pending.withColumn("level", F.col("level") + 1))
         # Cells double until a block of them covers every point, so all resolve in the end.
         if pending.isEmpty():
             break
-        level += 1
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -1,6 +1,7 @@
 """Nearest comparables, connected components and near-duplicate pairs against brute force."""
 
 import itertools
+import math
 import random
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from praia.operators.components import connected_components
-from praia.operators.knn import k_nearest
+from praia.operators.knn import k_nearest, start_levels
 from praia.operators.minhash import jaccard, near_duplicate_pairs, shingle_hashes
 
 
@@ -35,6 +36,23 @@ def test_k_nearest_matches_brute_force(spark):
     assert got == exp
 
 
+def test_stray_positions_leave_city_cells_small(spark):
+    rnd = random.Random(3)
+    city = [("a", -27.6 + rnd.random() * 0.1, -48.5 + rnd.random() * 0.1) for _ in range(2000)]
+    levels = start_levels(spark.createDataFrame([*city, ("a", 0.0, 0.0), ("a", 80.0, 170.0)], "g string, lat double, lon double"), ["g"], 5)
+    cells = {(r.fx, r.fy): 2.0 ** r.level for r in levels.collect()}
+    fine = lambda x: math.floor(x * 2 ** 16)
+    sides = [cells[fine(lat), fine(lon)] for _, lat, lon in city]
+    pairs = sum(abs(la - lat) < 2 * s and abs(lo - lon) < 2 * s
+                for (_, lat, lon), s in zip(city, sides) for _, la, lo in city)
+    assert pairs < 300 * len(city)  # a grid sized by the group's extent would compare all 2,000 with each other
+
+
+def test_k_nearest_of_no_points_is_empty(spark):
+    none = spark.createDataFrame([], "g string, href string, area double, lat double, lon double")
+    assert k_nearest(none, ["g"], "href", ["area"]).collect() == []
+
+
 def test_components_match_union_find(spark):
     rnd = random.Random(3)
     edges = [(rnd.randrange(200), rnd.randrange(200)) for _ in range(150)] + [(i, i + 1) for i in range(300, 340)]
