@@ -1,24 +1,33 @@
 """Great-circle distances and the nearest beach point.
 
-``haversine_m`` is a plain column expression.  The nearest-landmark search
-compares every point with every shoreline point; rather than a cartesian
-join it runs as an Arrow-batched pandas UDF that keeps the (size-checked)
-shoreline in numpy arrays, so each task scans its own rows with no shuffle
-and no pair rows are ever materialised.
+``haversine_m`` is a plain column expression.  A shoreline of ordinary size
+(hundreds of points) is kept in numpy arrays, and an Arrow-batched pandas UDF
+scans it for each task's own rows, with no shuffle.  Beyond
+``MAX_IN_MEMORY`` points the search is a series of joins instead, which
+follow ever smaller boxes towards the nearest point.  Both give the same
+answers.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Earth radius of the haversine distance, in metres.
 EARTH_RADIUS_M = 6_367_000.0
 
-# Largest shoreline the nearest-point search keeps in each task's memory.
-MAX_LANDMARKS = 200_000
+# Largest shoreline kept in each task's memory; larger ones are joined.
+MAX_IN_MEMORY = 200_000
+
+# Sides of the nested boxes of the joined search, in earth radii (3,200 km to 780 m).
+BOX_SIDES = (1 / 2, 1 / 16, 1 / 128, 1 / 1024, 1 / 8192)
+
+# Rounding allowance when boxes are compared, in earth radii (6 mm).
+_SLACK = 1e-9
 
 # Points compared per numpy block, to bound the block's matrix size.
 _BLOCK_CELLS = 4_000_000
@@ -42,40 +51,90 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def _on_sphere(points: DataFrame) -> DataFrame:
+    """Add ``x, y, z``: the position on a sphere of radius one, free of poles and date line."""
+    phi, lmb = F.radians("lat"), F.radians("lon")
+    return points.withColumns({"x": F.cos(phi) * F.cos(lmb), "y": F.cos(phi) * F.sin(lmb), "z": F.sin(phi)})
+
+
+def _box(side: float) -> Column:
+    """Code of the cube of this side that holds ``(x, y, z)``."""
+    index = lambda c: F.floor((F.col(c) + 1) / F.lit(side)).cast("long")
+    return (index("x") * 2**20 + index("y")) * 2**20 + index("z")
+
+
+def nearest_by_boxes(points: DataFrame, landmarks: DataFrame, radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+    """``lat, lon, landmark_id, distance_m`` of the nearest landmark to every distinct finite ``(lat, lon)``.
+
+    Landmarks lie in nested boxes.  From level to level each point keeps the
+    boxes that may hold its nearest landmark: those no farther away than the
+    far corner of some other box.  Any number of landmarks will do, and ties
+    go to the lowest ``landmark_id``.
+    """
+    marks = _on_sphere(landmarks.groupBy("lat", "lon").agg(F.min("landmark_id").alias("landmark_id")))
+    found = _on_sphere(points.select("lat", "lon").distinct()).withColumn("box", F.lit(0).cast("long"))
+    outer = F.lit(0).cast("long")
+    total = lambda terms: F.sqrt(reduce(lambda a, b: a + b, [t * t for t in terms]))
+    per_point = Window.partitionBy("lat", "lon")
+    for side in BOX_SIDES:
+        boxes = marks.groupBy(outer.alias("box"), _box(side).alias("inner")).agg(
+            *[f(c).alias(f"{c}_{f.__name__}") for c in "xyz" for f in (F.min, F.max)])
+        if side == BOX_SIDES[0]:
+            boxes = F.broadcast(boxes)  # at most 5 x 5 x 5 boxes surround the globe
+        gap = total([F.greatest(F.col(f"{c}_min") - F.col(c), F.col(c) - F.col(f"{c}_max"), F.lit(0.0)) for c in "xyz"])
+        reach = total([F.greatest(F.abs(F.col(c) - F.col(f"{c}_min")), F.abs(F.col(c) - F.col(f"{c}_max"))) for c in "xyz"])
+        found = found.join(boxes, "box").select("lat", "lon", "x", "y", "z", F.col("inner").alias("box"),
+                                                gap.alias("gap"), F.min(reach).over(per_point).alias("reach"))
+        found = found.where(F.col("gap") <= F.col("reach") + _SLACK).drop("gap", "reach")
+        outer = _box(side)
+    marks = marks.select(outer.alias("box"), "landmark_id", F.col("lat").alias("mark_lat"), F.col("lon").alias("mark_lon"))
+    distance = haversine_m(F.col("lat"), F.col("lon"), F.col("mark_lat"), F.col("mark_lon"), radius_m)
+    best = found.join(marks, "box").groupBy("lat", "lon").agg(F.min(F.struct(distance.alias("d"), "landmark_id")).alias("best"))
+    return best.select("lat", "lon", "best.landmark_id", F.col("best.d").alias("distance_m"))
+
+
 class Shoreline:
-    """A validated, id-ordered shoreline held as numpy arrays.
+    """A validated shoreline, from a DataFrame of ``(landmark_id, lat, lon)``.
 
-    Built from a DataFrame of ``(landmark_id, lat, lon)``.  Fails on an empty
-    table, a point without coordinates, or more than ``MAX_LANDMARKS`` rows
-    (a table that large needs a spatial join, not an in-memory scan).
+    Fails on an empty table or a point without coordinates.  Up to
+    ``max_in_memory`` points are held as id-ordered numpy arrays.
     """
 
-    def __init__(self, landmarks: DataFrame, max_rows: int = MAX_LANDMARKS):
-        capped = landmarks.select("landmark_id", "lat", "lon").limit(max_rows + 1)
-        pdf = capped.toPandas()
-        if len(pdf) > max_rows:
-            raise ValueError(f"shoreline has more than {max_rows} points")
-        if pdf.empty:
+    def __init__(self, landmarks: DataFrame, max_in_memory: int = MAX_IN_MEMORY):
+        self.landmarks = landmarks.select("landmark_id", F.col("lat").cast("double"), F.col("lon").cast("double"))
+        good = F.col("landmark_id").isNotNull() & is_finite(F.col("lat")) & is_finite(F.col("lon"))
+        seen = self.landmarks.agg(F.count(F.lit(1)).alias("n"), F.count_if(good).alias("good"),
+                                  F.min_by(F.struct("lat", "lon"), "landmark_id").alias("first")).first()
+        if not seen.n:
             raise ValueError("shoreline is empty")
-        lat = pdf["lat"].astype("float64")
-        lon = pdf["lon"].astype("float64")
-        if pdf["landmark_id"].isna().any() or not (np.isfinite(lat).all() and np.isfinite(lon).all()):
+        if seen.good < seen.n:
             raise ValueError("shoreline has a point without coordinates")
-        pdf = pdf.sort_values("landmark_id", kind="stable")
-        self.ids = pdf["landmark_id"].to_numpy(dtype="int64")
-        self.lat = pdf["lat"].to_numpy(dtype="float64")
-        self.lon = pdf["lon"].to_numpy(dtype="float64")
+        self._first = (seen.first.lat, seen.first.lon)
+        self.in_memory = seen.n <= max_in_memory
+        if self.in_memory:
+            pdf = self.landmarks.toPandas().sort_values("landmark_id", kind="stable")
+            self.ids = pdf["landmark_id"].to_numpy(dtype="int64")
+            self.lat, self.lon = pdf["lat"].to_numpy(), pdf["lon"].to_numpy()
 
     def first(self) -> tuple[float, float]:
         """Coordinates of the point with the lowest landmark_id."""
-        return float(self.lat[0]), float(self.lon[0])
+        return self._first
 
-    def nearest(self, lat: Column, lon: Column, radius_m: float = EARTH_RADIUS_M) -> Column:
-        """Struct ``(landmark_id, distance_m)`` of the nearest shoreline point.
+    def with_nearest(self, rows: DataFrame, name: str = "nearest", radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+        """``rows`` plus a struct ``(landmark_id, distance_m)`` of the shoreline point nearest to ``lat, lon``.
 
         The distance is unrounded; ties go to the lowest landmark_id.  Rows
-        with a null, NaN or infinite coordinate give a null struct.
+        with a null, NaN or infinite coordinate get a null struct.
         """
+        lat, lon = F.col("lat"), F.col("lon")
+        if self.in_memory:
+            return rows.withColumn(name, self._scan(lat, lon, radius_m))
+        found = nearest_by_boxes(rows.where(is_finite(lat) & is_finite(lon)), self.landmarks, radius_m).select(
+            F.col("lat").alias("_near_lat"), F.col("lon").alias("_near_lon"), F.struct("landmark_id", "distance_m").alias(name))
+        return rows.join(found, (lat == F.col("_near_lat")) & (lon == F.col("_near_lon")), "left").drop("_near_lat", "_near_lon")
+
+    def _scan(self, lat: Column, lon: Column, radius_m: float) -> Column:
+        """The nearest point's struct, by comparing with all points in memory."""
         ids, phi2 = self.ids, np.radians(self.lat)
         lmb2 = np.radians(self.lon)
         cos2 = np.cos(phi2)

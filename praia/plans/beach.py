@@ -20,16 +20,14 @@ def distinct_positions(flat: DataFrame) -> DataFrame:
 def nearest_landmark(spark: SparkSession, root: str) -> DataFrame:
     """For each distinct listing position: nearest shoreline point and distance.
 
-    Positions are deduplicated first (one shuffle of two doubles), then each
-    task scans the in-memory shoreline for its own positions.
+    Positions are deduplicated first (one shuffle of two doubles).
     """
     flat = tables.read(spark, root, "flat_listing_rows")
     shore = Shoreline(tables.read(spark, root, "shoreline_points"))
     pts = flat.select("lat", "lon").where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
     ).distinct()
-    near = pts.select("lat", "lon", shore.nearest(F.col("lat"), F.col("lon")).alias("n"))
-    return near.select(
+    return shore.with_nearest(pts, "n").select(
         "lat", "lon",
         F.col("n.landmark_id").alias("landmark_id"),
         round_half_up(F.col("n.distance_m")).alias("distance_m"),
@@ -42,7 +40,7 @@ def landmark_catchment(spark: SparkSession, root: str) -> DataFrame:
     marks = tables.read(spark, root, "shoreline_points")
     shore = Shoreline(marks)
     pts = distinct_positions(flat)
-    near = pts.select(shore.nearest(F.col("lat"), F.col("lon")).alias("n")).select("n.*")
+    near = shore.with_nearest(pts, "n").select("n.*")
     per_mark = near.groupBy("landmark_id").agg(
         F.count(F.lit(1)).alias("points"), F.max("distance_m").alias("max_distance_m")
     )
@@ -80,8 +78,7 @@ def distance_band_prices(spark: SparkSession, root: str) -> DataFrame:
     flat = tables.read(spark, root, "flat_listing_rows")
     shore = Shoreline(tables.read(spark, root, "shoreline_points"))
     units = priced_units(flat).where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
-    near = units.withColumn("d", shore.nearest(F.col("lat"), F.col("lon")).getField("distance_m"))
-    banded = near.withColumn("band", distance_band(F.col("d")))
+    banded = shore.with_nearest(units, "near").withColumn("band", distance_band(F.col("near.distance_m"))).drop("near")
     keys = ("extracted_date", "city_key", "band")
     stats = banded.groupBy(*keys).agg(F.count(F.lit(1)).alias("units"))
     meds = group_medians(banded, keys, {"median_ppsqm": F.col("ppsqm")})

@@ -79,13 +79,21 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
 
 def run_curate(rows: DataFrame, shoreline: Shoreline, curated_dest: str, checkpoint: str,
                available_now: bool = True) -> StreamingQuery:
-    """Enrich streamed processed rows into the curated layer (date and neighborhood folders)."""
-    out = curate(rows.select(*PROCESSED_COLUMNS), shoreline).withColumn(NEIGHBORHOOD_TEXT, F.col("neighborhood"))
-    w = out.writeStream.format("parquet").partitionBy("extracted_date", "neighborhood").option(
-        "checkpointLocation", checkpoint
-    )
+    """Enrich streamed processed rows into the curated layer (date and neighborhood folders per batch).
+
+    Each batch has its own folder, so that a repeated batch replaces itself.
+    Rows are grouped by folder before writing, which keeps files few, and
+    adaptive execution splits a dominant folder over several tasks.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = curate(batch.select(*PROCESSED_COLUMNS), shoreline).withColumn(NEIGHBORHOOD_TEXT, F.col("neighborhood"))
+        out.hint("rebalance", "extracted_date", "neighborhood").write.mode("overwrite").partitionBy(
+            "extracted_date", "neighborhood").parquet(f"{curated_dest}/batch={batch_id}")
+
+    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start(curated_dest)
+    return w.start()
 
 
 def read_stream_curated(spark: SparkSession, path: str) -> DataFrame:

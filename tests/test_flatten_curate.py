@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +126,21 @@ def test_haversine_symmetric(spark):
     r = df.select(haversine_m(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("x"),
                   haversine_m(F.col("c"), F.col("d"), F.col("a"), F.col("b")).alias("y")).first()
     assert math.isclose(r.x, r.y)
+
+
+@pytest.mark.parametrize("spread", [0.3, 60.0])
+def test_joined_shoreline_search_equals_the_scan(spark, spread):
+    rnd = random.Random(5)
+    near = lambda: (-27.6 + rnd.uniform(-1, 1) * spread, 179.9 + rnd.uniform(-1, 1) * spread)
+    marks = [(i, *near()) for i in range(400)] + [(900, -27.0, 179.0), (901, -27.0, 179.0)]
+    rows = [(i, *near()) for i in range(300)] + [(900, -27.0, 179.0), (901, 90.0, 0.0), (902, None, 1.0), (903, float("nan"), 1.0)]
+    rows += rows[:3]
+    marks = spark.createDataFrame(marks, "landmark_id bigint, lat double, lon double")
+    rows = spark.createDataFrame(rows, "id int, lat double, lon double")
+
+    def found(shore):
+        out = shore.with_nearest(rows).select("id", "nearest.*").collect()
+        return sorted((r.id, r.landmark_id, r.distance_m and round(r.distance_m, 4)) for r in out)
+
+    joined = Shoreline(marks, max_in_memory=0)
+    assert not joined.in_memory and found(joined) == found(Shoreline(marks))
