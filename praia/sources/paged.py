@@ -60,11 +60,12 @@ class HttpFetch:
 
 
 class OffsetRange(InputPartition):
-    def __init__(self, index: int, search_id: str, run_date: str, start: int, end: int | None,
-                 last: bool):
+    """Offsets from ``start`` to before ``end``; pages are cut at ``bound``, where the next range begins."""
+
+    def __init__(self, index: int, search_id: str, run_date: str, start: int, end: int | None, bound: int | None):
         super().__init__(index)
         self.idx = index
-        self.search_id, self.run_date, self.start, self.end, self.last = search_id, run_date, start, end, last
+        self.search_id, self.run_date, self.start, self.end, self.bound = search_id, run_date, start, end, bound
 
 
 def listings_in(body: str | None) -> int | None:
@@ -95,29 +96,31 @@ class PagedReader(DataSourceReader):
         self.max_tries = int(options.get("max_tries", 4))
         self.backoff_s = float(options.get("backoff_seconds", 1.0))
         self.pause_s = float(options.get("pause_seconds", 0.0))
-        self.keep_going = options.get("on_failure", "raise") == "record"
+        self.on_failure = options.get("on_failure", "raise")
 
     def partitions(self):
         parts = []
-        for search_id, run_date, *first in self.runs:
-            for k in range(self.ranges):
-                start = sum(first) + k * self.range_size
-                last = k == self.ranges - 1
-                end = None if last else start + self.range_size
+        for search_id, run_date, *span in self.runs:
+            first = span[0] if span else 0
+            stop = span[1] if len(span) > 1 else None
+            starts = [first] if stop is not None else [first + k * self.range_size for k in range(self.ranges)]
+            for start, bound in zip(starts, [*starts[1:], stop]):
+                end = bound
                 if self.offset_cap is not None:
                     if start > self.offset_cap:
                         break
-                    end = self.offset_cap + 1 if end is None else min(end, self.offset_cap + 1)
-                parts.append(OffsetRange(len(parts), search_id, run_date, start, end, last))
+                    end = self.offset_cap + 1 if bound is None else min(bound, self.offset_cap + 1)
+                parts.append(OffsetRange(len(parts), search_id, run_date, start, end, bound))
         return parts
 
     def read(self, partition: OffsetRange) -> Iterator[tuple]:
         run_date = dt.date.fromisoformat(partition.run_date)
         offset = partition.start
         seq = 0
+        skipped = False
         while partition.end is None or offset < partition.end:
             # A page never reaches into the next range, whatever came before it.
-            size = self.page_size if partition.last else min(self.page_size, partition.start + self.range_size - offset)
+            size = self.page_size if partition.bound is None else min(self.page_size, partition.bound - offset)
             for attempt in range(1, self.max_tries + 1):
                 try:
                     status, body = self.fetch(partition.search_id, run_date, offset, size)
@@ -131,16 +134,17 @@ class PagedReader(DataSourceReader):
                 if n is not None:
                     break
                 refused = status != 200 and not transient(status)
-                if self.keep_going and (refused or attempt == self.max_tries):
-                    return  # its failed tries are in the log; other ranges and runs go on
+                if self.on_failure != "raise" and (refused or attempt == self.max_tries):
+                    break  # its failed tries are in the log; other ranges and runs go on
                 if refused:
                     raise RuntimeError(f"{partition.search_id} offset {offset}: HTTP {status}")
                 if attempt == self.max_tries:
                     raise RuntimeError(f"{partition.search_id} offset {offset}: failed {self.max_tries} tries")
                 time.sleep(self.backoff_s * 2 ** (attempt - 1))
-            if n == 0:
+            if n == 0 or (n is None and (skipped or self.on_failure == "record")):
                 return
-            offset += n
+            skipped = n is None
+            offset += size if skipped else n
             time.sleep(self.pause_s)
 
 
@@ -148,12 +152,15 @@ class PagedListingSource(DataSource):
     """``spark.read.format("paged_listings")`` once registered with a fetch function.
 
     Options: ``runs`` (JSON list of ``[search_id, run_date]``,
-    with a first offset as third entry to resume at), ``page_size``
+    with a first offset as third entry to resume at, and the offset to stop
+    before as fourth for a single range), ``page_size``
     (20), ``range_size`` (offsets per partition, 200), ``ranges`` (ranges per
     run; the last one is open-ended), ``offset_cap`` (none), ``max_tries``
     (4), ``backoff_seconds`` (1.0, doubled on every retry), ``pause_seconds``
     between pages (0) and ``on_failure``: ``raise`` fails the job when an
-    offset fails all its tries, ``record`` ends that range and keeps its log.
+    offset fails all its tries, ``record`` ends that range and keeps its log,
+    ``skip`` goes on with the next page and ends the range at the second
+    failed page in a row.
     """
 
     fetch: Fetch | None = None

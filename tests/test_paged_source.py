@@ -57,6 +57,11 @@ def test_parallel_ranges_cover_every_record_once(spark):
     assert listing_ids(pages) == list(range(500))
 
 
+def test_ranges_can_be_given(spark):
+    spans = json.dumps([["s", "2026-07-01", 10, 45], ["s", "2026-07-01", 45]])
+    assert listing_ids(read(spark, make_fetch(130), runs=spans)) == list(range(10, 130))
+
+
 def test_transient_failures_are_retried(spark):
     pages = read(spark, make_fetch(50, fail_first=20, failures=3))
     assert listing_ids(pages) == list(range(50))
@@ -66,3 +71,11 @@ def test_transient_failures_are_retried(spark):
 def test_a_fourth_failure_fails_the_read(spark):
     with pytest.raises(Exception):
         read(spark, make_fetch(50, fail_first=20, failures=4)).collect()
+
+
+def test_a_failed_page_can_end_its_range_or_be_skipped(spark):
+    fetch = make_fetch(100, fail_first=40, failures=4)
+    assert listing_ids(read(spark, fetch, on_failure="record")) == list(range(40))
+    assert listing_ids(read(spark, fetch, on_failure="skip")) == [*range(40), *range(60, 100)]
+    gone = lambda search_id, run_date, offset, size: (503, None)
+    assert read(spark, gone, on_failure="skip").count() == 8  # two pages of four tries, then the range ends
