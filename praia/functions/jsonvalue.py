@@ -10,7 +10,7 @@ by whatever schema inference would pick for one batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from praia.functions.text import numeral_text
@@ -25,6 +25,14 @@ def parse_json(text: Column) -> Column:
     return F.from_json(text, "variant")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let :func:`parse_json` read objects that repeat a key (the last value counts) in this session.
+
+    By default Spark turns the whole text into null.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def at(doc: Column, path: str) -> Column:
     """The value at a JSON path such as ``$.listing.address``; null if absent."""
     return F.try_variant_get(doc, path, "variant")

@@ -33,8 +33,10 @@ def records(lines: DataFrame) -> DataFrame:
     ``text`` is the record's JSON text and ``doc`` its parsed VARIANT.
     Repeated lines stay repeated.  Validation and parsing run once per line
     inside a generator (zero or one row out), so the optimizer cannot copy
-    the text work into a pushed-down filter.
+    the text work into a pushed-down filter.  If an object repeats a key, its
+    last value counts.
     """
+    jv.accept_repeated_keys(lines.sparkSession)
     cleaned = lines.select("object_key", "extracted_date", clean_line(F.col("line")).alias("text"))
     t = F.col("text")
     one = F.array(F.struct(t.alias("text"), jv.parse_json(t).alias("doc")))
