@@ -140,7 +140,7 @@ def _windows(batch: pa.RecordBatch) -> dict:
         high, reach = np.maximum(high[:-reach], high[reach:]), 2 * reach
     high = np.maximum(high[: len(high) - (width - reach)], high[width - reach:])
     smallest = np.flatnonzero(gram == high)
-    twice = np.flatnonzero((gram[smallest][1:] == gram[smallest][:-1]) & (np.diff(smallest) < width))
+    twice = np.flatnonzero((gram[smallest][1:] == gram[smallest][:-1]) & (np.diff(smallest) <= width))
     one, other = smallest[twice], smallest[twice + 1]
 
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])

@@ -56,3 +56,11 @@ def test_odd_tables(spark):
     rows = [(None, text), (2, text), (2, text), (2, "short"), (3, "z" + text)]
     got = sd.drop_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((str(r.doc_id), r.n_removed) for r in got) == [("2", 0), ("2", 150), ("2", 150), ("3", 150), ("None", 0)]
+
+
+def test_lines_repeated_in_a_row(spark):
+    rng = random.Random(4)
+    lines = ["".join(rng.choices("abcdefgh ", k=n)) + "\n" for n in (67, 68, 69) for _ in range(3)]
+    rows = list(enumerate(line * times for line, times in zip(lines, (3, 5, 8) * 3)))
+    got = sd.drop_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got.collect()} == plain(rows)
