@@ -1,18 +1,22 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches of a text's pieces.
 
 Lines are cut into pieces of a few words, and each piece's digest is added to
-three cells of a small table (a count and two xor sums).  Subtracting the
-tables of two versions leaves only the pieces that differ; peeling cells that
-hold a single digest recovers these.  A table that is too small for the
-difference does not peel empty, and both versions are then sketched again
-with twice the cells.
+three cells of a table (a count and two xor sums).  Subtracting the tables of
+two versions leaves only the pieces that differ; peeling cells that hold a
+single digest recovers these.
+
+A text's fingerprint is its table, with enough cells to peel empty by itself;
+one that does not is sketched again with more.  Any two fingerprints therefore
+give their exact difference: tables of different sizes are folded to a common
+one and subtracted, and where the versions differ in more pieces than this
+holds, both tables are peeled at their full size.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,9 +28,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from praia.llm.common import sized_partitions, table
 
-CELLS = 12  # of the fingerprint that is stored
 PIECE_WORDS = 5
 BLOCK_BYTES = 8 << 20  # text of neighbouring documents that are handled together
+PEEL_ROUNDS = 1000  # a table that still changes after these counts as too small
+CELL_BYTES = 13  # a count, a digest and a check sum
 
 _PIECE = re.compile(rb"[^\s.!?]+(?:[ \t]+[^\s.!?]+){0,%d}[.!?]*" % (PIECE_WORDS - 1))
 
@@ -47,15 +52,50 @@ def _mix(x: np.ndarray, factor: int) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _check(keys: np.ndarray) -> np.ndarray:
+    return _mix(keys, 0x94D049BB133111EB).astype(np.uint32)
+
+
 class Sketches:
-    """Lookup tables of many texts, side by side: a count and xor sums of digests and check sums per cell."""
+    """Lookup tables of many texts, side by side: a count (modulo 256) and xor sums of digests and check sums per cell."""
 
     def __init__(self, thirds: np.ndarray) -> None:
         """``thirds[i]`` is a third of the cells of text ``i``."""
         self.thirds = np.asarray(thirds, np.int64)
         self.starts = np.cumsum(3 * self.thirds) - 3 * self.thirds
         size = int(3 * self.thirds.sum())
-        self.count, self.ids, self.checks = np.zeros(size, np.int64), np.zeros(size, np.uint64), np.zeros(size, np.uint64)
+        self.count, self.ids, self.checks = np.zeros(size, np.int8), np.zeros(size, np.uint64), np.zeros(size, np.uint32)
+
+    @classmethod
+    def read(cls, fingerprints: Sequence[str]) -> Sketches:
+        raw = [base64.b64decode(f) for f in fingerprints]
+        out = cls(np.array([len(r) // (3 * CELL_BYTES) for r in raw], np.int64))
+        for r, start, cells in zip(raw, out.starts.tolist(), (3 * out.thirds).tolist()):
+            own = slice(start, start + cells)
+            out.count[own] = np.frombuffer(r, np.int8, cells)
+            out.ids[own] = np.frombuffer(r, np.uint64, cells, cells)
+            out.checks[own] = np.frombuffer(r, np.uint32, cells, 9 * cells)
+        return out
+
+    def written(self) -> list[str]:
+        """Each table as text."""
+        owns = [slice(a, a + n) for a, n in zip(self.starts.tolist(), (3 * self.thirds).tolist())]
+        return [base64.b64encode(b"".join(x[own].tobytes() for x in (self.count, self.ids, self.checks))).decode()
+                for own in owns]
+
+    def taken(self, texts: np.ndarray) -> Sketches:
+        """A copy of some of the tables."""
+        out = Sketches(self.thirds[texts])
+        cells = np.arange(len(out.count)) + np.repeat(self.starts[texts] - out.starts, 3 * out.thirds)
+        out.count, out.ids, out.checks = self.count[cells], self.ids[cells], self.checks[cells]
+        return out
+
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.thirds)), 3 * self.thirds)
+
+    def pieces(self) -> np.ndarray:
+        """How many digests each table holds."""
+        return np.bincount(self.owners(), self.count, len(self.thirds)).astype(np.int64) // 3
 
     def cells(self, keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """Each digest's three cells, one in each third of its text's table."""
@@ -65,25 +105,35 @@ class Sketches:
 
     def add(self, keys: np.ndarray, owner: np.ndarray, sign: np.ndarray | int) -> np.ndarray:
         """Add digests (sign 1) or subtract them (-1); returns the cells that changed."""
-        at, checks = self.cells(keys, owner), _mix(keys, 0x94D049BB133111EB)
+        at, checks, sign = self.cells(keys, owner), _check(keys), np.asarray(sign, np.int8)
         for cells in at:
             np.add.at(self.count, cells, sign)
             np.bitwise_xor.at(self.ids, cells, keys)
             np.bitwise_xor.at(self.checks, cells, checks)
         return at
 
+    def fold(self, other: Sketches, sign: int) -> None:
+        """Add (1) or subtract (-1) the tables of ``other``, whose thirds are multiples of these."""
+        owner = other.owners()
+        part, place = np.divmod(np.arange(len(owner)) - other.starts[owner], other.thirds[owner])
+        at = self.starts[owner] + part * self.thirds[owner] + place % self.thirds[owner]
+        np.add.at(self.count, at, np.int8(sign) * other.count)
+        np.bitwise_xor.at(self.ids, at, other.ids)
+        np.bitwise_xor.at(self.checks, at, other.checks)
+
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Recovered digests with owner and sign, and the texts whose tables were too small."""
-        owners = np.repeat(np.arange(len(self.thirds)), 3 * self.thirds)
+        owners = self.owners()
         found, open_ = [], np.arange(len(owners))
-        while True:
-            alone = (np.abs(self.count[open_]) == 1) & (_mix(self.ids[open_], 0x94D049BB133111EB) == self.checks[open_])
-            at = open_[alone]
+        for _ in range(PEEL_ROUNDS):
+            at = open_[(np.abs(self.count[open_]) == 1) & (_check(self.ids[open_]) == self.checks[open_])]
+            first, second, third = self.cells(self.ids[at], owners[at])
+            own = (at == first) | (at == second) | (at == third)
+            at, first, second = at[own], first[own], second[own]
             if not len(at):
                 break
             single = np.zeros(len(owners), bool)
             single[at] = True
-            first, second, _ = self.cells(self.ids[at], owners[at])
             # A digest may stand alone in several of its cells: take it from the first of these.
             at = at[(at == first) | ~single[first] & ((at == second) | ~single[second])]
             found.append((self.ids[at], owners[at], self.count[at]))
@@ -94,51 +144,64 @@ class Sketches:
         return keys, owner, sign, np.unique(owners[(self.count != 0) | (self.ids != 0)])
 
 
-def _recovered(before: list[np.ndarray], after: list[np.ndarray], thirds: np.ndarray | None = None) -> Iterator[tuple]:
-    """Digests in which pairs of versions differ, with pair and sign (1: only in the first), in arrays.
+def _round_up(thirds: np.ndarray) -> np.ndarray:
+    """The next numbers of the form 4 to 7 times a power of two (or below 4), which have large common divisors."""
+    step = 1 << np.maximum(np.frexp(thirds.astype(float))[1] - 3, 0).astype(np.int64)
+    return -(-thirds // step) * step
 
-    Tables of both versions are subtracted and peeled; pairs whose table was
-    too small are sketched again with twice the cells.
-    """
-    thirds = 4 + np.array([len(a) + len(b) for a, b in zip(before, after)], np.int64) // 2 if thirds is None else thirds
-    left = np.arange(len(before))
+
+def packed(texts: list[np.ndarray], thirds: np.ndarray | None = None) -> list[str]:
+    """Each text's fingerprint; tables that do not peel empty are sketched again with more cells."""
+    thirds = 1 + np.array([len(t) for t in texts], np.int64) * 21 // 50 if thirds is None else thirds
+    out, left = [""] * len(texts), np.arange(len(texts))
     while len(left):
-        tables = Sketches(thirds[left])
-        for versions, sign in ((before, 1), (after, -1)):
-            own = [versions[i] for i in left]
-            tables.add(np.concatenate(own), np.repeat(np.arange(len(left)), [len(x) for x in own]), sign)
-        keys, owner, sign, failed = tables.peel()
-        good = ~np.isin(owner, failed)
-        yield keys[good], left[owner[good]], sign[good]
-        left = left[failed]
-        thirds = 2 * thirds
-
-
-def differences(before: list[np.ndarray], after: list[np.ndarray], thirds: np.ndarray | None = None) -> list[tuple[set, set]]:
-    """For every pair of versions, the digests only in the first and only in the second."""
+        thirds = _round_up(thirds)
+        tables, own = Sketches(thirds), [texts[i] for i in left]
+        tables.add(np.concatenate(own), np.repeat(np.arange(len(own)), [len(t) for t in own]), 1)
+        for i, fingerprint in zip(left.tolist(), tables.written()):
+            out[i] = fingerprint
+        failed = tables.peel()[3]
+        left, thirds = left[failed], thirds[failed] + 1
+    return out
+
+
+def _recovered(before: Sketches, after: Sketches) -> Iterator[tuple]:
+    """Digests in which pairs of versions differ, with pair and sign (1: only in the first), in arrays."""
+    tables = Sketches(np.gcd(before.thirds, after.thirds))
+    tables.fold(before, 1)
+    tables.fold(after, -1)
+    keys, pair, sign, failed = tables.peel()
+    good = ~np.isin(pair, failed)
+    yield keys[good], pair[good], sign[good]
+
+    # These differ in more than the common table holds: what both versions hold, peeled one by one, is shared.
+    keys, pair, sign = (np.concatenate(x) for x in zip(*(
+        (keys, failed[owner], side * found) for side, version in ((1, before), (-1, after))
+        for keys, owner, found, _ in [version.taken(failed).peel()])))
+    order = np.lexsort((keys, pair))
+    keys, pair, sign = keys[order], pair[order], sign[order]
+    shared = (keys[1:] == keys[:-1]) & (pair[1:] == pair[:-1])
+    apart = ~(np.append(shared, False) | np.append(False, shared))[: len(keys)]
+    yield keys[apart], pair[apart], sign[apart]
+
+
+def differences(before: list[str], after: list[str]) -> list[tuple[set, set]]:
+    """For every pair of fingerprints, the digests only in the first and only in the second."""
     out: list[tuple[set, set]] = [(set(), set()) for _ in before]
-    for found in _recovered(before, after, thirds):
+    for found in _recovered(Sketches.read(before), Sketches.read(after)):
         for key, pair, sign in zip(*(x.tolist() for x in found)):
             out[pair][sign < 0].add(key)
     return out
 
 
-def likeness(before: list[np.ndarray], after: list[np.ndarray]) -> list[float]:
-    """Shared pieces over all pieces, for every pair of versions; two texts without any are alike."""
-    both = np.array([len(a) + len(b) for a, b in zip(before, after)], np.int64)
-    apart = sum((np.bincount(pair, minlength=len(both)) for _, pair, _ in _recovered(before, after)), 0 * both)
+def likeness(before: list[str], after: list[str]) -> list[float]:
+    """Shared pieces over all pieces, for every pair of fingerprints; two texts without any are alike."""
+    first, second = Sketches.read(before), Sketches.read(after)
+    both = first.pieces() + second.pieces()
+    apart = sum((np.bincount(pair, minlength=len(both)) for _, pair, _ in _recovered(first, second)), 0 * both)
     return np.where(both > 0, (both - apart) / np.maximum(both + apart, 1), 1.0).tolist()
 
 
-def packed(texts: list[np.ndarray], cells: int = CELLS) -> list[str]:
-    """Each text's fingerprint: counts (modulo 256), digests and check sums of its cells, as text."""
-    tables = Sketches(np.full(len(texts), cells // 3))
-    tables.add(np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts]), 1)
-    rows = zip(tables.count.astype(np.uint8).reshape(-1, cells), tables.ids.reshape(-1, cells),
-               tables.checks.astype(np.uint16).reshape(-1, cells))
-    return [base64.b64encode(b"".join(x.tobytes() for x in row)).decode() for row in rows]
-
-
 def with_next(documents: DataFrame, block_bytes: int) -> DataFrame:
     """``documents`` in blocks of neighbouring ids, each with the row that follows it as ``guest``.
 
@@ -176,7 +239,8 @@ def compare_neighbours(documents: DataFrame, block_bytes: int = BLOCK_BYTES) ->
     """Fingerprints of every row's text and of its edited text, and how alike they are.
 
     Columns: ``doc_id, n_chars, edited, fingerprint, edited_fingerprint,
-    near_edited, near_next``.  Documents follow each other by ``doc_id``, the
+    near_edited, near_next``; the likenesses come from the fingerprints, the
+    second from that of the next row.  Documents follow each other by ``doc_id``, the
     first after the last; rows that share an id follow by text.  A missing text
     is empty, a missing id sorts first; an empty table gives an empty result.
     """
@@ -188,14 +252,13 @@ def compare_neighbours(documents: DataFrame, block_bytes: int = BLOCK_BYTES) ->
                            rows.column("text").to_pylist()))
         own = [(i, t) for guest, i, t in order if not guest]
         following = [t for _, _, t in order[1: len(own) + 1]]
-        keys = [digests(t) for _, t in own]
-        after = keys[1:] + [digests(following[-1])]
+        prints = packed([digests(t) for t in [*(t for _, t in own), following[-1]]])
         changed = [edited(t, n) for (_, t), n in zip(own, following)]
-        changed_keys = [digests(t) for t in changed]
+        changed_prints = packed([digests(t) for t in changed])
         return pa.Table.from_pydict({
             "doc_id": [None if i == -(2**63) else i for i, _ in own], "n_chars": [len(t) for _, t in own],
-            "edited": changed, "fingerprint": packed(keys), "edited_fingerprint": packed(changed_keys),
-            "near_edited": likeness(keys, changed_keys), "near_next": likeness(keys, after)}, arrow)
+            "edited": changed, "fingerprint": prints[:-1], "edited_fingerprint": changed_prints,
+            "near_edited": likeness(prints[:-1], changed_prints), "near_next": likeness(prints[:-1], prints[1:])}, arrow)
 
     arrow = to_arrow_schema(documents.sparkSession.createDataFrame([], schema).schema)
     return with_next(documents, block_bytes).groupBy("block").applyInArrow(compare, schema)

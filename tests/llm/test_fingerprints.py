@@ -15,13 +15,14 @@ def test_differences_are_exact_and_retry_with_more_cells():
         before.append(keys[: shared + a])
         after.append(np.concatenate([keys[:shared], keys[shared + a:]]))
         want.append((set(keys[shared: shared + a].tolist()), set(keys[shared + a:].tolist())))
-    assert fp.differences(before, after) == want
-    assert fp.differences(before, after, np.full(5, 4)) == want  # far too small tables at first
+    assert fp.differences(fp.packed(before), fp.packed(after)) == want
+    small = np.full(5, 4)  # far too small tables at first
+    assert fp.differences(fp.packed(before, small), fp.packed(after, small)) == want
 
 
 def test_repeated_pieces_count_each():
     assert len(np.unique(fp.digests("one line here.\n" * 5))) == 5
-    assert fp.likeness([fp.digests("")], [fp.digests("")]) == [1.0]
+    assert fp.likeness(fp.packed([fp.digests("")]), fp.packed([fp.digests("")])) == [1.0]
     one, two, other = fp.packed([fp.digests(t) for t in ("a b. c d.", "a b. c d.", "a b. c e.")])
     assert one == two != other
 
@@ -45,6 +46,20 @@ def test_neighbours_match_plain_python(spark):
             assert abs(got[i].near_edited - (len(a & b) / len(a | b) if a | b else 1.0)) < 1e-12
 
 
+def test_returned_fingerprints_give_the_likeness_beside_them(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(["sun", "sea", "sand", "wind.", "bay\n"], k=n))) for i, n in enumerate((9, 4000, 60, 900, 901))]
+    rows.append((5, rows[4][1] + " and one more piece"))
+    got = fp.compare_neighbours(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    for row, following in zip(got, got[1:] + got[:1]):
+        own, after = (set(fp.digests(rows[r.doc_id][1]).tolist()) for r in (row, following))
+        changed = set(fp.digests(row.edited).tolist())
+        for other, keys, near in ((row.edited_fingerprint, changed, row.near_edited), (following.fingerprint, after, row.near_next)):
+            assert fp.differences([row.fingerprint], [other]) == [(own - keys, keys - own)]
+            assert fp.likeness([row.fingerprint], [other]) == [near]
+            assert abs(near - len(own & keys) / len(own | keys)) < 1e-12
+
+
 def test_odd_tables(spark):
     assert fp.compare_neighbours(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     got = fp.compare_neighbours(spark.createDataFrame([(None, "a b c d"), (3, "x"), (3, "x")], "doc_id long, text string")).collect()
