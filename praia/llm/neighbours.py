@@ -88,15 +88,16 @@ def _usable(vector: Column, size: int) -> Column:
 
 
 def _rank_block(queries: pd.DataFrame, rows: pd.DataFrame, codes: Codes, k: int) -> pd.DataFrame:
-    """The ``k`` best rows of a block for each query, by inner product and then id."""
-    empty = {"query_id": [], "ids": [], "scores": []}
+    """The ``k`` best rows of a block for each distinct query, by inner product and then id."""
+    empty = {"query_id": [], "query_row": [], "ids": [], "scores": []}
+    queries = queries.drop_duplicates("row")
     if not len(queries) or not len(rows):
         return pd.DataFrame(empty)
     rows = rows.sort_values("vec_id", kind="stable")
     ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy()).astype(np.float64)
     index = BlockIndex(codes.encode(vectors))
     asked = np.stack(queries["vector"].to_numpy()).astype(np.float64)
-    for query_id, vector, code in zip(queries["vec_id"], asked, codes.encode(asked)):
+    for query_id, row, vector, code in zip(queries["vec_id"], queries["row"], asked, codes.encode(asked)):
         places = index.within(code, codes.radius)
         places = places[ids[places] != query_id]
         if len(places) < k:  # too few codes so near: the whole block is ranked
@@ -104,6 +105,7 @@ def _rank_block(queries: pd.DataFrame, rows: pd.DataFrame, codes: Codes, k: int)
         scores = np.einsum("ij,j->i", vectors[places], vector)
         best = np.argsort(-scores, kind="stable")[:k]
         empty["query_id"].append(query_id)
+        empty["query_row"].append(row)
         empty["ids"].append(ids[places[best]])
         empty["scores"].append(scores[best])
     return pd.DataFrame(empty)
@@ -117,7 +119,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, sample_rows: int =
     radius, and gets ``k`` of them, or all rows if there are fewer.  Rows
     without id, and vectors that are missing, zero, of another length than most
     or with missing or non-finite parts, take no part.  Rows that repeat an id
-    are candidates each, and ask once each.
+    are candidates each, and ask once each, with ranks of their own; rows that
+    repeat the vector too ask once together.
     """
     lengths = vectors.groupBy(F.size("embedding").alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").first()
     size = lengths.n if lengths else 0
@@ -135,15 +138,16 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, sample_rows: int =
     blocks, chunks = -(-counts[0] // BLOCK_ROWS), max(1, -(-counts[1] // QUERY_ROWS))
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        return df.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int").alias(own),
+        row = F.xxhash64("vec_id", "vector")
+        return df.select("vec_id", "vector", row.alias("row"), F.pmod(row, F.lit(parts)).cast("int").alias(own),
                          F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     asking = dealt(rows.where("asks"), "chunk", chunks, "block", blocks)
-    known = dealt(rows, "block", blocks, "chunk", chunks)
+    known = dealt(rows, "block", blocks, "chunk", chunks).drop("row")
     best = asking.groupBy("block", "chunk").cogroup(known.groupBy("block", "chunk")).applyInPandas(
-        lambda q, r: _rank_block(q, r, codes, k), "query_id long, ids array<long>, scores array<double>")
-    pairs = best.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("x"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("x.scores"), "x.ids"))
+        lambda q, r: _rank_block(q, r, codes, k), "query_id long, query_row long, ids array<long>, scores array<double>")
+    pairs = best.select("query_id", "query_row", F.explode(F.arrays_zip("ids", "scores")).alias("x"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "query_row").orderBy(F.desc("x.scores"), "x.ids"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("x.ids").alias("vec_id"), F.col("x.scores").alias("score"))
 

@@ -51,3 +51,12 @@ def test_odd_vectors_and_few_candidates(spark):
     got = nb.nearest(spark.createDataFrame([(i, v, 0) for i, v in rows], SCHEMA), F.col("vec_id") % 20 == 0)
     assert found(got) == {0: [1, 2, 40], 40: [1, 0, 2]}
     assert nb.nearest(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_repeated_queries_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=8).tolist(), 0) for i in range(1, 20)] + [(20, [1.0] * 8, 0)] * 2
+    assert found(nb.nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 20, k=6))[20] == \
+        found(nb.nearest(spark.createDataFrame(rows[:-1], SCHEMA), F.col("vec_id") == 20, k=6))[20]
+    other = nb.nearest(spark.createDataFrame([*rows, (20, [-1.0] * 8, 0)], SCHEMA), F.col("vec_id") == 20, k=6)
+    assert sorted(r["rank"] for r in other.collect()) == sorted([*range(1, 7)] * 2)
