@@ -30,9 +30,10 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group; rows without id have no group to speak for and stay."""
-    groups = simhash.near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group, also where rows repeat an id or have none; of equal rows one stays."""
+    keyed = docs.withColumn("_key", mixing.row_key())
+    kept = keyed.join(simhash.first_of_each_group(keyed, "_key"), "_key", "left_semi")
+    return kept.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -51,14 +51,14 @@ def simhash(text: bytes, words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(ones * 2 > len(hashes)).tobytes(), "big")
 
 
-def with_fingerprint(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed long) of every row."""
+def with_fingerprint(documents: DataFrame, words: int = SHINGLE_WORDS, also: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, fingerprint`` (the 64 bits as a signed long) of every row, and the long columns named in ``also``."""
     def rows(batch: pa.RecordBatch) -> dict:
         prints = np.array([simhash(t, words) for t in batch.column("text").to_pylist()], np.uint64)
-        return {"doc_id": batch.column("doc_id"), "fingerprint": prints.view(np.int64)}
+        return {"doc_id": batch.column("doc_id"), "fingerprint": prints.view(np.int64)} | {c: batch.column(c) for c in also}
 
-    return arrow_map(documents.select(F.col("doc_id").cast("long").alias("doc_id"), utf8()), rows,
-                     "doc_id long, fingerprint long")
+    return arrow_map(documents.select(F.col("doc_id").cast("long").alias("doc_id"), utf8(), *also), rows,
+                     ", ".join(f"{c} long" for c in ("doc_id", "fingerprint", *also)))
 
 
 def _near(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,6 +167,19 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, max_
     return marked.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def first_of_each_group(documents: DataFrame, key: str) -> DataFrame:
+    """``key`` of one row for every near-duplicate group: the smallest id, then the smallest key; missing ids come last.
+
+    ``documents`` holds ``doc_id, text`` and a long column named by ``key``.
+    """
+    marked = stored(with_fingerprint(documents, also=(key,)), "fingerprints")
+    firsts = marked.groupBy("fingerprint").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", key)).alias("first"))
+    groups = connected_components(near_fingerprints(firsts.select("fingerprint")))
+    named = firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return named.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select(f"first.{key}")
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document, with its fingerprint as 16 hexadecimal digits."""
     groups = near_duplicate_groups(table(spark, tables_dir, "documents"))

@@ -39,3 +39,14 @@ def test_stages(spark, tmp_path):
     assert ids["mixing"] == ids["packing"] == ids["near_duplicates"]
     assert len(kept["mixing"]) >= len(kept["near_duplicates"])
     assert cp.run(spark, str(tmp_path)).count() == len(kept["packing"])
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(5)
+    one, two, three, four = (" ".join("".join(rng.choices("abdeiokl", k=6)) for _ in range(60)) for _ in range(4))
+    rows = [(1, one), (1, one), (2, one), (None, one), (2, two), (None, three), (None, three), (1, four)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    got = cp.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in got.collect()} == {(1, one), (2, two), (None, three), (1, four)}
+    assert got.count() == 4
