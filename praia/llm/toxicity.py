@@ -39,7 +39,8 @@ NEGATIONS = "not never no nobody neither without nunca nadie jamais personne nic
 REPORTS = "said says wrote quoted claimed called allegedly dijo dicen sagte schrieb disait écrit".split()
 
 _WORD = re.compile(r"\w+")
-_CLAUSE_END = re.compile(r"[.!?;:\n]")
+_CLAUSE_MARKS = ".!?;:\n"
+_CLAUSE_END = re.compile(f"[{_CLAUSE_MARKS}]")
 
 
 @dataclass(frozen=True)
@@ -106,8 +107,7 @@ class Lexicon:
         for hit in self.finder.finditer(text):
             if hit.start() < done:
                 continue
-            start = max((m.end() for m in _CLAUSE_END.finditer(text, max(done, hit.start() - 400), hit.start())),
-                        default=max(done, hit.start() - 400))
+            start = max(done, *(text.rfind(mark, done, hit.start()) + 1 for mark in _CLAUSE_MARKS))
             end = _CLAUSE_END.search(text, hit.end())
             done = end.end() if end else len(text)
             state, total = (0,) * 5, 0.0

@@ -17,6 +17,8 @@ def test_clauses_weigh_targets_negation_and_reports():
     assert one("you there. hurt") == 0  # the target stands in another clause
     assert one("nothing of the kind, you") == 0
     assert words.score(None) == words.score("") < 0.5
+    calm = "calm " * 200  # a clause is read from its beginning, however long
+    assert words.clauses(f"so. you {calm}idiot") == words.clauses("you idiot") != words.clauses("idiot")
 
 
 def made_up(rng, toxic):
