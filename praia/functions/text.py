@@ -52,6 +52,10 @@ def clean_line(line: Column) -> Column:
     return F.when(F.endswith(t, F.lit(",")), F.substring(t, F.lit(1), F.length(t) - 1)).otherwise(t)
 
 
+def _has_number_token(text: Column) -> Column:
+    return text.contains("NaN") | text.contains("Infinity")
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object and nothing else.
 
@@ -60,11 +64,12 @@ def is_json_object(text: Column) -> Column:
     text (a closing bracket too) fail or give another length.  Quotes must be
     double.  The bare ``NaN`` / ``Infinity`` number tokens the feed emits are
     accepted by substituting a plain number for the check only (inside strings
-    the substitution cannot change validity).
+    the substitution cannot change validity).  Regular expressions run only on
+    the few texts that hold such a token or an apostrophe.
     """
-    lenient = F.regexp_replace(text, "NaN|Infinity", "0")
+    lenient = F.when(_has_number_token(text), F.regexp_replace(text, "NaN|Infinity", "0")).otherwise(text)
     wrapped = F.concat(F.lit("["), lenient, F.lit(",0]"))
-    single_quotes = F.regexp_replace(text, JSON_STRING, "").contains("'")
+    single_quotes = F.when(text.contains("'"), F.regexp_replace(text, JSON_STRING, "").contains("'")).otherwise(False)
     return F.coalesce(F.startswith(text, F.lit("{")) & (F.json_array_length(wrapped) == 2) & ~single_quotes, F.lit(False))
 
 
@@ -75,12 +80,13 @@ def mark_number_tokens(text: Column, tokens: str = MISSING_NUMBER) -> Column:
     """
     # Strings are matched first, so that their content is never touched.
     found = F.regexp_replace(text, f"({JSON_STRING})|({tokens})", "$1\u0001$2\u0001")
-    return F.regexp_replace(F.replace(found, F.lit("\u0001\u0001"), F.lit("")), "\u0001([^\u0001]+)\u0001", r'"\\u0001$1"')
+    marked = F.regexp_replace(F.replace(found, F.lit("\u0001\u0001"), F.lit("")), "\u0001([^\u0001]+)\u0001", r'"\\u0001$1"')
+    return F.when(_has_number_token(text), marked).otherwise(text) if tokens == MISSING_NUMBER else marked
 
 
 def restore_number_tokens(text: Column, tokens: str = MISSING_NUMBER) -> Column:
     """Undo :func:`mark_number_tokens` on written JSON."""
-    return F.regexp_replace(text, r'"\\u0001(' + tokens + ')"', "$1")
+    return F.when(text.contains("\\u0001"), F.regexp_replace(text, r'"\\u0001(' + tokens + ')"', "$1")).otherwise(text)
 
 
 def numeral_text(c: Column) -> Column:

@@ -12,6 +12,7 @@ from praia.functions.geo import Shoreline
 from praia.jobs import layers
 from praia.jobs.extract import extract_run
 from praia.jobs.refresh import refresh
+from praia.plans.raw_audit import include_fields
 from praia.sources.paged import HttpFetch
 
 
@@ -27,9 +28,9 @@ def parser() -> argparse.ArgumentParser:
             p.add_argument("--date", type=dt.date.fromisoformat, required=True, help="run date, YYYY-MM-DD")
         return p
 
-    extract = job("extract", "fetch one run date from the listings API and land it", "url", "log", "raw")
+    extract = job("extract", "fetch one run date from the listings API and land it", "url", "lake")
     extract.add_argument("--searches", type=json.loads, required=True, help='JSON: {"search id": {"parameter": "value"}}')
-    extract.add_argument("--pause-seconds", type=float, default=1.0, help="wait between two pages of a search")
+    extract.add_argument("--pause-seconds", type=float, default=4.0, help="wait between two pages of a search")
     extract.add_argument("--offset-cap", type=int, help="last offset to ask for")
     flatten = job("flatten", "flatten one date's raw objects into Parquet", "source", "dest")
     flatten.add_argument("--rejects", help="folder for lines that are not records")
@@ -42,8 +43,11 @@ def main(argv: list[str] | None = None) -> None:
     a = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"praia-{a.job}").getOrCreate()
     if a.job == "extract":
-        extract_run(spark, HttpFetch(a.url, a.searches), list(a.searches), a.date, a.log, a.raw, a.offset_cap,
-                    pause_seconds=a.pause_seconds)
+        fetch = HttpFetch(a.url, a.searches, include_fields())
+        standing = extract_run(spark, fetch, list(a.searches), a.date, a.lake, a.offset_cap, a.pause_seconds)
+        left = {r.search_id: r.resume_offset for r in standing.where("not complete").collect()}  # a row per search
+        if left:
+            raise SystemExit(f"run {a.date} is incomplete; run it again to resume at {left}")
     elif a.job == "flatten":
         layers.flatten_date(spark, a.source, a.dest, a.date, a.rejects)
     elif a.job == "curate":

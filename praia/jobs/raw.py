@@ -28,6 +28,9 @@ def land_replies(pages: DataFrame, dest_root: str, offset_cap: int | None = None
     longer has records leaves no folder behind.  Dates whose requests all
     failed keep what was landed before.
     """
+    spark = pages.sparkSession
+    # The layer can be read even if nothing was ever accepted.
+    spark.createDataFrame([], "value string").write.mode("append").text(dest_root)
     runs = accepted_replies(pages, offset_cap).where("run_date is not null").select("run_date").distinct()
     replace_dates(landed_records(pages, offset_cap), sorted(r.run_date for r in runs.collect()), dest_root)
 
@@ -52,7 +55,8 @@ def replace_dates(records: DataFrame, dates: list[dt.date], dest_root: str) -> N
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Landed raw records back as ``extracted_date, search, record``."""
-    return spark.read.text(root).select("extracted_date", "search", F.col("value").alias("record"))
+    kinds = "value string, extracted_date date, search string"  # search ids keep their spelling
+    return spark.read.schema(kinds).text(root).select("extracted_date", "search", F.col("value").alias("record"))
 
 
 def rewrite_jsonl(lines: DataFrame, dest_root: str) -> None:

@@ -6,7 +6,9 @@
   copies, found with MinHash locality-sensitive hashing and verified with
   the exact Jaccard similarity of their word 3-shingles.
 
-Both use each listing's state on its latest date.
+* ``apartment_offers``: the market of the latest date with such groups merged.
+
+All use each listing's state on its latest date.
 """
 
 from __future__ import annotations
@@ -20,18 +22,18 @@ from praia.functions.geo import is_finite
 from praia.functions.text import nfc, text_key, trim_ws
 from praia.operators.components import connected_components
 from praia.operators.minhash import near_duplicate_pairs, shingle_hashes
-from praia.operators.states import listing_states
+from praia.operators.states import listing_states, states_and_dates
 from praia.sources import raw_lines
 
 
+def _at_last_sight(states: DataFrame) -> DataFrame:
+    """Each listing's state on the latest date it appears, from states per date."""
+    rest = [c for c in states.columns if c != "listing_id"]
+    return states.groupBy("listing_id").agg(F.max_by(F.struct(*rest), "extracted_date").alias("s")).select("listing_id", "s.*")
+
+
 def _latest_states(spark: SparkSession, root: str, **payload: Column) -> DataFrame:
-    """Each listing's state on the latest date it appears."""
-    recs = raw_lines.records(tables.read(spark, root, "landed_lines"))
-    st = listing_states(recs, **payload)
-    cols = list(payload)
-    return st.groupBy("listing_id").agg(F.max_by(F.struct(*cols), "extracted_date").alias("s")).select(
-        "listing_id", *[F.col(f"s.{c}").alias(c) for c in cols]
-    )
+    return _at_last_sight(listing_states(raw_lines.records(tables.read(spark, root, "landed_lines")), **payload))
 
 
 def numeric_order(listing_id: Column) -> Column:
@@ -40,18 +42,27 @@ def numeric_order(listing_id: Column) -> Column:
     return F.struct(dec.isNull().alias("not_numeric"), dec.alias("n"), listing_id.alias("id"))
 
 
-def cross_posted_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Listings describing one apartment, as components of shared address or position."""
+def _place_fields() -> dict[str, Column]:
+    """What tells one apartment from another."""
     d = F.col("doc")
-    st = _latest_states(
-        spark, root,
+    return dict(
         area=jv.number(jv.at(d, "$.listing.usableAreas[0]"), "double"),
         city=jv.text(d, "$.listing.address.city"),
         street=jv.text(d, "$.listing.address.street"),
         number=jv.text(d, "$.listing.address.streetNumber"),
         lat=jv.json_number(jv.at(d, "$.listing.address.point.lat")),
         lon=jv.json_number(jv.at(d, "$.listing.address.point.lon")),
-    ).where(F.col("area").isNotNull())
+    )
+
+
+def cross_posted_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Listings describing one apartment, as components of shared address or position."""
+    return posted_groups(_latest_states(spark, root, **_place_fields()))
+
+
+def posted_groups(states: DataFrame) -> DataFrame:
+    """``listing_id, group_id, size`` of listings with equal area that share an address or an exact position."""
+    st = states.where(F.col("area").isNotNull())
     st = st.select(
         numeric_order(F.col("listing_id")).alias("node"), "area",
         text_key(F.col("city")).alias("city_key"), text_key(F.col("street")).alias("street_key"),
@@ -81,6 +92,28 @@ def cross_posted_groups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def apartment_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Every apartment on the latest date once, with its adverts, advertisers, price range and cheapest advert.
+
+    Adverts of one apartment are those that :func:`posted_groups` joins over all
+    dates.  Prices of zero or less and prices that are not numbers count as missing.
+    """
+    d = F.col("doc")
+    price = raw_lines.first_offer_price(d)
+    by_date, dates = states_and_dates(
+        raw_lines.records(tables.read(spark, root, "landed_lines")),
+        **_place_fields(), account=raw_lines.account_id(d), price=F.when(price > 0, price))
+    latest = dates.agg(F.max("extracted_date").alias("extracted_date"))
+    adverts = by_date.join(F.broadcast(latest), "extracted_date").select("listing_id", "account", "price")  # one date
+    known = adverts.join(posted_groups(_at_last_sight(by_date)), "listing_id", "left")
+    cheapest = F.min(F.when(F.col("price").isNotNull(), F.struct("price", "listing_id")))
+    return known.groupBy(F.coalesce("group_id", "listing_id").alias("apartment_id")).agg(
+        F.count("*").alias("adverts"), F.countDistinct("account").alias("advertisers"),
+        cheapest.alias("low"), F.max("price").alias("max_price"),
+    ).select("apartment_id", "adverts", "advertisers", F.col("low.price").alias("min_price"), "max_price",
+             F.col("low.listing_id").alias("cheapest_id"))
+
+
 def duplicate_descriptions(spark: SparkSession, root: str, min_jaccard: float = 0.8,
                            bands: int = 16, rows_per_band: int = 8) -> DataFrame:
     """Pairs of listings whose descriptions are near copies (exact Jaccard ≥ ``min_jaccard``)."""

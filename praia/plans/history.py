@@ -158,6 +158,31 @@ def market_supply_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def listing_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of listings still on the market after each number of months, per city (Kaplan-Meier estimate).
+
+    Listings of the first snapshot are left out, as nobody knows when they
+    started; those still listed on the last one count as at risk up to their
+    present age, but not as gone.
+    """
+    states, dates = states_and_dates(_records(spark, root), city=jv.text(F.col("doc"), "$.listing.address.city"))
+    last = dates.agg(F.max("idx").alias("last_idx"))
+    lives = states.join(dates, "extracted_date").groupBy("listing_id").agg(
+        F.min("idx").alias("first"), F.max("idx").alias("last"), F.min_by("city", "idx").alias("city")).where("first > 0")
+    ages = lives.join(F.broadcast(last), F.lit(True)).groupBy(  # one row
+        text_key(F.col("city")).alias("city_key"), (F.col("last") - F.col("first") + 1).alias("month")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("last") < F.col("last_idx")).alias("gone"))
+    every_month = ages.groupBy("city_key").agg(F.max("month").alias("top")).select(
+        "city_key", F.explode(F.sequence(F.lit(1), F.col("top").cast("int"))).alias("month"))
+    counts = null_safe_join(every_month, ages, ("city_key", "month"), "left").fillna(0, ["n", "gone"])
+    # Rows per city are bounded by the number of snapshot dates.
+    by_month = Window.partitionBy("city_key").orderBy("month")
+    at_risk = F.sum("n").over(by_month.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return counts.withColumn("at_risk", at_risk).select(
+        "city_key", "month", "at_risk", "gone",
+        F.product(1 - F.col("gone") / F.col("at_risk")).over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("survival"))
+
+
 def rental_yield(spark: SparkSession, root: str) -> DataFrame:
     """Median gross rental yield per city key and date, from listings offered both ways."""
     recs = _records(spark, root)

@@ -101,3 +101,29 @@ def pending_refresh(objects: DataFrame, lake_root: str | None = None, landed_par
 def snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Dates each lake still has to bring from raw to curated."""
     return pending_refresh(_objects(spark, root))
+
+
+def cleanup_plan(objects: DataFrame) -> DataFrame:
+    """``object_uri, action, target_uri, size_bytes`` of objects that stand in the wrong place or are left over.
+
+    Raw objects uploaded without their stage folder are to ``move`` where the
+    jobs read them; if an object stands there already, they are copies to
+    ``delete`` or, where sizes differ, cases for ``review``.  Objects below a
+    ``_temporary`` folder of a stage are leftovers of failed writes to ``delete``.
+    The plan changes nothing in the lake.
+    """
+    u = F.col("object_uri")
+    dated = "extracted_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+[.]json$"
+    is_date = F.try_to_date(F.regexp_extract(u, "^[^:/]+://[^/]*/" + dated, 1), "yyyy-MM-dd").isNotNull()
+    stray = objects.where(is_date).select("object_uri", "size_bytes", F.regexp_replace(u, "^([^:/]+://[^/]*/)", "$1raw/").alias("target_uri"))
+    there = objects.groupBy(u.alias("target_uri")).agg(F.max("size_bytes").alias("there"))
+    action = F.when(F.col("there").isNull(), "move").when(F.col("there") == F.col("size_bytes"), "delete").otherwise("review")
+    misplaced = stray.join(there, "target_uri", "left").select("object_uri", action.alias("action"), "target_uri", "size_bytes")
+    leftovers = staged_objects(objects).where(F.concat(F.lit("/"), "rest").contains("/_temporary/"))
+    return misplaced.unionByName(leftovers.select(
+        "object_uri", F.lit("delete").alias("action"), F.lit(None).cast("string").alias("target_uri"), "size_bytes"))
+
+
+def lake_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """What to move, delete or look at in the lake."""
+    return cleanup_plan(_objects(spark, root))

@@ -298,6 +298,13 @@ MASK_LISTING = (
 MASK_ACCOUNT = ("id", "name", "logoUrl", "licenseNumber", "showAddress", "phones")
 
 
+def include_fields(top=MASK_TOP, listing=MASK_LISTING, account=MASK_ACCOUNT) -> str:
+    """The field mask as a request parameter of the listings API."""
+    nested = {"listing": listing, "account": account}
+    fields = [f"{name}({','.join(nested[name])})" if name in nested else name for name in top]
+    return f"search(result(listings({','.join(fields)})),totalCount)"
+
+
 def field_mask_column(text: Column, top=MASK_TOP, listing=MASK_LISTING, account=MASK_ACCOUNT) -> Column:
     """Each record pruned to the requested nested fields, as JSON text.
 

@@ -41,15 +41,21 @@ Fetch = Callable[[str, dt.date, int, int], tuple[int, "str | None"]]
 
 @dataclass(frozen=True)
 class HttpFetch:
-    """GET requests to ``url``; ``searches`` gives each search's parameters, such as its scope and field mask."""
+    """GET requests to ``url``.
+
+    Every request sends the search's scope (its parameters in ``searches``),
+    the field mask as ``includeFields`` if there is one, and ``from`` and ``size``.
+    """
 
     url: str
     searches: dict[str, dict[str, str]]
+    field_mask: str | None = None
     headers: dict[str, str] = field(default_factory=dict)
     timeout_s: float = 30.0
 
     def __call__(self, search_id: str, run_date: dt.date, offset: int, size: int) -> tuple[int, str | None]:
-        query = urlencode({**self.searches[search_id], "from": offset, "size": size}, doseq=True)
+        mask = {"includeFields": self.field_mask} if self.field_mask else {}
+        query = urlencode({**self.searches[search_id], **mask, "from": offset, "size": size}, doseq=True)
         try:
             with urlopen(Request(f"{self.url}?{query}", headers=self.headers), timeout=self.timeout_s) as reply:
                 return reply.status, reply.read().decode("utf-8")
