@@ -10,6 +10,7 @@ from these numbers alone and are recomputed in the tasks, never gathered.
 
 from __future__ import annotations
 
+import logging
 import string
 import zlib
 from dataclasses import dataclass
@@ -22,10 +23,13 @@ from pyspark.sql import functions as F
 
 from praia.llm.common import arrow_map, stored, table
 
+log = logging.getLogger(__name__)
+
 SAMPLE_ROWS = 5_000  # labelled documents that the classifier is trained on, at most
 FEATURES = 1 << 10
 STEPS = 30
 TOLERANCE = 1e-4  # of the total, for every domain
+REPORTED = 1e-2  # a larger miss is reported
 QUALITY_TARGETS = {"high": 0.9, "low": 0.1}
 
 
@@ -98,11 +102,15 @@ def _rates(tokens: np.ndarray, member: np.ndarray, pulls: np.ndarray, low: float
 def fit_rates(rows: DataFrame, targets: np.ndarray, low: float, high: float, steps: int = STEPS) -> np.ndarray:
     """Gradient steps whose projected sum gives ``rows`` (``tokens, member``) rates that meet ``targets``.
 
-    The misfit is the squared distance between the domains' shares of expected
-    tokens and their targets.  Its gradient is scaled by the curvature over the
-    rates that are free to move, so a few steps are enough.
+    The misfit is the squared distance between the domains' expected tokens and
+    their targets.  These start as shares of all tokens and grow as far as the
+    lower bound asks for: a domain that cannot shrink makes the others grow.
+    The gradient is scaled by the curvature over the rates that are free to
+    move, so a few steps are enough.  If the shares still miss their targets,
+    which only bounds or domains without documents can cause, a warning says so.
     """
-    n, pulls, best, least = len(targets), np.empty((0, len(targets))), None, np.inf
+    n, pulls, best, least, size = len(targets), np.empty((0, len(targets))), None, np.inf, 0.0
+    wanted = targets > 0
     while len(pulls) <= steps:
         def totals(batch: pa.RecordBatch, pulls: np.ndarray = pulls) -> dict:
             tokens = batch.column("tokens").to_numpy().astype(float)
@@ -117,14 +125,19 @@ def fit_rates(rows: DataFrame, targets: np.ndarray, low: float, high: float, ste
         held = np.array([sums.get(i, 0.0) for i in range(n)])
         if not held.sum():
             return pulls
-        apart = held / held.sum() - targets
-        miss = float(np.abs(apart).max())
+        miss = float(np.abs(held / held.sum() - targets).max())
         if miss < least:
             best, least = pulls, miss
         if miss <= TOLERANCE:
             break
-        curve = np.array([sums.get(n + i, 0.0) for i in range(n * n)]).reshape(n, n) / held.sum()
-        pulls = np.vstack([pulls, np.linalg.solve(curve + 1e-3 * np.eye(n), apart)])
+        if not len(pulls):
+            size = max(held.sum(), float((low * held[wanted] / targets[wanted]).max()))
+        elif low > 0:
+            size = max(size, float((held[wanted] / targets[wanted]).max()))
+        curve = np.array([sums.get(n + i, 0.0) for i in range(n * n)]).reshape(n, n)
+        pulls = np.vstack([pulls, np.linalg.solve(curve + 1e-6 * held.sum() * np.eye(n), held - targets * size)])
+    if least > REPORTED:
+        log.warning("mixing misses its target shares by up to %.3f", least)
     return best
 
 
@@ -133,16 +146,17 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float], low: float = 0.0, high: float = 4.0) -> DataFrame:
+def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float], low: float = 0.0, high: float = np.inf) -> DataFrame:
     """``doc_id, key, tokens, member, rate, copies`` for every row of ``documents`` (``doc_id, text``).
 
     ``labels`` (``doc_id, domain``) teach the domains named in ``targets``,
     whose weights are scaled to sum to one; ``member`` holds each domain's
     probability, in alphabetical order.  ``rate`` lies between ``low`` and
-    ``high``; ``copies`` is its whole part, plus one with the chance of its
+    ``high``, which is open unless given; ``copies`` is its whole part, plus one with the chance of its
     fraction, drawn by a hash of the row.  Tokens are words between white
     space; a missing or empty text has none.  Targets out of reach within the
-    bounds are met as nearly as the steps allow.  ``key`` is ``row_key()``.
+    bounds are met as nearly as the steps allow, and reported.  An empty table
+    gives an empty result.  ``key`` is ``row_key()``.
     """
     names = tuple(sorted(targets))
     goal = np.array([targets[n] for n in names], float)

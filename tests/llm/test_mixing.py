@@ -27,7 +27,7 @@ def tables(spark):
 def test_expected_tokens_meet_targets(tables, low):
     docs, labelled, domain = tables
     got = mx.mix(docs, labelled, {"sea": 1, "hill": 1}, low=low).collect()
-    assert len(got) == 902 and all(low <= r.rate <= 4 and r.copies in (int(r.rate), int(r.rate) + 1) for r in got)
+    assert len(got) == 902 and all(low <= r.rate and r.copies in (int(r.rate), int(r.rate) + 1) for r in got)
     soft = np.array([np.array(r.member) * r.rate * r.tokens for r in got]).sum(0)
     assert abs(soft[0] / soft.sum() - 0.5) < 1e-3  # domains in alphabetical order
     right = np.mean([(r.member[1] > 0.5) == (domain[r.doc_id] == "sea") for r in got if r.doc_id in domain and r.doc_id >= 300])
@@ -36,6 +36,20 @@ def test_expected_tokens_meet_targets(tables, low):
     assert 0.8 < taken["sea"] / taken["hill"] < 1.25
 
 
+@pytest.mark.parametrize("low", [0.0, 1.0])
+def test_a_small_domain_can_fill_most_of_the_mix(tables, low):
+    docs, labelled, _ = tables
+    got = mx.mix(docs, labelled, {"sea": 0.05, "hill": 0.95}, low=low).collect()  # a third of the documents are hills
+    soft = np.array([np.array(r.member) * r.rate * r.tokens for r in got]).sum(0)
+    assert abs(soft[0] / soft.sum() - 0.95) < 1e-3 and min(r.rate for r in got) >= low
+
+
+def test_targets_out_of_reach_are_reported(tables, caplog):
+    docs, labelled, _ = tables
+    mx.mix(docs, labelled, {"sea": 0.05, "hill": 0.95}, low=1.0, high=2.0)
+    assert "misses its target" in caplog.text
+
+
 def test_no_labels_and_no_rows(spark, tables):
     docs, labelled, _ = tables
     got = mx.mix(docs, labelled.limit(0), {"sea": 1, "hill": 1}).collect()
