@@ -4,7 +4,9 @@ Documents are ordered by (hash of the text, ``doc_id``), so equal texts are
 neighbours.  The borders between shards are searched in that order: every
 round counts, in all partitions at once, the exact bytes below a set of
 candidate keys and narrows each border's interval, until each border meets
-its tolerance.  Only then are the documents exchanged, once.
+its tolerance.  Only then are the documents exchanged, once, in parts of
+bounded size that number their own rows; the counts of earlier parts, known
+from the keys alone, make the numbers of a shard gapless.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ SHARDS = 16
 TOLERANCE = 0.01  # of a shard's bytes, either way
 GROUP_SHARE = 0.05  # equal texts up to this share of a shard stay together
 PROBES = 15  # candidate keys a border and round
+PART_BYTES = 64 << 20  # documents that one task numbers, about
 
 _SMALLEST = -(2**63)
+_PART, _BEFORE = "__shard_part", "__rows_before"  # names no table has
 
 
 def _row_size() -> Column:
@@ -104,19 +108,28 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     Shards hold near-equal bytes.  Equal texts share a shard unless their group
     alone is a notable part of one; such a group is split between ids.  A
     missing text has no bytes, a missing id sorts first, and repeated rows take
-    a slot each.  An empty table gives an empty result; columns named like the
+    a slot each; slots follow no order of their own.  An empty table gives an empty result; columns named like the
     results are replaced.
     """
     text_hash, doc_id = _order()
     docs = documents.drop("shard", "slot")
     sizes = stored(docs.select(text_hash.alias("hash"), doc_id.alias("id"), _row_size().alias("size")), "shard-keys")
     hashes, ids = _split([min(b, (1 << 128) - 1) for b in find_borders(sizes, shards)])
-    shard = F.lit(0)
-    for h, i in zip(hashes.tolist(), ids.tolist()):
-        shard = shard + ((text_hash > h) | ((text_hash == h) & (doc_id >= i))).cast("int")
-    placed = docs.withColumn("shard", shard)
-    slot = F.row_number().over(Window.partitionBy("shard").orderBy(text_hash, doc_id)) - 1
-    return placed.withColumn("slot", slot.cast("long"))
+    parts = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // (shards * PART_BYTES)
+
+    def placed(rows: DataFrame, row_hash: Column, row_id: Column) -> DataFrame:
+        shard = F.lit(0)
+        for h, i in zip(hashes.tolist(), ids.tolist()):
+            shard = shard + ((row_hash > h) | ((row_hash == h) & (row_id >= i))).cast("int")
+        return rows.withColumns({"shard": shard, _PART: F.pmod(F.xxhash64(row_hash, row_id), F.lit(parts)).cast("int")})
+
+    counts = placed(sizes, F.col("hash"), F.col("id")).groupBy("shard", _PART).agg(F.count("*").alias(_BEFORE))
+    earlier = Window.partitionBy("shard").orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)  # one row per part
+    before = counts.withColumn(_BEFORE, F.coalesce(F.sum(_BEFORE).over(earlier), F.lit(0)))
+    inside = F.row_number().over(Window.partitionBy("shard", _PART).orderBy(text_hash, doc_id)) - 1
+    numbered = placed(docs, text_hash, doc_id).withColumn("slot", inside)
+    return numbered.join(before, ["shard", _PART]).select(
+        *docs.columns, "shard", (F.col("slot") + F.col(_BEFORE)).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
