@@ -1,11 +1,11 @@
 """Great-circle distances and the nearest beach point.
 
-``haversine_m`` is a plain column expression.  A shoreline of ordinary size
-(hundreds of points) is kept in numpy arrays, and an Arrow-batched pandas UDF
-scans it for each task's own rows, with no shuffle.  Beyond
-``MAX_IN_MEMORY`` points the search is a series of joins instead, which
-follow ever smaller boxes towards the nearest point.  Both give the same
-answers.
+``haversine_m`` is a plain column expression.  The nearest point is found
+through nested boxes: of the boxes around a position only those that may hold
+its nearest point are opened, so few points are compared.  A shoreline of
+checked size is sent to the tasks as such a tree, and an Arrow-batched pandas
+UDF searches it for each task's own rows, with no shuffle.  Beyond
+``MAX_IN_MEMORY`` points the same search runs as a series of joins.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ BOX_SIDES = (1 / 2, 1 / 16, 1 / 128, 1 / 1024, 1 / 8192)
 # Rounding allowance when boxes are compared, in earth radii (6 mm).
 _SLACK = 1e-9
 
-# Points compared per numpy block, to bound the block's matrix size.
-_BLOCK_CELLS = 4_000_000
+# Points in the smallest boxes of the tree, at most.
+LEAF_POINTS = 16
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_m: float = EARTH_RADIUS_M) -> Column:
@@ -93,11 +93,58 @@ def nearest_by_boxes(points: DataFrame, landmarks: DataFrame, radius_m: float =
     return best.select("lat", "lon", "best.landmark_id", F.col("best.d").alias("distance_m"))
 
 
+def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    phi, lmb = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(phi) * np.cos(lmb), np.cos(phi) * np.sin(lmb), np.sin(phi)], axis=1)
+
+
+class PointTree:
+    """Points on the globe in nested boxes, each level halving those of the one above."""
+
+    def __init__(self, ids: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> None:
+        place, order = _unit_vectors(lat, lon), np.arange(len(ids))
+        self.starts = [np.array([0, len(ids)])]
+        while np.diff(self.starts[-1]).max() > LEAF_POINTS:
+            edges = self.starts[-1]
+            low, high = (f.reduceat(place[order], edges[:-1]) for f in (np.minimum, np.maximum))
+            node = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+            order = order[np.lexsort((place[order, np.argmax(high - low, axis=1)[node]], node))]  # along the longest side
+            self.starts.append(np.unique(np.concatenate([edges, (edges[:-1] + edges[1:]) // 2])))
+        self.boxes = [tuple(f.reduceat(place[order], e[:-1]) for f in (np.minimum, np.maximum)) for e in self.starts]
+        self.ids, self.lat, self.lon = ids[order], np.radians(lat[order]), np.radians(lon[order])
+
+    def nearest(self, lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Id of the nearest point to each position (ties: the lowest), the haversine of the distance, and the number of comparisons."""
+        place, phi, lmb = _unit_vectors(lat, lon), np.radians(lat), np.radians(lon)
+        row, node, compared = np.arange(len(lat)), np.zeros(len(lat), np.int64), 0
+        for above, edges, (low, high) in zip(self.starts, self.starts[1:], self.boxes[1:]):
+            inner = np.searchsorted(edges, above)  # boxes of this level in each one above
+            row, node = _opened(row, inner[node], inner[node + 1])
+            here = place[row]
+            gap = np.linalg.norm(np.maximum(np.maximum(low[node] - here, here - high[node]), 0), axis=1)
+            reach = np.linalg.norm(np.maximum(np.abs(here - low[node]), np.abs(here - high[node])), axis=1)
+            best = np.full(len(lat), np.inf)
+            np.minimum.at(best, row, reach)
+            near = gap <= best[row] + _SLACK
+            row, node, compared = row[near], node[near], compared + len(row)
+        row, point = _opened(row, self.starts[-1][node], self.starts[-1][node + 1])
+        h = np.sin((self.lat[point] - phi[row]) / 2) ** 2 + np.cos(phi[row]) * np.cos(self.lat[point]) * np.sin((self.lon[point] - lmb[row]) / 2) ** 2
+        order = np.lexsort((self.ids[point], h, row))
+        first = order[np.searchsorted(row[order], np.arange(len(lat)))]
+        return self.ids[point[first]], h[first], compared + len(row)
+
+
+def _opened(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from ``start`` to before ``end``, beside its row."""
+    count = end - start
+    return np.repeat(row, count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - start, count)
+
+
 class Shoreline:
     """A validated shoreline, from a DataFrame of ``(landmark_id, lat, lon)``.
 
     Fails on an empty table or a point without coordinates.  Up to
-    ``max_in_memory`` points are held as id-ordered numpy arrays.
+    ``max_in_memory`` points are held as a tree.
     """
 
     def __init__(self, landmarks: DataFrame, max_in_memory: int = MAX_IN_MEMORY):
@@ -112,9 +159,8 @@ class Shoreline:
         self._first = (seen.first.lat, seen.first.lon)
         self.in_memory = seen.n <= max_in_memory
         if self.in_memory:
-            pdf = self.landmarks.toPandas().sort_values("landmark_id", kind="stable")
-            self.ids = pdf["landmark_id"].to_numpy(dtype="int64")
-            self.lat, self.lon = pdf["lat"].to_numpy(), pdf["lon"].to_numpy()
+            pdf = self.landmarks.toPandas()
+            self.tree = PointTree(pdf["landmark_id"].to_numpy(dtype="int64"), pdf["lat"].to_numpy(), pdf["lon"].to_numpy())
 
     def first(self) -> tuple[float, float]:
         """Coordinates of the point with the lowest landmark_id."""
@@ -128,46 +174,27 @@ class Shoreline:
         """
         lat, lon = F.col("lat"), F.col("lon")
         if self.in_memory:
-            return rows.withColumn(name, self._scan(lat, lon, radius_m))
+            return rows.withColumn(name, self._search(lat, lon, radius_m))
         found = nearest_by_boxes(rows.where(is_finite(lat) & is_finite(lon)), self.landmarks, radius_m).select(
             F.col("lat").alias("_near_lat"), F.col("lon").alias("_near_lon"), F.struct("landmark_id", "distance_m").alias(name))
         return rows.join(found, (lat == F.col("_near_lat")) & (lon == F.col("_near_lon")), "left").drop("_near_lat", "_near_lon")
 
-    def _scan(self, lat: Column, lon: Column, radius_m: float) -> Column:
-        """The nearest point's struct, by comparing with all points in memory."""
-        ids, phi2 = self.ids, np.radians(self.lat)
-        lmb2 = np.radians(self.lon)
-        cos2 = np.cos(phi2)
-        block = max(1, _BLOCK_CELLS // len(ids))
-        two_r = 2.0 * radius_m
+    def _search(self, lat: Column, lon: Column, radius_m: float) -> Column:
+        """The nearest point's struct, found in the tree."""
+        tree = self.tree
 
         @F.pandas_udf("landmark_id bigint, distance_m double")
         def _nearest(la: pd.Series, lo: pd.Series) -> pd.DataFrame:
-            a = la.to_numpy(dtype="float64", na_value=np.nan)
-            o = lo.to_numpy(dtype="float64", na_value=np.nan)
-            n = len(a)
-            out_id = np.zeros(n, dtype="int64")
-            out_d = np.full(n, np.nan)
-            ok = np.isfinite(a) & np.isfinite(o)
-            idx = np.nonzero(ok)[0]
-            if len(idx):
-                pts = np.stack([a[idx], o[idx]], axis=1)
-                uniq, inv = np.unique(pts, axis=0, return_inverse=True)
-                inv = inv.reshape(-1)
-                best_i = np.empty(len(uniq), dtype="int64")
-                best_h = np.empty(len(uniq))
-                for s in range(0, len(uniq), block):
-                    phi1 = np.radians(uniq[s : s + block, 0])[:, None]
-                    lmb1 = np.radians(uniq[s : s + block, 1])[:, None]
-                    h = np.sin((phi2 - phi1) / 2.0) ** 2 + np.cos(phi1) * cos2 * np.sin((lmb2 - lmb1) / 2.0) ** 2
-                    j = np.argmin(h, axis=1)
-                    best_i[s : s + block] = j
-                    best_h[s : s + block] = h[np.arange(len(j)), j]
-                out_id[idx] = ids[best_i][inv]
-                out_d[idx] = (two_r * np.arcsin(np.sqrt(np.clip(best_h, 0.0, 1.0))))[inv]
-            ids_col = pd.array(out_id, dtype="Int64")
-            ids_col[~ok] = pd.NA
-            return pd.DataFrame({"landmark_id": ids_col, "distance_m": out_d})
+            places = np.stack([x.to_numpy(dtype="float64", na_value=np.nan) for x in (la, lo)], axis=1)
+            ids, distance = pd.array(np.zeros(len(places), "int64"), dtype="Int64"), np.full(len(places), np.nan)
+            ok = np.isfinite(places).all(axis=1)
+            if ok.any():
+                distinct, own = np.unique(places[ok], axis=0, return_inverse=True)
+                found, h, _ = tree.nearest(distinct[:, 0], distinct[:, 1])
+                ids[ok] = found[own.reshape(-1)]
+                distance[ok] = (2.0 * radius_m * np.arcsin(np.sqrt(np.clip(h, 0.0, 1.0))))[own.reshape(-1)]
+            ids[~ok] = pd.NA
+            return pd.DataFrame({"landmark_id": ids, "distance_m": distance})
 
         found = _nearest(lat, lon)
         return F.when(is_finite(lat) & is_finite(lon), found)

@@ -4,11 +4,12 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import lines_df
-from praia.functions.geo import Shoreline, haversine_m
+from praia.functions.geo import PointTree, Shoreline, haversine_m
 from praia.operators.curate import curate
 from praia.operators.flatten import PROCESSED_COLUMNS, flatten_records
 from praia.sources import raw_lines
@@ -144,3 +145,19 @@ def test_joined_shoreline_search_equals_the_scan(spark, spread):
 
     joined = Shoreline(marks, max_in_memory=0)
     assert not joined.in_memory and found(joined) == found(Shoreline(marks))
+
+
+@pytest.mark.parametrize("count", [1, 16, 17, 90, 20_000])
+def test_tree_finds_the_nearest_of_all_points_with_few_comparisons(count):
+    rng = np.random.default_rng(count)
+    marks = np.round(rng.uniform([-90, -180], [90, 180], (count, 2)), 0 if count == 90 else 6)  # whole degrees repeat
+    places = np.concatenate([rng.uniform([-90, -180], [90, 180], (300, 2)), [[90, 0], [0, 180], [0, -180]], marks[:20]])
+    ids = rng.permutation(count)
+    found, h, compared = PointTree(ids, *marks.T).nearest(*places.T)
+    (a, b), (c, d) = np.radians(places.T)[..., None], np.radians(marks.T)
+    every = np.sin((c - a) / 2) ** 2 + np.cos(a) * np.cos(c) * np.sin((d - b) / 2) ** 2
+    best = every.min(axis=1)
+    assert np.allclose(h, best, atol=1e-15)
+    ties = np.where(every <= best[:, None] * (1 + 1e-12), ids, count)
+    assert (np.isin(found, ids)).all() and (found == ties.min(axis=1)).mean() > 0.98  # rounding may tell ties apart
+    assert compared / len(places) < max(250, count / 50)
