@@ -11,6 +11,8 @@ Both replace only the dates they write, so reruns replace instead of appending.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from praia.session import scratch_path
 from praia.sources import raw_lines
 from praia.sources.feed import accepted_replies
 
+DATES_AT_ONCE = 4
+
 
 def land_replies(pages: DataFrame, dest_root: str, offset_cap: int | None = None) -> None:
     """Write every accepted reply's listings under ``<dest>/extracted_date=<run>/search=<id>/``.
@@ -47,10 +51,24 @@ def replace_dates(records: DataFrame, dates: list[dt.date], dest_root: str) -> N
                           F.col("record").alias("value"))
     rows.write.partitionBy("run_date").parquet(stage)
     staged = spark.read.schema(rows.schema).parquet(stage)
-    for date in dates:
+
+    def write(date: dt.date) -> None:
         day = staged.where(F.col("run_date") == F.lit(date)).repartitionByRange(*order).sortWithinPartitions(*order)
-        (day.select("search", "value").write.mode("overwrite").option("partitionOverwriteMode", "static")
-            .partitionBy("search").text(f"{dest_root.rstrip('/')}/extracted_date={date}"))
+        _replace_date(day.select("search", "value"), date, dest_root)
+
+    _side_by_side(write, dates)
+
+
+def _replace_date(rows: DataFrame, date: dt.date, dest_root: str) -> None:
+    """Replace one date's folder by text files, with one folder per value of the first column."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy(rows.columns[0]).text(f"{dest_root.rstrip('/')}/extracted_date={date}"))
+
+
+def _side_by_side(write: Callable[[dt.date], None], dates: list[dt.date]) -> None:
+    """Dates are small next to a cluster: write several at a time."""
+    with ThreadPoolExecutor(DATES_AT_ONCE) as pool:
+        list(pool.map(write, dates))
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -60,22 +78,26 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rewrite_jsonl(lines: DataFrame, dest_root: str) -> None:
-    """Rewrite raw lines as JSON Lines: one folder per source object and date.
+    """Rewrite raw lines as JSON Lines: one folder per source object below its date.
 
     Only records are written (cleaned of byte-order mark, padding and the
-    trailing comma); other lines are left out.  Dates present in ``lines``
-    are replaced, other dates kept.
+    trailing comma); other lines are left out.  Objects are told apart by their
+    whole key.  Dates present in ``lines`` are replaced whole, so an object that
+    is gone from a rerun leaves nothing behind; other dates are kept.  A large
+    object is written by several tasks.
     """
-    recs = raw_lines.records(lines).select(
-        "extracted_date",
-        F.regexp_extract("object_key", r"([^/]*)$", 1).alias("object"),
-        F.col("text").alias("value"),
-    )
-    (recs.repartition("extracted_date", "object").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("extracted_date", "object").text(dest_root))
+    spark, stage = lines.sparkSession, scratch_path(lines.sparkSession, "rewrite")
+    spark.createDataFrame([], "value string").write.mode("append").text(dest_root)  # readable even without records
+    recs = raw_lines.records(lines).select("extracted_date", "object_key", F.col("text").alias("value"))
+    recs.write.partitionBy("extracted_date").parquet(stage)
+    staged = spark.read.schema(recs.schema).parquet(stage)
+    dates = sorted(r.extracted_date for r in lines.select("extracted_date").distinct().collect())
+    _side_by_side(lambda date: _replace_date(
+        staged.where(F.col("extracted_date") == F.lit(date)).select("object_key", "value").hint("rebalance", "object_key"),
+        date, dest_root), dates)
 
 
 def read_rewritten(spark: SparkSession, root: str) -> DataFrame:
-    """Rewritten records as ``object, extracted_date, record``."""
-    return spark.read.text(root).select("object", "extracted_date", F.col("value").alias("record"))
+    """Rewritten records as ``object_key, extracted_date, record``."""
+    kinds = "value string, extracted_date date, object_key string"
+    return spark.read.schema(kinds).text(root).select("object_key", "extracted_date", F.col("value").alias("record"))

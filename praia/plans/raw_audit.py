@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from praia import tables
 from praia.functions import jsonvalue as jv
 from praia.functions.text import NUMBER, mark_number_tokens, restore_number_tokens, text_key
+from praia.jobs.raw import read_rewritten, rewrite_jsonl
+from praia.session import scratch_path
 from praia.sources import raw_lines
 from praia.sources.raw_lines import account_id, listing_id, search_of_object
 
@@ -251,8 +253,10 @@ def scope_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_jsonl_rewrite(spark: SparkSession, root: str) -> DataFrame:
-    """Raw records as standard JSON Lines text, with their source object and date."""
-    return _records(spark, root).select("object_key", "extracted_date", F.col("text").alias("record"))
+    """The raw layer rewritten as standard JSON Lines and read back, with each record's source object and date."""
+    dest = scratch_path(spark, "jsonl")
+    rewrite_jsonl(tables.read(spark, root, "landed_lines"), dest)
+    return read_rewritten(spark, dest)
 
 
 def _count_paths(obj: dict, date, prefix: str, present: Counter, non_null: Counter) -> None:

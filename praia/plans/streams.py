@@ -46,8 +46,8 @@ def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Raw records landed continuously from the page stream, one accepted reply per offset."""
     out = scratch_path(spark, "stream-ingest")
     pages = sj.stream_table(spark, root, "feed_pages")
-    sj.drain(sj.run_page_ingest(pages, f"{out}/replies", f"{out}/raw", f"{out}/checkpoint"))
-    return sj.read_ingested(spark, f"{out}/replies")
+    sj.drain(sj.run_page_ingest(pages, f"{out}/raw", f"{out}/checkpoint"))
+    return sj.read_ingested(spark, f"{out}/raw")
 
 
 def stream_listing_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,12 @@ checkpoint folder, and writes with an exactly-once sink:
   log makes a restarted query neither lose nor repeat rows;
 * the fetch-health aggregate keeps windowed counts in streaming state and
   rewrites its small result table each batch;
-* page ingest and listing changes use ``foreachBatch``: each batch is
-  stored under its batch id (a replayed batch overwrites itself), and the
-  affected dates' outputs are recomputed from the stored batches, so late
-  data revises earlier output and replays change nothing.
+* page ingest keeps the accepted reply of every offset in keyed state and
+  rewrites only the objects of offsets whose reply changes;
+* listing changes use ``foreachBatch``: each batch is stored under its batch
+  id (a replayed batch overwrites itself), and the affected dates' outputs are
+  recomputed from the stored batches, so late data revises earlier output and
+  replays change nothing.
 
 ``run_*`` functions start a query and return it; ``drain`` processes what
 is available and stops, which is how the tests and the registered queries
@@ -19,21 +21,24 @@ use them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from praia.functions.text import is_json_object
+from praia.functions.jsonvalue import accept_repeated_keys, parse_json
+from praia.functions.text import is_json_object, mark_number_tokens, restore_number_tokens
 from praia.functions.geo import Shoreline
 from praia.jobs.layers import NEIGHBORHOOD_TEXT, read_curated
-from praia.jobs.raw import replace_dates
 from praia.operators.curate import curate
 from praia.operators.flatten import PROCESSED_COLUMNS, flatten_records
 from praia.operators.states import listing_states, snapshot_dates
-from praia.plans.feed_audit import landed_records
 from praia.plans.history import snapshot_changes
 from praia.sources import raw_lines
-from praia.sources.feed import parsed_replies
+from praia.sources.feed import element_listing_id, parsed_replies
 from praia.sources.raw_lines import first_offer_price
 
 
@@ -126,38 +131,53 @@ def run_fetch_health(pages: DataFrame, dest: str, checkpoint: str, available_now
     return w.start()
 
 
-def run_page_ingest(pages: DataFrame, log_dest: str, raw_dest: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Keep the accepted reply of every offset and the raw layer it lands.
+def _accept(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The offset's reply if it is fetched earlier than the one accepted before; the state keeps when that was, and its id."""
+    best, found = state.getOption, None
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            order = (row.fetched_us, row.page_id)
+            if best is None or order < tuple(best):
+                best, found = order, row.records
+    if found is not None:
+        state.update(best)
+        yield pd.DataFrame([(*key, found)], columns=["extracted_date", "search", "request_offset", "value"])
+
 
-    Each batch's parseable status-200 replies are stored under its batch id;
-    the run dates the batch touches are then relanded from all stored
-    replies, so an earlier-fetched late reply displaces (retracts) the one
-    landed before it.
+def run_page_ingest(pages: DataFrame, raw_dest: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Land the accepted reply of every offset as JSON Lines, one object per offset.
+
+    Spark keeps per offset only when its accepted reply was fetched, and its
+    id.  A reply fetched earlier, however late it arrives, displaces the one
+    landed before it by overwriting its object; objects of other offsets are
+    not touched.  A batch that is run again overwrites its own objects.
     """
+    marked = parsed_replies(pages.withColumn("body", mark_number_tokens(F.col("body")))).where(F.col("listings").isNotNull())
+    records = F.array_join(F.transform("listings", lambda x: restore_number_tokens(F.to_json(x))), "\n")
+    offsets = marked.select("run_date", "search_id", "request_offset", F.expr("unix_micros(cast(fetched_at as timestamp))").alias("fetched_us"),
+                            "page_id", records.alias("records")).groupBy("run_date", "search_id", "request_offset")
+    accepted = offsets.applyInPandasWithState(
+        _accept, "extracted_date date, search string, request_offset bigint, value string",
+        "fetched_us bigint, page_id bigint", "update", GroupStateTimeout.NoTimeout)
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        cand = parsed_replies(batch).where(F.col("listings").isNotNull()).select(
-            "page_id", "search_id", "run_date", "fetched_at", "request_offset", "page_size", "attempt",
-            "status_code", "body", F.lit(epoch).alias("batch"),
-        )
-        (cand.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date", "batch").parquet(log_dest))
-        dates = [r.run_date for r in cand.select("run_date").distinct().collect()]
-        if not dates:
-            return
-        stored = spark.read.parquet(log_dest).where(F.col("run_date").isin(dates))
-        replace_dates(landed_records(stored), dates, raw_dest)
+    def write(batch: DataFrame, _epoch: int) -> None:
+        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("extracted_date", "search", "request_offset").text(raw_dest))
 
-    w = pages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = accepted.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def read_ingested(spark: SparkSession, log_dest: str) -> DataFrame:
-    """The accepted replies' records, as the ingest stream has landed them."""
-    return landed_records(spark.read.parquet(log_dest))
+def read_ingested(spark: SparkSession, raw_dest: str) -> DataFrame:
+    """The landed records with their place in the feed; an offset's object holds its records in order."""
+    accept_repeated_keys(spark)
+    kinds = "value string, extracted_date date, search string, request_offset bigint"
+    objects = spark.read.schema(kinds).text(raw_dest, wholetext=True)
+    lines = objects.select(F.col("search").alias("search_id"), F.col("extracted_date").alias("run_date"), "request_offset",
+                           F.posexplode(F.split("value", "\n")).alias("position", "record"))
+    return lines.where("record <> ''").select("search_id", "run_date", "request_offset", "position",
+                                              element_listing_id(parse_json(F.col("record"))).alias("listing_id"), "record")
 
 
 def run_listing_changes(lines: DataFrame, states_dest: str, changes_dest: str, checkpoint: str,

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import lines_df
 from praia import tables
 from praia.functions.geo import Shoreline
 from praia.jobs import layers as lj
@@ -110,10 +111,20 @@ def test_rewrite_jsonl_keeps_records_per_object(spark, tables_dir, tmp_path):
     lines = tables.read(spark, tables_dir, "landed_lines")
     rj.rewrite_jsonl(lines, dest)
     rj.rewrite_jsonl(lines, dest)
-    back = rj.read_rewritten(spark, dest).groupBy("object").count().collect()
-    recs = raw_lines.records(lines).select(F.regexp_extract("object_key", r"([^/]*)$", 1).alias("object"))
-    exp = {r.object: r["count"] for r in recs.groupBy("object").count().collect()}
-    assert {r.object: r["count"] for r in back} == exp
+    back = rj.read_rewritten(spark, dest).groupBy("object_key").count().collect()
+    exp = {r.object_key: r["count"] for r in raw_lines.records(lines).groupBy("object_key").count().collect()}
+    assert {r.object_key: r["count"] for r in back} == exp
+
+
+def test_rewrite_replaces_whole_dates_and_tells_equal_file_names_apart(spark, tmp_path):
+    # Made-up raw lines for the test.
+    first, second, other = ("s3a://lake/a/feed_1.json", "2026-01-01", '{"id": 1},'), ("s3a://lake/b/feed_1.json", "2026-01-01", '{"id": 2}'), \
+        ("s3a://lake/a/feed_1.json", "2026-02-01", '{"id": 3}')
+    found = lambda: sorted((r.object_key, str(r.extracted_date), r.record) for r in rj.read_rewritten(spark, str(tmp_path)).collect())
+    rj.rewrite_jsonl(lines_df(spark, [first, second, other]), str(tmp_path))
+    assert found() == [(first[0], first[1], '{"id": 1}'), other, second]
+    rj.rewrite_jsonl(lines_df(spark, [second]), str(tmp_path))
+    assert found() == [other, second]
 
 
 def test_current_state_store_is_idempotent_and_order_free(spark, tables_dir, tmp_path):

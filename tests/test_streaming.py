@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from praia import tables
 from praia.operators.flatten import flatten_records
-from praia.plans import history
+from praia.plans import feed_audit, history, streams
 from praia.sources import raw_lines
 from praia.streaming import jobs as sj
 
@@ -59,21 +59,30 @@ def test_page_ingest_late_earlier_reply_displaces(spark, tmp_path):
     src.mkdir()
     t0 = dt.datetime(2026, 7, 1, 0, 0, 0)
     late_copy = page(2, t0 + dt.timedelta(days=2), 0, ["b", "c"])
-    pq.write_table(pa.Table.from_pylist([late_copy], schema=PAGE_SCHEMA), src / "a.parquet")
+    others = [page(3, t0, 20, ["d"]), page(4, t0, 40, ["e"])]
+    pq.write_table(pa.Table.from_pylist([late_copy, *others], schema=PAGE_SCHEMA), src / "a.parquet")
     schema = "page_id bigint, search_id string, run_date date, fetched_at timestamp_ntz, request_offset bigint, page_size int, attempt int, status_code int, body string"
-    log, raw, ck = str(tmp_path / "log"), str(tmp_path / "raw"), str(tmp_path / "ck")
+    raw, ck = str(tmp_path / "raw"), str(tmp_path / "ck")
 
     def run():
-        sj.drain(sj.run_page_ingest(spark.readStream.schema(schema).parquet(str(src)), log, raw, ck))
+        sj.drain(sj.run_page_ingest(spark.readStream.schema(schema).parquet(str(src)), raw, ck))
 
     run()
-    assert sorted(r.listing_id for r in sj.read_ingested(spark, log).collect()) == ["b", "c"]
-    earlier = page(1, t0, 0, ["a"])
-    pq.write_table(pa.Table.from_pylist([earlier], schema=PAGE_SCHEMA), src / "b.parquet")
+    assert sorted(r.listing_id for r in sj.read_ingested(spark, raw).collect()) == ["b", "c", "d", "e"]
+    objects = lambda: {p: p.stat().st_mtime_ns for p in (tmp_path / "raw").rglob("part-*")}
+    before = objects()
+    earlier, later, emptied = page(1, t0, 0, ["a"]), page(5, t0 + dt.timedelta(days=3), 20, ["x"]), page(0, t0, 40, [])
+    pq.write_table(pa.Table.from_pylist([earlier, later, emptied], schema=PAGE_SCHEMA), src / "b.parquet")
     run()
-    assert [r.listing_id for r in sj.read_ingested(spark, log).collect()] == ["a"]
+    assert sorted(r.listing_id for r in sj.read_ingested(spark, raw).collect()) == ["a", "d"]
+    assert ["request_offset=20" in str(p) for p, _ in before.items() & objects().items()] == [True]  # only this one is untouched
     landed = spark.read.text(raw).select(F.get_json_object("value", "$.listing.id").alias("i")).collect()
-    assert [r.i for r in landed] == ["a"]
+    assert sorted(r.i for r in landed if r.i) == ["a", "d"]
+
+
+def test_ingested_stream_equals_the_batch_landing(spark, odd_dir):
+    order = lambda df: sorted((r.search_id, r.run_date, r.request_offset, r.position, str(r.listing_id), r.record) for r in df.collect())
+    assert order(streams.stream_page_ingest(spark, odd_dir)) == order(feed_audit.extract_snapshot(spark, odd_dir))
 
 
 def test_listing_changes_count_dates_without_listing_ids(spark, tmp_path):
