@@ -135,7 +135,7 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_do
     empty line and stays empty.  Every row counts as a document, repeated rows
     too; rows that share the largest id all keep the line, and a missing id
     counts as smaller than any other.  Other columns pass through, except that
-    the results replace columns of their names.
+    the results replace columns of their names.  An empty table gives an empty result.
     """
     lowest = -(2**63)
     docs = documents.drop("n_lines", "n_dropped", "kept")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from praia.llm.common import arrow_map, table
 
 SAMPLE_ROWS = 20_000  # labelled documents that stems and weights are learned from, at most
-MAX_STEMS = 2_000
+MAX_STEMS = 2_000  # learned insult stems, unless asked for more
 STEM_CHARS = range(4, 11)
 
 INSULTS = "idiot moron imbecile scum worthless pathetic disgusting idiota imbécil imbécile crétin dummkopf abschaum".split()
@@ -181,10 +181,11 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     return tuple(w.tolist())
 
 
-def learn(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Lexicon:
+def learn(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, stems: int = MAX_STEMS) -> Lexicon:
     """A lexicon from ``documents`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
-    Only rows of ``labels`` are learned from, ``rows`` of them at most.  Without
+    Only rows of ``labels`` are learned from, ``rows`` of them at most.  The
+    lexicon takes up to ``stems`` insult stems, those of most toxic texts first.  Without
     labels of both kinds the built-in insults and curve are used.
     """
     sample = _learning_rows(documents, labels, rows).persist()
@@ -197,7 +198,7 @@ def learn(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> L
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     rate = (F.col("toxic") + 0.5) / (known[1] + 1) / ((F.col("clean") + 0.5) / (known[0] + 1))
     telling = counts.where((F.col("toxic") >= max(3, known[1] // 100)) & (rate > 20)).orderBy(
-        F.desc("toxic"), F.desc(F.length("stem")), "stem").limit(MAX_STEMS).collect()
+        F.desc("toxic"), F.desc(F.length("stem")), "stem").limit(stems).collect()
     lexicon = Lexicon(plain | _pick_stems(telling, known[1], known[0]))
 
     def features(batch: pa.RecordBatch) -> dict:
@@ -214,7 +215,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     A missing or empty text is scored like a text without insults.  Every row
     is kept, repeated rows too, and other columns pass through; a column named
-    ``toxicity`` is replaced.
+    ``toxicity`` is replaced.  An empty table gives an empty result.
     """
 
     @F.pandas_udf("double")

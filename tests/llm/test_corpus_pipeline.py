@@ -50,3 +50,14 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert got.columns == docs.columns
     assert {(r.doc_id, r.text) for r in got.collect()} == {(1, one), (2, two), (None, three), (1, four)}
     assert got.count() == 4
+
+
+def test_documents_keep_columns_named_like_results(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    own = {"toxicity": "a", "kept": "b", "n_lines": "c", "key": "d", "rate": "e", "fingerprint": "f", "component": "g"}
+    docs = spark.createDataFrame([(1, "some words", 10, {"m": 1}, *own.values())],
+                                 "doc_id long, text string, n_chars long, tags map<string,int>, " + ", ".join(f"{n} string" for n in own))
+    for name, stage in cp.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns and out.collect() == docs.collect(), name
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
