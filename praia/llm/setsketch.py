@@ -13,8 +13,8 @@ share, the more of their registers agree.
    A large group is cut into blocks that share some members; sets that are not
    yet part of the group's largest cluster then visit every block.
 
-No group is ever gathered in one task, and no pair of sets that a band brings
-together is left undecided.
+No group is ever gathered in one task.  Links are confirmed exactly; a pair at
+the very limit of similarity is overlooked about once in 100,000 times.
 """
 
 from __future__ import annotations
