@@ -51,7 +51,7 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def _on_sphere(points: DataFrame) -> DataFrame:
+def on_sphere(points: DataFrame) -> DataFrame:
     """Add ``x, y, z``: the position on a sphere of radius one, free of poles and date line."""
     phi, lmb = F.radians("lat"), F.radians("lon")
     return points.withColumns({"x": F.cos(phi) * F.cos(lmb), "y": F.cos(phi) * F.sin(lmb), "z": F.sin(phi)})
@@ -71,8 +71,8 @@ def nearest_by_boxes(points: DataFrame, landmarks: DataFrame, radius_m: float =
     far corner of some other box.  Any number of landmarks will do, and ties
     go to the lowest ``landmark_id``.
     """
-    marks = _on_sphere(landmarks.groupBy("lat", "lon").agg(F.min("landmark_id").alias("landmark_id")))
-    found = _on_sphere(points.select("lat", "lon").distinct()).withColumn("box", F.lit(0).cast("long"))
+    marks = on_sphere(landmarks.groupBy("lat", "lon").agg(F.min("landmark_id").alias("landmark_id")))
+    found = on_sphere(points.select("lat", "lon").distinct()).withColumn("box", F.lit(0).cast("long"))
     outer = F.lit(0).cast("long")
     total = lambda terms: F.sqrt(reduce(lambda a, b: a + b, [t * t for t in terms]))
     per_point = Window.partitionBy("lat", "lon")

@@ -1,12 +1,13 @@
 """Exact k nearest neighbours within groups, without comparing all pairs.
 
-Points are bucketed into square grid cells.  Each unresolved point is
-matched only with the points of its own group in the 3×3 block of cells
-around it; its k best are final once the k-th distance is below the block's
-guaranteed radius (no point outside the block can be closer) or once the
-block holds every other member of its group.  Unresolved points move to a
-grid with cells twice as large.  Dense areas resolve in the first rounds on
-small cells, so work stays near-linear, and every answer is exact.
+Points lie on a sphere of radius one, cut into cubes, so neither the poles nor
+the date line need a rule of their own.  Each unresolved point is matched only
+with the points of its own group in the 2×2×2 block of cubes nearest to it; its
+k best are final once the k-th distance is below half a cube's side (no point
+outside the block can be closer) or once the block holds every other member of
+its group.  Unresolved points move to cubes twice as large.  Dense areas
+resolve in the first rounds on small cubes, so work stays near-linear, and
+every answer is exact.
 
 Before matching, points sharing one exact position keep only the entries
 that can appear in someone's top k (the first ``k + 1`` distinct ids, ``k``
@@ -16,45 +17,51 @@ starts on the finest grid that has enough neighbours in its own cell.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from praia.functions.geo import EARTH_RADIUS_M, haversine_m
+from praia.functions.geo import EARTH_RADIUS_M, haversine_m, on_sphere
 from praia.session import cut_lineage
 
+# Cube sides are 2**level earth radii: from about 1.5 m up to cubes whose block holds the globe.
+FINEST, COARSEST = -22, 2
+AXES = ("x", "y", "z")
+
 
-# Cell sides are 2**level degrees: from about 2 m up to cells whose 3×3 block covers the globe.
-FINEST, COARSEST = -16, 9
+def _cells(level: F.Column) -> dict[str, F.Column]:
+    """Numbers ``cx, cy, cz`` of the cube that holds a point."""
+    return {f"c{a}": F.floor(F.col(a) / F.pow(F.lit(2.0), level)).cast("long") for a in AXES}
 
 
-def _cell(c: str, level: F.Column) -> F.Column:
-    return F.floor(F.col(c) / F.pow(F.lit(2.0), level)).cast("long")
+def _block(level: F.Column) -> F.Column:
+    """The eight cubes around a point that hold everything within half a side of it."""
+    places = [F.col(a) / F.pow(F.lit(2.0), level) for a in AXES]
+    own = [F.floor(p).cast("long") for p in places]
+    beside = [o + F.when(p - o < 0.5, -1).otherwise(1) for o, p in zip(own, places)]
+    return F.array(*[F.struct(*[c.alias(f"c{a}") for a, c in zip(AXES, cells)]) for cells in product(*zip(own, beside))])
 
 
 def start_levels(points: DataFrame, group_cols: list[str], k: int) -> DataFrame:
-    """Per finest cell ``(fx, fy)`` of a group, the finest ``level`` at which the cell around it holds over ``k`` points.
+    """Per finest cube ``(cx, cy, cz)`` of a group, the finest ``level`` at which the cube around it holds over ``k`` points.
 
-    Cells follow the density around each place, whatever the group's extent:
-    a few stray positions do not coarsen the cells of a city.
+    ``points`` holds ``group_cols`` and ``x, y, z``.  Cubes follow the density
+    around each place, whatever the group's extent: a few stray positions do
+    not coarsen the cubes of a city.
     """
-    fine = points.groupBy(*group_cols, _cell("lat", F.lit(FINEST)).alias("fx"), _cell("lon", F.lit(FINEST)).alias("fy")).agg(
-        F.count(F.lit(1)).alias("n"))
-    up = lambda c: F.call_function("shiftright", F.col(c), F.col("level") - F.lit(FINEST))  # a coarser cell is a prefix of the finer one
-    levels = fine.withColumn("level", F.explode(F.sequence(F.lit(FINEST), F.lit(COARSEST)))).withColumns(
-        {"cx": up("fx"), "cy": up("fy")})
-    crowded = levels.groupBy(*group_cols, "level", "cx", "cy").agg(F.sum("n").alias("n")).where(F.col("n") > k).drop("n")
-    found = levels.drop("n").join(crowded, [*group_cols, "level", "cx", "cy"]).groupBy(*group_cols, "fx", "fy").agg(
+    cube = [f"c{a}" for a in AXES]
+    fine = points.withColumns(_cells(F.lit(FINEST))).groupBy(*group_cols, *cube).agg(F.count(F.lit(1)).alias("n"))
+    # A coarser cube's number is a prefix of the finer one's.
+    outer = {f"o{a}": F.call_function("shiftright", F.col(f"c{a}"), F.col("level") - F.lit(FINEST)) for a in AXES}
+    levels = fine.withColumn("level", F.explode(F.sequence(F.lit(FINEST), F.lit(COARSEST)))).withColumns(outer)
+    crowded = levels.groupBy(*group_cols, "level", *outer).agg(F.sum("n").alias("n")).where(F.col("n") > k).drop("n")
+    found = levels.drop("n").join(crowded, [*group_cols, "level", *outer]).groupBy(*group_cols, *cube).agg(
         F.min("level").alias("level"))
-    return fine.drop("n").join(found, [*group_cols, "fx", "fy"], "left").withColumn(
+    return fine.drop("n").join(found, [*group_cols, *cube], "left").withColumn(
         "level", F.coalesce("level", F.lit(COARSEST)))
 
 
-def _guaranteed_radius(lat: F.Column, size: F.Column, radius_m: float) -> F.Column:
-    """A distance no point outside the 3×3 block around ``lat`` can beat."""
-    worst_lat = F.least(F.abs(lat) + 2 * size, F.lit(89.0))
-    return F.lit(0.99 * radius_m) * F.radians(size) * F.cos(F.radians(worst_lat))
-
-
 def k_nearest(
     points: DataFrame,
     group_cols: list[str],
@@ -73,7 +80,8 @@ def k_nearest(
     ``distance_m``.
     """
     key = [id_col, *tie_cols]
-    base = points.select(*group_cols, *key, "lat", "lon")
+    cube = [f"c{a}" for a in AXES]
+    base = on_sphere(points.select(*group_cols, *key, "lat", "lon"))
     # Entries that can reach any top-k list from one exact position.
     pos = [*group_cols, "lat", "lon"]
     id_rank = F.dense_rank().over(Window.partitionBy(*pos).orderBy(id_col))
@@ -88,28 +96,26 @@ def k_nearest(
     pending = base.join(group_size, group_cols).join(own, [*group_cols, id_col], "left").withColumn(
         "_others", F.col("_gn") - F.coalesce(F.col("_own"), F.lit(0))
     ).drop("_gn", "_own")
-    fine = {"fx": _cell("lat", F.lit(FINEST)), "fy": _cell("lon", F.lit(FINEST))}
     levels = start_levels(cands, group_cols, k)
-    pending = cut_lineage(pending.withColumns(fine).join(levels, [*group_cols, "fx", "fy"]).drop("fx", "fy"))
+    pending = cut_lineage(pending.withColumns(_cells(F.lit(FINEST))).join(levels, [*group_cols, *cube]).drop(*cube))
 
     results = []
-    side = F.pow(F.lit(2.0), F.col("level"))
-    near = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    # An arc is longer than its chord, so this arc reaches no farther than the block; a thousandth is left for rounding.
+    sure_m = F.lit(0.999 * radius_m / 2) * F.pow(F.lit(2.0), F.col("level"))
     while True:
         used = [r.level for r in pending.select("level").distinct().collect()] or [COARSEST]  # one row per level
-        q = pending.withColumn("_o", F.explode(near)).withColumns({
-            "cx": _cell("lat", F.col("level")) + F.col("_o.dx"), "cy": _cell("lon", F.col("level")) + F.col("_o.dy")}).drop("_o")
-        c = cands.withColumn("level", F.explode(F.array(*[F.lit(x) for x in used]))).select(
-            *group_cols, "level", _cell("lat", F.col("level")).alias("cx"), _cell("lon", F.col("level")).alias("cy"),
-            *[F.col(x).alias(f"comp_{x}") for x in key], F.col("lat").alias("_clat"), F.col("lon").alias("_clon"),
+        q = pending.withColumn("_b", F.explode(_block(F.col("level")))).select("*", "_b.*").drop("_b")
+        c = cands.withColumn("level", F.explode(F.array(*[F.lit(x) for x in used]))).withColumns(_cells(F.col("level"))).select(
+            *group_cols, "level", *cube, *[F.col(x).alias(f"comp_{x}") for x in key],
+            F.col("lat").alias("_clat"), F.col("lon").alias("_clon"),
         )
-        pairs = q.join(c, [*group_cols, "level", "cx", "cy"]).where(F.col(f"comp_{id_col}") != F.col(id_col))
+        pairs = q.join(c, [*group_cols, "level", *cube]).where(F.col(f"comp_{id_col}") != F.col(id_col))
         pairs = pairs.withColumn("distance_m", haversine_m(F.col("lat"), F.col("lon"), F.col("_clat"), F.col("_clon"), radius_m))
         w = Window.partitionBy(*key).orderBy("distance_m", *[f"comp_{x}" for x in key])
         ranked = pairs.withColumn("rank", F.row_number().over(w)).withColumn(
             "_found", F.count(F.lit(1)).over(Window.partitionBy(*key))
         ).where(F.col("rank") <= k)
-        ranked = ranked.withColumn("_r", _guaranteed_radius(F.col("lat"), side, radius_m))
+        ranked = ranked.withColumn("_r", sure_m)
         status = ranked.groupBy(*key).agg(
             F.max("rank").alias("_n"), F.max("distance_m").alias("_kth"), F.first("_found").alias("_found"),
             F.first("_others").alias("_others"), F.first("_r").alias("_r"),
@@ -125,7 +131,7 @@ def k_nearest(
         # Points with no other member in their group never get neighbours.
         pending = pending.join(done_keys, key, "left_anti").where(F.col("_others") > 0)
         pending = cut_lineage(pending.withColumn("level", F.col("level") + 1))
-        # Cells double until a block of them covers every point, so all resolve in the end.
+        # Cubes double until a block of them covers every point, so all resolve in the end.
         if pending.isEmpty():
             break
     out = results[0]

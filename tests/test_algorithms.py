@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
+from praia.functions.geo import on_sphere
 from praia.operators.components import connected_components
-from praia.operators.knn import k_nearest, start_levels
+from praia.operators.knn import FINEST, k_nearest, start_levels
 from praia.operators.minhash import jaccard, near_duplicate_pairs, shingle_hashes
 
 
@@ -36,15 +37,29 @@ def test_k_nearest_matches_brute_force(spark):
     assert got == exp
 
 
+def test_neighbours_across_the_date_line_and_the_poles(spark):
+    rnd = random.Random(5)
+    pts = [(f"line{i}", 10 + rnd.random(), rnd.choice([-180, 179]) + rnd.random()) for i in range(60)]
+    pts += [(f"pole{i}", side * (89 + rnd.random()), rnd.uniform(-180, 180)) for i, side in enumerate([-1, 1] * 30)]
+    pts += [("east", 0.0, 179.99), ("west", 0.0, -179.99), ("near", 0.0, 179.94)]
+    df = spark.createDataFrame([("a", h, 1.0, lat, lon) for h, lat, lon in pts], "g string, href string, area double, lat double, lon double")
+    got = {(r.href, r["rank"]): r.comp_href for r in k_nearest(df, ["g"], "href", ["area"], k=3).collect()}
+    want = {(h, rank): other for h, lat, lon in pts for rank, (_, other) in enumerate(
+        sorted((bf.haversine(lat, lon, la, lo), o) for o, la, lo in pts if o != h)[:3], 1)}
+    assert got == want
+    assert got["east", 1] == "west"
+
+
 def test_stray_positions_leave_city_cells_small(spark):
     rnd = random.Random(3)
     city = [("a", -27.6 + rnd.random() * 0.1, -48.5 + rnd.random() * 0.1) for _ in range(2000)]
-    levels = start_levels(spark.createDataFrame([*city, ("a", 0.0, 0.0), ("a", 80.0, 170.0)], "g string, lat double, lon double"), ["g"], 5)
-    cells = {(r.fx, r.fy): 2.0 ** r.level for r in levels.collect()}
-    fine = lambda x: math.floor(x * 2 ** 16)
-    sides = [cells[fine(lat), fine(lon)] for _, lat, lon in city]
-    pairs = sum(abs(la - lat) < 2 * s and abs(lo - lon) < 2 * s
-                for (_, lat, lon), s in zip(city, sides) for _, la, lo in city)
+    points = on_sphere(spark.createDataFrame([*city, ("a", 0.0, 0.0), ("a", 80.0, 170.0)], "g string, lat double, lon double"))
+    sides = {(r.cx, r.cy, r.cz): 2.0 ** r.level for r in start_levels(points, ["g"], 5).collect()}
+    places = [(r.x, r.y, r.z) for r in points.where("lat between -28 and -27").collect()]
+    pairs = 0
+    for place in places:
+        side = sides[tuple(math.floor(c * 2.0 ** -FINEST) for c in place)]
+        pairs += sum(max(abs(a - b) for a, b in zip(place, other)) < 1.5 * side for other in places)
     assert pairs < 300 * len(city)  # a grid sized by the group's extent would compare all 2,000 with each other
 
 
