@@ -17,6 +17,7 @@ from praia.operators.curate import SEA_VIEW_PHRASES
 from praia.functions.text import contains_any
 from praia.operators.joins import null_safe_join
 from praia.operators.quantiles import exact_quantiles, group_medians
+from praia.operators.ranks import numbered
 from praia.operators.units import on_latest_date, priced_units, units
 from praia.session import cut_lineage
 
@@ -161,25 +162,41 @@ def amenity_counts(spark: SparkSession, root: str) -> DataFrame:
 def amenity_price_effect(spark: SparkSession, root: str) -> DataFrame:
     """Median price per m² of units with and without each amenity, per city and date.
 
-    Codes are those any unit holds on the date.  Each priced unit is paired
-    with every code of its own date (the code list is small: an amenity
-    vocabulary), so both medians come from one grouped aggregate.
+    Codes are those any unit holds on the date.  Only the codes that a unit
+    holds make rows.  The units without a code are not listed: with a city's
+    units in order of price, the ``t``-th unit without it stands ``t`` places
+    on, plus one place for every holder before it.
     """
-    u = units(_flat(spark, root))
-    codes = u.select("extracted_date", F.explode("amenities").alias("amenity")).where(
-        F.col("amenity").isNotNull()
-    ).distinct()
-    pu = u.where((F.col("price") > 0) & (F.col("area") > 0)).withColumn(
-        "ppsqm", F.col("price").cast("double") / F.col("area")
-    ).select("extracted_date", "city_key", "amenities", "ppsqm")
-    paired = pu.join(codes, "extracted_date").withColumn(
-        "has", F.coalesce(F.array_contains("amenities", F.col("amenity")), F.lit(False))
-    )
-    has, ppsqm = F.col("has"), F.col("ppsqm")
-    keys = ("extracted_date", "city_key", "amenity")
-    stats = paired.groupBy(*keys).agg(F.count_if(has).alias("with_units"), F.count_if(~has).alias("without_units"))
-    agg = _with_medians(stats, paired, keys, {"with_median": F.when(has, ppsqm), "without_median": F.when(~has, ppsqm)})
-    return agg.select(
+    city = ["extracted_date", "city_key"]
+    u = cut_lineage(units(_flat(spark, root)).select(
+        *city, "href", "area", "amenities", F.when((F.col("price") > 0) & (F.col("area") > 0),
+                                                   F.col("price").cast("double") / F.col("area")).alias("ppsqm")))
+    codes = u.select("extracted_date", F.explode("amenities").alias("amenity")).where("amenity is not null").distinct()
+    unit = [F.asc("ppsqm"), F.asc("href"), F.asc("area")]
+    priced = cut_lineage(numbered(u.where("ppsqm is not null"), city, unit, "place"))
+    prices = priced.select(*city, "place", "ppsqm")
+    totals = priced.groupBy(*city).agg(F.count(F.lit(1)).alias("units"))
+
+    held = priced.select(*city, "place", F.explode(F.array_distinct("amenities")).alias("amenity")).where("amenity is not null")
+    held = cut_lineage(numbered(held, [*city, "amenity"], [F.asc("place")], "nth"))
+    keys = [*city, "amenity"]
+    counts = totals.join(codes, "extracted_date")  # one row per row of the result
+    counts = null_safe_join(counts, held.groupBy(*keys).agg(F.count(F.lit(1)).alias("with_units")), keys, "left").withColumn(
+        "with_units", F.coalesce("with_units", F.lit(0)))
+    counts = cut_lineage(counts.withColumn("without_units", F.col("units") - F.col("with_units")))
+
+    # The one or two middle places among the holders and among the others.
+    middle = lambda n: F.array_distinct(F.array(F.floor((F.col(n) + 1) / 2), F.floor((F.col(n) + 2) / 2)))
+    wanted = lambda n: counts.where(F.col(n) > 0).select(*keys, F.explode(middle(n)).alias("nth"))
+    holders = null_safe_join(wanted("with_units"), held, [*keys, "nth"]).select(*keys, "place", F.lit(True).alias("has"))
+    skipped = held.select(*keys, (F.col("place") - F.col("nth")).alias("others_before"))
+    others = null_safe_join(wanted("without_units"), skipped, keys, "left").groupBy(*keys, "nth").agg(
+        F.count_if(F.col("others_before") < F.col("nth")).alias("holders_before"))
+    others = others.select(*keys, (F.col("nth") + F.col("holders_before")).alias("place"), F.lit(False).alias("has"))
+    medians = null_safe_join(holders.unionByName(others), prices, [*city, "place"]).groupBy(*keys).agg(
+        F.avg(F.when(F.col("has"), F.col("ppsqm"))).alias("with_median"),
+        F.avg(F.when(~F.col("has"), F.col("ppsqm"))).alias("without_median"))
+    return null_safe_join(counts, medians, keys, "left").select(
         *keys, "with_units", "without_units", "with_median", "without_median",
         (F.col("with_median") / F.col("without_median")).alias("ratio"),
     )

@@ -19,7 +19,8 @@ from praia import tables
 from praia.functions import jsonvalue as jv
 from praia.functions.text import NUMBER, mark_number_tokens, restore_number_tokens, text_key
 from praia.jobs.raw import read_rewritten, rewrite_jsonl
-from praia.session import scratch_path
+from praia.operators.ranks import numbered
+from praia.session import cut_lineage, scratch_path
 from praia.sources import raw_lines
 from praia.sources.raw_lines import account_id, listing_id, search_of_object
 
@@ -62,16 +63,16 @@ def account_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def advertiser_share(spark: SparkSession, root: str) -> DataFrame:
     """Per date and account: distinct listings, share of the date's listings, rank."""
     d = F.col("doc")
-    pairs = _records(spark, root).select(
+    pairs = cut_lineage(_records(spark, root).select(
         "extracted_date", listing_id(d).alias("listing_id"), account_id(d).alias("account_id")
-    ).where(F.col("listing_id").isNotNull() & F.col("account_id").isNotNull())
+    ).where(F.col("listing_id").isNotNull() & F.col("account_id").isNotNull()).distinct())
     per_acc = pairs.groupBy("extracted_date", "account_id").agg(F.countDistinct("listing_id").alias("listings"))
     per_date = pairs.groupBy("extracted_date").agg(F.countDistinct("listing_id").alias("total"))
-    w = Window.partitionBy("extracted_date").orderBy(F.desc("listings"), "account_id")
-    return per_acc.join(per_date, "extracted_date").select(
+    ranked = numbered(per_acc, ["extracted_date"], [F.desc("listings"), F.asc("account_id")])
+    return ranked.join(per_date, "extracted_date").select(
         "extracted_date", "account_id", "listings",
         (F.col("listings") / F.col("total")).alias("share"),
-        F.row_number().over(w).cast("int").alias("rank"),
+        F.col("rank").cast("int").alias("rank"),
     )
 
 
