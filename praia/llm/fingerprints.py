@@ -1,12 +1,14 @@
-"""Document fingerprints that can be subtracted: invertible Bloom lookup sketches of a text's pieces.
+"""Document fingerprints that can be subtracted: invertible Bloom lookup sketches of a text's paragraphs.
 
-Lines are cut into pieces of a few words, and each piece's digest is added to
-three cells of a table (a count and two xor sums).  Subtracting the tables of
-two versions leaves only the pieces that differ; peeling cells that hold a
-single digest recovers these.
+Each paragraph's digest is added to three cells of a table (a count and two xor
+sums).  Subtracting the tables of two versions leaves only the paragraphs that
+differ; peeling cells that hold a single digest recovers these.  A paragraph is
+a line; very long ones are cut every ``PARAGRAPH_WORDS`` words.  Short texts have
+too few paragraphs to tell how alike they are, so their fingerprints hold a
+second table, of pieces of ``PIECE_WORDS`` words, which is used where both have it.
 
-A text's fingerprint is its table, with enough cells to peel empty by itself;
-one that does not is sketched again with more.  Any two fingerprints therefore
+A text's fingerprint has enough cells to peel empty by itself; one that does
+not is sketched again with more.  Any two fingerprints therefore
 give their exact difference: tables of different sizes are folded to a common
 one and subtracted, and where the versions differ in more pieces than this
 holds, both tables are peeled at their full size.
@@ -28,18 +30,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from praia.llm.common import sized_partitions, table
 
+PARAGRAPH_WORDS = 128  # longer paragraphs are cut after so many words
+SHORT_BYTES = 2000  # texts up to this length are also sketched in short pieces
 PIECE_WORDS = 5
-BLOCK_BYTES = 8 << 20  # text of neighbouring documents that are handled together
+BLOCK_BYTES = 16 << 20  # text of neighbouring documents that are handled together
 PEEL_ROUNDS = 1000  # a table that still changes after these counts as too small
 CELL_BYTES = 13  # a count, a digest and a check sum
 
+_PARAGRAPH = re.compile(rb"\S+(?:[^\S\n]+\S+){0,%d}" % (PARAGRAPH_WORDS - 1))
 _PIECE = re.compile(rb"[^\s.!?]+(?:[ \t]+[^\s.!?]+){0,%d}[.!?]*" % (PIECE_WORDS - 1))
 
 
-def digests(text: str) -> np.ndarray:
+def digests(text: bytes, piece: re.Pattern = _PARAGRAPH) -> np.ndarray:
     """A distinct 64-bit digest for every piece; the second of two equal pieces gets another than the first."""
     digest = xxhash.xxh3_64_intdigest
-    found = np.sort(np.array([digest(p) for p in _PIECE.findall(text.encode("utf-8", "replace"))], np.uint64))
+    found = np.sort(np.array([digest(p) for p in piece.findall(text)], np.uint64))
     if len(found) > 1 and (again := found[1:] == found[:-1]).any():
         places = np.arange(len(found))
         start = np.maximum.accumulate(np.where(np.concatenate([[True], ~again]), places, 0))
@@ -165,6 +170,22 @@ def packed(texts: list[np.ndarray], thirds: np.ndarray | None = None) -> list[st
     return out
 
 
+def fingerprints(texts: list[str]) -> list[str]:
+    """Each text's table of paragraphs and, if it is short, its table of short pieces after a dot."""
+    raw = [t.encode("utf-8", "replace") for t in texts]
+    short = [i for i, t in enumerate(raw) if len(t) <= SHORT_BYTES]
+    out = packed([digests(t) for t in raw])
+    for i, fine in zip(short, packed([digests(raw[i], _PIECE) for i in short])):
+        out[i] = f"{out[i]}.{fine}"
+    return out
+
+
+def _finest(before: list[str], after: list[str]) -> tuple[Sketches, Sketches]:
+    """The tables to compare: those of the shortest pieces that both versions have."""
+    common = [list(zip(a.split("."), b.split(".")))[-1] for a, b in zip(before, after)]
+    return Sketches.read([a for a, _ in common]), Sketches.read([b for _, b in common])
+
+
 def _recovered(before: Sketches, after: Sketches) -> Iterator[tuple]:
     """Digests in which pairs of versions differ, with pair and sign (1: only in the first), in arrays."""
     tables = Sketches(np.gcd(before.thirds, after.thirds))
@@ -188,7 +209,7 @@ def _recovered(before: Sketches, after: Sketches) -> Iterator[tuple]:
 def differences(before: list[str], after: list[str]) -> list[tuple[set, set]]:
     """For every pair of fingerprints, the digests only in the first and only in the second."""
     out: list[tuple[set, set]] = [(set(), set()) for _ in before]
-    for found in _recovered(Sketches.read(before), Sketches.read(after)):
+    for found in _recovered(*_finest(before, after)):
         for key, pair, sign in zip(*(x.tolist() for x in found)):
             out[pair][sign < 0].add(key)
     return out
@@ -196,7 +217,7 @@ def differences(before: list[str], after: list[str]) -> list[tuple[set, set]]:
 
 def likeness(before: list[str], after: list[str]) -> list[float]:
     """Shared pieces over all pieces, for every pair of fingerprints; two texts without any are alike."""
-    first, second = Sketches.read(before), Sketches.read(after)
+    first, second = _finest(before, after)
     both = first.pieces() + second.pieces()
     apart = sum((np.bincount(pair, minlength=len(both)) for _, pair, _ in _recovered(first, second)), 0 * both)
     return np.where(both > 0, (both - apart) / np.maximum(both + apart, 1), 1.0).tolist()
@@ -210,21 +231,18 @@ def with_next(documents: DataFrame, block_bytes: int) -> DataFrame:
     docs = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"),
                             F.coalesce(F.col("text"), F.lit("")).alias("text"))
     blocks = sized_partitions(docs, F.octet_length("text") + 64, block_bytes)
-    borders = docs.agg(F.percentile_approx("doc_id", [i / blocks for i in range(1, blocks)] or [0.5],
-                                           max(10_000, 10 * blocks))).first()[0]
-    edges = np.unique(np.array(borders or [0], np.int64))
-
-    @F.pandas_udf("int")
-    def block_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(edges, ids.to_numpy(), "right").astype(np.int32))
-
-    starts = sorted(tuple(r) for r in docs.groupBy(block_of("doc_id").alias("b")).agg(F.min("doc_id")).collect())
-    before = {first: starts[i - 1][0] for i, (_, first) in enumerate(starts)}  # one entry a block
+    smallest, borders = docs.agg(F.min("doc_id"), F.percentile_approx(
+        "doc_id", [i / blocks for i in range(1, blocks)] or [0.5], max(10_000, 10 * blocks))).first()
+    # Borders are ids of the table, so each is the first id of its block; eight bytes a block go to the tasks.
+    edges = np.array(sorted({b for b in borders or [] if blocks > 1 and b > smallest}), np.int64)
 
     @F.pandas_udf("array<int>")
     def blocks_of(ids: pd.Series) -> pd.Series:
-        own = np.searchsorted(edges, ids.to_numpy(), "right").tolist()
-        return pd.Series([[b, before[i]] if i in before else [b] for b, i in zip(own, ids.tolist())])
+        ids = ids.to_numpy()
+        own = np.searchsorted(edges, ids, "right")
+        opens = own > np.searchsorted(edges, ids, "left")
+        before = np.where(ids == smallest, len(edges), np.where(opens, own - 1, -1))  # the block that ends with this row
+        return pd.Series([[b] if g < 0 else [b, g] for b, g in zip(own.tolist(), before.tolist())])
 
     return docs.select("doc_id", "text", F.posexplode(blocks_of("doc_id")).alias("guest", "block"))
 
@@ -240,7 +258,9 @@ def compare_neighbours(documents: DataFrame, block_bytes: int = BLOCK_BYTES) ->
 
     Columns: ``doc_id, n_chars, edited, fingerprint, edited_fingerprint,
     near_edited, near_next``; the likenesses come from the fingerprints, the
-    second from that of the next row.  Documents follow each other by ``doc_id``, the
+    second from that of the next row.  A paragraph with any change counts as another
+    one, so texts above ``SHORT_BYTES`` seem less alike than they are by the
+    paragraphs that an edit cuts.  Documents follow each other by ``doc_id``, the
     first after the last; rows that share an id follow by text.  A missing text
     is empty, a missing id sorts first; an empty table gives an empty result.
     """
@@ -252,9 +272,9 @@ def compare_neighbours(documents: DataFrame, block_bytes: int = BLOCK_BYTES) ->
                            rows.column("text").to_pylist()))
         own = [(i, t) for guest, i, t in order if not guest]
         following = [t for _, _, t in order[1: len(own) + 1]]
-        prints = packed([digests(t) for t in [*(t for _, t in own), following[-1]]])
+        prints = fingerprints([*(t for _, t in own), following[-1]])
         changed = [edited(t, n) for (_, t), n in zip(own, following)]
-        changed_prints = packed([digests(t) for t in changed])
+        changed_prints = fingerprints(changed)
         return pa.Table.from_pydict({
             "doc_id": [None if i == -(2**63) else i for i, _ in own], "n_chars": [len(t) for _, t in own],
             "edited": changed, "fingerprint": prints[:-1], "edited_fingerprint": changed_prints,

@@ -20,13 +20,32 @@ def test_differences_are_exact_and_retry_with_more_cells():
     assert fp.differences(fp.packed(before, small), fp.packed(after, small)) == want
 
 
+def pieces(text, other):
+    """What the fingerprints of two texts are compared by."""
+    short = max(len(t.encode()) for t in (text, other)) <= fp.SHORT_BYTES
+    return [set(fp.digests(t.encode(), fp._PIECE if short else fp._PARAGRAPH).tolist()) for t in (text, other)]
+
+
 def test_repeated_pieces_count_each():
-    assert len(np.unique(fp.digests("one line here.\n" * 5))) == 5
-    assert fp.likeness(fp.packed([fp.digests("")]), fp.packed([fp.digests("")])) == [1.0]
-    one, two, other = fp.packed([fp.digests(t) for t in ("a b. c d.", "a b. c d.", "a b. c e.")])
+    assert len(np.unique(fp.digests(b"one line here.\n" * 5))) == 5
+    assert fp.likeness(fp.fingerprints([""]), fp.fingerprints([""])) == [1.0]
+    one, two, other = fp.fingerprints(["a b. c d.", "a b. c d.", "a b. c e."])
     assert one == two != other
 
 
+def test_long_texts_have_short_fingerprints_that_show_an_edit():
+    rng = random.Random(4)
+    lines = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(rng.randrange(30, 70))) for _ in range(200)]
+    text, changed = "\n".join(lines), "\n".join([*lines[:150], *(x[::-1] for x in lines[150:])])
+    one, two = fp.fingerprints([text, changed])
+    assert len(one) < len(text) / 10
+    assert fp.likeness([one], [two]) == [150 / 250]
+    (gone, new), = fp.differences([one], [two])
+    assert gone == set(fp.digests("\n".join(lines[150:]).encode()).tolist()) and len(new) == 50
+    unbroken = text.replace("\n", " ")  # no line ends at all: still cut into pieces
+    assert 0.45 < fp.likeness(*([f] for f in fp.fingerprints([unbroken, unbroken[: len(text) * 3 // 4] + unbroken[: len(text) // 4][::-1]])))[0] < 0.65
+
+
 def test_neighbours_match_plain_python(spark):
     rng = random.Random(6)
     ids = sorted(rng.sample(range(-500, 5000), 150))
@@ -42,7 +61,7 @@ def test_neighbours_match_plain_python(spark):
             half = len(text) // 2
             want = text[: len(text) - half] + after[:half]
             assert (got[i].n_chars, got[i].edited) == (len(text), want)
-            a, b = set(fp.digests(text).tolist()), set(fp.digests(want).tolist())
+            a, b = pieces(text, want)
             assert abs(got[i].near_edited - (len(a & b) / len(a | b) if a | b else 1.0)) < 1e-12
 
 
@@ -52,9 +71,9 @@ def test_returned_fingerprints_give_the_likeness_beside_them(spark):
     rows.append((5, rows[4][1] + " and one more piece"))
     got = fp.compare_neighbours(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
     for row, following in zip(got, got[1:] + got[:1]):
-        own, after = (set(fp.digests(rows[r.doc_id][1]).tolist()) for r in (row, following))
-        changed = set(fp.digests(row.edited).tolist())
-        for other, keys, near in ((row.edited_fingerprint, changed, row.near_edited), (following.fingerprint, after, row.near_next)):
+        text, after = (rows[r.doc_id][1] for r in (row, following))
+        for other, version, near in ((row.edited_fingerprint, row.edited, row.near_edited), (following.fingerprint, after, row.near_next)):
+            own, keys = pieces(text, version)
             assert fp.differences([row.fingerprint], [other]) == [(own - keys, keys - own)]
             assert fp.likeness([row.fingerprint], [other]) == [near]
             assert abs(near - len(own & keys) / len(own | keys)) < 1e-12
