@@ -6,11 +6,13 @@ every block of vectors each substring has its own index.  Two codes within a
 radius agree in at least one substring up to the radius divided by the number
 of substrings (pigeonhole), so probing the indexes that far finds every code
 within the radius.  Their original vectors are then ranked in double precision.
+Queries that find too few codes so near are asked again with a larger radius.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -88,7 +90,7 @@ def _usable(vector: Column, size: int) -> Column:
 
 
 def _rank_block(queries: pd.DataFrame, rows: pd.DataFrame, codes: Codes, k: int) -> pd.DataFrame:
-    """The ``k`` best rows of a block for each distinct query, by inner product and then id."""
+    """The ``k`` best rows within the radius in a block, for each distinct query, by inner product and then id."""
     empty = {"query_id": [], "query_row": [], "ids": [], "scores": []}
     queries = queries.drop_duplicates("row")
     if not len(queries) or not len(rows):
@@ -100,8 +102,8 @@ def _rank_block(queries: pd.DataFrame, rows: pd.DataFrame, codes: Codes, k: int)
     for query_id, row, vector, code in zip(queries["vec_id"], queries["row"], asked, codes.encode(asked)):
         places = index.within(code, codes.radius)
         places = places[ids[places] != query_id]
-        if len(places) < k:  # too few codes so near: the whole block is ranked
-            places = np.flatnonzero(ids != query_id)
+        if not len(places):
+            continue
         scores = np.einsum("ij,j->i", vectors[places], vector)
         best = np.argsort(-scores, kind="stable")[:k]
         empty["query_id"].append(query_id)
@@ -111,12 +113,32 @@ def _rank_block(queries: pd.DataFrame, rows: pd.DataFrame, codes: Codes, k: int)
     return pd.DataFrame(empty)
 
 
+def _search(asking: DataFrame, rows: DataFrame, codes: Codes, k: int, blocks: int, chunks: int) -> DataFrame:
+    """``query_id, query_row, rank, vec_id, score``: up to ``k`` rows within the radius of each query.
+
+    Every chunk of queries meets every block of vectors; a pair of them is one task's work.
+    """
+    def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
+        return df.select("vec_id", "vector", "row", F.pmod("row", F.lit(parts)).cast("int").alias(own),
+                         F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+
+    chunk = dealt(asking, "chunk", chunks, "block", blocks)
+    block = dealt(rows, "block", blocks, "chunk", chunks).drop("row")
+    best = chunk.groupBy("block", "chunk").cogroup(block.groupBy("block", "chunk")).applyInPandas(
+        lambda q, r: _rank_block(q, r, codes, k), "query_id long, query_row long, ids array<long>, scores array<double>")
+    pairs = best.select("query_id", "query_row", F.explode(F.arrays_zip("ids", "scores")).alias("x"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "query_row").orderBy(F.desc("x.scores"), "x.ids"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "query_id", "query_row", "rank", F.col("x.ids").alias("vec_id"), F.col("x.scores").alias("score"))
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``query_id, rank, vec_id, score``: near rows of ``vectors`` (``vec_id, embedding``) for those that ``queries`` marks.
 
     Nearness is the inner product in double precision; ties go to the smaller
     id.  Each query ranks every other row whose code lies within the learned
-    radius, and gets ``k`` of them, or all rows if there are fewer.  Rows
+    radius, and gets ``k`` of them.  Where there are fewer, the radius grows by a
+    quarter of the code's length at a time, in the end to all rows.  Rows
     without id, and vectors that are missing, zero, of another length than most
     or with missing or non-finite parts, take no part.  Rows that repeat an id
     are candidates each, and ask once each, with ranks of their own; rows that
@@ -125,7 +147,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, sample_rows: int =
     lengths = vectors.groupBy(F.size("embedding").alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").first()
     size = lengths.n if lengths else 0
     rows = vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"), size)).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), queries.alias("asks"))
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), queries.alias("asks"),
+        F.xxhash64(F.col("vec_id").cast("long"), "embedding").alias("row"))
     rows = stored(rows, "vectors")
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toPandas()["vector"]
     result = "query_id long, rank int, vec_id long, score double"
@@ -133,23 +156,18 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, sample_rows: int =
         return vectors.sparkSession.createDataFrame([], result)
     codes = learn_codes(np.stack(sample.to_numpy()).astype(np.float64), k)
 
-    # Every chunk of queries meets every block of vectors; a pair of them is one task's work.
-    counts = rows.agg(F.count("*"), F.count_if("asks")).first()
-    blocks, chunks = -(-counts[0] // BLOCK_ROWS), max(1, -(-counts[1] // QUERY_ROWS))
-
-    def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        row = F.xxhash64("vec_id", "vector")
-        return df.select("vec_id", "vector", row.alias("row"), F.pmod(row, F.lit(parts)).cast("int").alias(own),
-                         F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
-
-    asking = dealt(rows.where("asks"), "chunk", chunks, "block", blocks)
-    known = dealt(rows, "block", blocks, "chunk", chunks).drop("row")
-    best = asking.groupBy("block", "chunk").cogroup(known.groupBy("block", "chunk")).applyInPandas(
-        lambda q, r: _rank_block(q, r, codes, k), "query_id long, query_row long, ids array<long>, scores array<double>")
-    pairs = best.select("query_id", "query_row", F.explode(F.arrays_zip("ids", "scores")).alias("x"))
-    rank = F.row_number().over(Window.partitionBy("query_id", "query_row").orderBy(F.desc("x.scores"), "x.ids"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select(
-        "query_id", "rank", F.col("x.ids").alias("vec_id"), F.col("x.scores").alias("score"))
+    blocks, bits = -(-rows.count() // BLOCK_ROWS), codes.rotation.shape[1]
+    asking, found = rows.where("asks"), []
+    while (left := asking.count()) or not found:
+        best = stored(_search(asking, rows, codes, k, blocks, max(1, -(-left // QUERY_ROWS))), "neighbours")
+        full = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("query_row").alias("row")).distinct()
+        if codes.radius >= bits:
+            found.append(best)
+            break
+        found.append(best.join(full.toDF("query_id", "query_row"), ["query_id", "query_row"], "left_semi"))
+        asking = stored(asking.join(full, ["vec_id", "row"], "left_anti"), "queries")
+        codes = replace(codes, radius=min(bits, codes.radius + bits // 4))
+    return reduce(DataFrame.unionByName, found).drop("query_row")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

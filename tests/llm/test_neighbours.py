@@ -60,3 +60,15 @@ def test_repeated_queries_get_all_their_neighbours(spark):
         found(nb.nearest(spark.createDataFrame(rows[:-1], SCHEMA), F.col("vec_id") == 20, k=6))[20]
     other = nb.nearest(spark.createDataFrame([*rows, (20, [-1.0] * 8, 0)], SCHEMA), F.col("vec_id") == 20, k=6)
     assert sorted(r["rank"] for r in other.collect()) == sorted([*range(1, 7)] * 2)
+
+
+def test_small_tight_clusters_widen_the_search(spark, monkeypatch):
+    monkeypatch.setattr(nb, "BLOCK_ROWS", 400)
+    rng = np.random.default_rng(9)
+    centres, sizes = rng.normal(size=(60, 32)), [3, 12, 80]
+    members = [c for c in range(60) for _ in range(sizes[c % 3])]
+    vectors = {i: (centres[c] + 0.05 * rng.normal(size=32)).tolist() for i, c in enumerate(rng.permutation(members).tolist())}
+    df = spark.createDataFrame([(i, v, 1) for i, v in vectors.items()], SCHEMA)
+    got, want = found(nb.nearest(df, F.col("vec_id") % 20 == 0)), brute(vectors, 20)
+    assert got.keys() == want.keys() and all(len(v) == 20 for v in got.values())
+    assert np.mean([len(set(got[i]) & set(want[i])) / 20 for i in want]) >= 0.9
