@@ -25,7 +25,7 @@ from praia.functions.geo import Shoreline
 from praia.operators.curate import curate
 from praia.operators.flatten import PROCESSED_COLUMNS, flatten_records
 from praia.sources import raw_lines
-from praia.sources.lake import list_objects
+from praia.sources.lake import file_names
 
 log = logging.getLogger(__name__)
 
@@ -95,9 +95,7 @@ def curate_date(spark: SparkSession, processed_src: str, curated_dest: str, shor
 
 def has_parquet(spark: SparkSession, folder: str) -> bool:
     """True when the folder holds at least one Parquet file (a zero-row file counts)."""
-    objs = list_objects(spark, folder)
-    rest = F.col("object_uri")
-    return not objs.where(rest.endswith(".parquet") & ~rest.contains("/_temporary/")).isEmpty()
+    return any(n.endswith(".parquet") and "_temporary" not in n.split("/") for n in file_names(spark, folder))
 
 
 def _retry(step, what: str, retries: int):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from praia.operators.states import snapshot_dates
 from praia.plans.history import scd2_versions
-from praia.sources.lake import list_objects
+from praia.sources.lake import folder_values, is_committed
 
 CURRENT_SCHEMA = (
     "listing_id string, dates array<date>, last_seen date, price decimal(14,2), "
@@ -29,10 +29,8 @@ CURRENT_SCHEMA = (
 
 
 def _latest_version(spark: SparkSession, store: str) -> int | None:
-    objs = list_objects(spark, store)
-    v = objs.select(F.regexp_extract("object_uri", r"/v=([0-9]+)/", 1).alias("v")).where(F.col("v") != "")
-    row = v.agg(F.max(F.col("v").cast("int")).alias("m")).first()
-    return row.m if row and row.m is not None else None
+    versions = sorted((int(v) for v in folder_values(spark, store, "v") if v.isdigit()), reverse=True)
+    return next((v for v in versions if is_committed(spark, f"{store.rstrip('/')}/v={v}")), None)
 
 
 def read_current(spark: SparkSession, store: str) -> DataFrame:

@@ -74,22 +74,14 @@ def snapshot_readiness(spark: SparkSession, root: str) -> DataFrame:
     return readiness(_objects(spark, root))
 
 
-def pending_refresh(objects: DataFrame, lake_root: str | None = None, landed_parts: bool = False) -> DataFrame:
+def pending_refresh(objects: DataFrame) -> DataFrame:
     """Per lake: dates with raw JSON objects whose curated snapshot is not committed.
 
-    ``lake_root`` treats every object as relative to one lake folder (a
-    listing of a single lake); without it lakes are buckets.  Raw objects
-    are ``.json`` files directly in the date folder; ``landed_parts`` also
-    counts JSON Lines part files written by the landing job below it.
+    Raw objects are ``.json`` files directly in the date folder.
     """
-    s = staged_objects(objects, lake_root)
     rest, stage = F.col("rest"), F.col("stage")
-    raw_object = ~rest.contains("/") & rest.endswith(".json")
-    if landed_parts:
-        name = F.regexp_extract(rest, r"([^/]*)$", 1)
-        raw_object = raw_object | (name.startswith("part-") & ~has_segment(rest, "_temporary"))
-    per = s.groupBy("lake", "extracted_date").agg(
-        F.count_if((stage == "raw") & raw_object).alias("raw_files"),
+    per = staged_objects(objects).groupBy("lake", "extracted_date").agg(
+        F.count_if((stage == "raw") & ~rest.contains("/") & rest.endswith(".json")).alias("raw_files"),
         F.max((stage == "curated") & (rest == "_SUCCESS")).alias("curated"),
         F.max((stage == "processed") & (rest == "_SUCCESS")).alias("processed_committed"),
     )

@@ -7,22 +7,23 @@ A lake is a bucket (or a root folder) holding three stages, each with one
     <lake>/processed/extracted_date=2024-01-01/part-....parquet
     <lake>/curated/extracted_date=2024-01-01/neighborhood=<value>/part-....parquet
 
-Listings come either from a stored table (``object_uri, size_bytes,
-last_modified``) or straight from a Hadoop file system.
+Audits read listings from a stored table (``object_uri, size_bytes,
+last_modified``).  Jobs ask the file system itself, folder by folder, and keep
+one entry a date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STAGES = ("raw", "processed", "curated")
 
-_STAGED = r"/(raw|processed|curated)/extracted_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/(.+)$"
-_URI = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)" + _STAGED
 _LAKE = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)"
+_URI = _LAKE + r"/(raw|processed|curated)/extracted_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/(.+)$"
 
 
 def lake_of(uri: Column) -> Column:
@@ -30,62 +31,62 @@ def lake_of(uri: Column) -> Column:
     return F.regexp_extract(uri, _LAKE, 1)
 
 
-def staged_objects(objects: DataFrame, lake_root: str | None = None) -> DataFrame:
+def staged_objects(objects: DataFrame) -> DataFrame:
     """Objects under ``<lake>/<stage>/extracted_date=<date>/``, with the parts split out.
 
     Adds ``lake, stage, extracted_date, rest`` and keeps the listing columns;
     objects elsewhere (keys missing the stage prefix, undated folders) are
-    dropped.  Without ``lake_root`` the lake is the URI's scheme and bucket;
-    with it, every object is taken relative to that root folder.
+    dropped.
     """
-    u = F.col("object_uri")
-    if lake_root is None:
-        pattern, lake = _URI, F.regexp_extract(u, _URI, 1)
-    else:
-        root = lake_root.rstrip("/")
-        pattern = "^(" + _quote(root) + ")" + _STAGED
-        lake = F.lit(root)
-    parsed = objects.select(
-        "*",
-        F.when(F.regexp_extract(u, pattern, 2) != "", lake).otherwise(F.lit("")).alias("lake"),
-        F.regexp_extract(u, pattern, 2).alias("stage"),
-        F.try_to_date(F.regexp_extract(u, pattern, 3), "yyyy-MM-dd").alias("extracted_date"),
-        F.regexp_extract(u, pattern, 4).alias("rest"),
-    )
+    part = lambda i: F.regexp_extract("object_uri", _URI, i)
+    parsed = objects.select("*", part(1).alias("lake"), part(2).alias("stage"),
+                            F.try_to_date(part(3), "yyyy-MM-dd").alias("extracted_date"), part(4).alias("rest"))
     return parsed.where((F.col("lake") != "") & F.col("extracted_date").isNotNull())
 
 
-def _quote(text: str) -> str:
-    """Java-regex literal quoting."""
-    return "\\Q" + text + "\\E"
-
-
 def has_segment(path: Column, name: str) -> Column:
     """True when ``name`` is one of the ``/``-separated segments of ``path``."""
     return F.array_contains(F.split(path, "/"), name)
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """List every file below ``root`` (hidden and marker files included).
+def _file_system(spark: SparkSession, folder: str):
+    """The Hadoop file system that holds ``folder`` (``file:``, ``hdfs:``, ``s3a:`` ...), and the folder's path on it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def file_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Names of all files below ``folder``, relative to it, one at a time; none if it does not exist.
 
-    Uses the Hadoop FileSystem API, like Spark's own file index, so it works
-    on any Hadoop URI (``file:``, ``hdfs:``, ``s3a:``).  Unlike file
-    sources it keeps ``_SUCCESS`` markers and ``_temporary`` leftovers,
-    which commit checks need.  URIs are rebased onto ``root`` as given.
+    Unlike Spark's file sources this keeps markers and leftovers of failed writes.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    rows = []
-    if fs.exists(base):
-        qualified = fs.makeQualified(base).toString().rstrip("/")
-        it = fs.listFiles(base, True)
-        while it.hasNext():
-            st = it.next()
-            p = st.getPath().toString()
-            uri = root.rstrip("/") + p[len(qualified):] if p.startswith(qualified) else p
-            modified = dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0, dt.timezone.utc).replace(tzinfo=None)
-            rows.append((uri, int(st.getLen()), modified))
-    schema = "object_uri string, size_bytes bigint, last_modified timestamp_ntz"
-    return spark.createDataFrame(rows, schema)
+    fs, path = _file_system(spark, folder)
+    if fs.exists(path):
+        start = len(fs.makeQualified(path).toString().rstrip("/")) + 1
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            yield files.next().getPath().toString()[start:]
+
+
+def folder_values(spark: SparkSession, root: str, key: str) -> list[str]:
+    """The values of all ``<key>=<value>`` folders directly in ``root``; none if it does not exist."""
+    fs, path = _file_system(spark, root)
+    names = [f.getPath().getName() for f in fs.listStatus(path) if f.isDirectory()] if fs.exists(path) else []
+    return [n[len(key) + 1:] for n in names if n.startswith(f"{key}=")]
+
+
+def stage_dates(spark: SparkSession, root: str, stage: str) -> list[dt.date]:
+    """Dates that have a folder in a stage of the lake at ``root``, oldest first."""
+    found = []
+    for value in folder_values(spark, f"{root.rstrip('/')}/{stage}", "extracted_date"):
+        try:
+            found.append(dt.datetime.strptime(value, "%Y-%m-%d").date())
+        except ValueError:
+            continue  # not a date: no job writes there
+    return sorted(found)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True when a write to ``folder`` has completed."""
+    fs, path = _file_system(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    return fs.exists(path)

@@ -92,6 +92,24 @@ def test_refresh_processes_only_pending_dates(spark, tmp_path, shore):
     assert os.path.getmtime(os.path.join(lj.stage_path(root, "curated", "2024-01-01"), "_SUCCESS")) == before
 
 
+def test_refresh_runs_the_other_dates_when_one_fails(spark, tmp_path, shore, monkeypatch):
+    root, run = str(tmp_path / "lake"), lj.run_month
+    for month in range(1, 7):
+        write_raw(root, f"2024-0{month}-01", "feed_a_1.json", [record(month, "A")])
+    write_raw(root, "2024-07-01", "notes.txt", ["no object of a search"])
+    write_raw(root, "2024-99-01", "feed_a_1.json", [record(9, "A")])
+
+    def failing(spark, root, date, shore):
+        if date.month == 2:
+            raise RuntimeError("made up for the test")
+        run(spark, root, date, shore)
+
+    monkeypatch.setattr("praia.jobs.refresh.run_month", failing)
+    with pytest.raises(RuntimeError, match="made up"):
+        refresh(spark, root, shore)
+    assert pending_dates(spark, root) == [dt.date(2024, 2, 1)]
+
+
 def test_land_replies_round_trip(spark, tables_dir, tmp_path):
     dest = str(tmp_path / "raw")
     pages = tables.read(spark, tables_dir, "feed_pages")
