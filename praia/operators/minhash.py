@@ -7,6 +7,10 @@ bucket become candidates.  Every candidate is verified with the exact
 Jaccard similarity of the two sets, so no reported pair is below the
 threshold; with ``b`` bands of ``r`` rows a pair of similarity ``s`` is
 found with probability ``1 - (1 - s**r)**b``.
+
+Sets and buckets are joined by sorted merges.  Spark guesses one element for
+an array of any length and one row for an exploded one, so it would take large
+tables for small ones and send them whole to every task.
 """
 
 from __future__ import annotations
@@ -65,6 +69,11 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def _merged(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+    """Inner join in which both sides stay spread over the tasks, whatever size Spark guesses."""
+    return left.join(right.hint("merge"), on)
+
+
 def near_duplicate_pairs(docs: DataFrame, id_col: str, set_col: str, min_jaccard: float,
                          bands: int, rows_per_band: int) -> DataFrame:
     """Pairs ``a < b`` of ids whose sets have Jaccard similarity ≥ ``min_jaccard``.
@@ -85,20 +94,20 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, set_col: str, min_jaccard
     buckets = sig.select("set_id", F.posexplode(band_keys).alias("band", "bucket"))
     left = buckets.select("band", "bucket", F.col("set_id").alias("sa"))
     right = buckets.select("band", "bucket", F.col("set_id").alias("sb"))
-    cand = left.join(right, ["band", "bucket"]).where(F.col("sa") < F.col("sb")).select("sa", "sb").distinct()
+    cand = _merged(left, right, ["band", "bucket"]).where(F.col("sa") < F.col("sb")).select("sa", "sb").distinct()
     sets_a = reps.select(F.col("set_id").alias("sa"), F.col("s").alias("s_a"))
     sets_b = reps.select(F.col("set_id").alias("sb"), F.col("s").alias("s_b"))
-    verified = cand.join(sets_a, "sa").join(sets_b, "sb").select(
+    verified = _merged(_merged(cand, sets_a, "sa"), sets_b, "sb").select(
         "sa", "sb", jaccard(F.col("s_a"), F.col("s_b")).alias("jaccard")
     ).where(F.col("jaccard") >= min_jaccard)
     members = keyed.select("set_id", "id")
-    across = verified.join(members.withColumnRenamed("set_id", "sa").withColumnRenamed("id", "ia"), "sa").join(
-        members.withColumnRenamed("set_id", "sb").withColumnRenamed("id", "ib"), "sb"
-    ).select(
+    members_a = members.select(F.col("set_id").alias("sa"), F.col("id").alias("ia"))
+    members_b = members.select(F.col("set_id").alias("sb"), F.col("id").alias("ib"))
+    across = _merged(_merged(verified, members_a, "sa"), members_b, "sb").select(
         F.least("ia", "ib").alias("a"), F.greatest("ia", "ib").alias("b"), "jaccard"
     )
     # Ids sharing one identical set are exact copies of each other.
-    same = members.withColumnRenamed("id", "a").join(members.withColumnRenamed("id", "b"), "set_id").where(
+    same = _merged(members.withColumnRenamed("id", "a"), members.withColumnRenamed("id", "b"), "set_id").where(
         F.col("a") < F.col("b")
     ).select("a", "b", F.lit(1.0).alias("jaccard"))
     return across.unionByName(same)

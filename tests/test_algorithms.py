@@ -128,3 +128,11 @@ def test_jaccard(spark):
     r = spark.createDataFrame([([1, 2, 3], [2, 3, 4])], "a array<long>, b array<long>").select(
         jaccard(F.col("a"), F.col("b")).alias("j")).first()
     assert r.j == pytest.approx(0.5)
+
+
+def test_near_duplicates_send_no_table_to_every_task(spark, capsys):
+    sets = spark.range(40).select("id", F.transform(F.sequence(F.lit(0), F.lit(400)), lambda i: F.xxhash64(i, F.col("id") % 30)).alias("s"))
+    pairs = near_duplicate_pairs(sets, "id", "s", 0.8, 16, 8)
+    assert {(r.a, r.b) for r in pairs.collect()} == {(i, i + 30) for i in range(10)}
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
