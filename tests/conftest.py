@@ -32,11 +32,3 @@ def tables_dir():
 def odd_dir():
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
-def lines_df(spark, rows):
-    """landed_lines rows from ``(object_key, date_text, line)`` tuples."""
-    import datetime as dt
-
-    data = [(k, dt.date.fromisoformat(d), line) for k, d, line in rows]
-    return spark.createDataFrame(data, "object_key string, extracted_date date, line string")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from landed import lines_df
 from praia.functions.geo import PointTree, Shoreline, haversine_m
 from praia.operators.curate import curate
 from praia.operators.flatten import PROCESSED_COLUMNS, flatten_records

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from landed import lines_df
 from praia import tables
 from praia.functions.geo import Shoreline
 from praia.jobs import layers as lj

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from landed import lines_df
 from praia.functions.text import is_json_object, mark_number_tokens, restore_number_tokens
 from praia.sources import raw_lines
 
